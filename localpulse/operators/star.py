@@ -43,5 +43,12 @@ def review_star(review: DataFrame, business: DataFrame) -> DataFrame:
 
 
 def year_filter(star: DataFrame, year: int | None) -> DataFrame:
-    """Keeps one calendar year when given, all rows otherwise."""
-    return star if year is None else star.where(F.col("year") == F.lit(year))
+    """Keeps one calendar year when given, all rows otherwise.
+
+    The year is also stated as a day-key range, which reaches the Parquet scan as a pushed filter (row groups of
+    facts stored in day order are skipped); on facts stored with a ``year`` folder, the year test prunes folders.
+    """
+    if year is None:
+        return star
+    first, last = int(year) * 10000 + 101, int(year) * 10000 + 1231
+    return star.where((F.col("year") == F.lit(int(year))) & F.col("date_id").between(first, last))

@@ -105,3 +105,15 @@ def load_user_source(spark: SparkSession, source_dir: str, fmt: str = "parquet")
 def load_all_reviews(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Every review record, including those with no business (they still prove their author is active)."""
     return read_review_export(spark, source_path(source_dir, "reviews", fmt), fmt)
+
+
+# Reference SQL (DuckDB) of the load jobs over the exports registered as views named after them.
+LOAD_BUSINESS_SOURCE_SQL = (
+    "SELECT business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count, "
+    "is_open, categories, hours FROM businesses"
+)
+LOAD_CHECKIN_SOURCE_SQL = "SELECT business_id, \"date\" FROM checkins"
+LOAD_TIP_SOURCE_SQL = "SELECT business_id FROM tips"
+LOAD_REVIEW_SOURCE_SQL = (
+    "SELECT review_id, user_id, business_id, stars, \"date\" FROM reviews WHERE business_id IS NOT NULL"
+)
