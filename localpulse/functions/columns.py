@@ -120,6 +120,20 @@ def label_missing(column: str | Column, label: str = MISSING_LABEL) -> Column:
     return F.coalesce(_col(column), F.lit(label))
 
 
+def truncated_total(*columns: str | Column) -> Column:
+    """Sum of each column truncated toward zero to a whole number, then added; NULL if any sum is NULL.
+
+    Counts are already whole, so for them this is the plain sum; fractional inputs lose their fraction the way a
+    numeric truncation does.
+    """
+    sums = [F.sum(_col(c)) for c in columns]
+    truncated = [F.when(s >= 0, F.floor(s)).otherwise(F.ceil(s)).cast("long") for s in sums]
+    total = truncated[0]
+    for part in truncated[1:]:
+        total = total + part
+    return total
+
+
 def visit_id(business_id: str | Column, date_id: str | Column) -> Column:
     """Key of a visit row: business id, a colon, then the day key in decimal."""
     return F.concat_ws(":", _col(business_id), _col(date_id).cast("string"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from localpulse.functions.columns import month_of_key, year_of_key
+from localpulse.operators.relational import filter_optional
 
 
 def with_calendar(fact: DataFrame) -> DataFrame:
@@ -51,4 +52,4 @@ def year_filter(star: DataFrame, year: int | None) -> DataFrame:
     if year is None:
         return star
     first, last = int(year) * 10000 + 101, int(year) * 10000 + 1231
-    return star.where((F.col("year") == F.lit(int(year))) & F.col("date_id").between(first, last))
+    return filter_optional(star, "year", int(year)).where(F.col("date_id").between(first, last))

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from localpulse.functions.columns import MISSING_LABEL, label_missing
+from localpulse.functions.columns import MISSING_LABEL, date_of_key, label_missing, truncated_total
 from localpulse.operators.relational import (
     aggregate_by,
     aggregate_total,
@@ -56,7 +56,7 @@ def total_visits() -> Column:
 
 
 def total_feedback() -> Column:
-    return (F.sum("review_count") + F.sum("nb_tips")).alias("total_feedback")
+    return truncated_total("review_count", "nb_tips").alias("total_feedback")
 
 
 def total_reviews() -> Column:
@@ -466,6 +466,23 @@ def city_business_map(spark: SparkSession, source, city: str = DEFAULT_CITY) ->
 CITY_BUSINESS_MAP_SQL = _scoped_sql(_CITY, "SELECT business_id, name, main_category, latitude, longitude FROM B")
 
 
+def city_visits_by_weekday(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+    """A city's visits per weekday (Sunday = 1 to Saturday = 7); unreadable check-in days form a NULL group.
+
+    The weekday comes from the day key, as the calendar's ``day_of_week`` does.
+    """
+    star = city_scope(spark, source, city).visits()
+    with_weekday = star.withColumn("day_of_week", F.dayofweek(date_of_key("date_id")))
+    return aggregate_by(with_weekday, ["day_of_week"], [visits()])
+
+
+CITY_VISITS_BY_WEEKDAY_SQL = _scoped_sql(
+    _CITY,
+    """SELECT d.day_of_week, CAST(sum(v.nb_visits) AS BIGINT) AS visits
+FROM V v JOIN date_detail d ON d.date_id = v.date_id GROUP BY d.day_of_week""",
+)
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # One category in a city
 

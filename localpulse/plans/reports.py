@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from localpulse.operators.dedupe import ADDRESS_KEY, LOCATION_KEY
+from localpulse.plans.warehouse import review_fact, warehouse_sql
 from localpulse.sources import raw
 
 # Text fields of the listing whose missing and empty values are counted.
@@ -71,3 +72,35 @@ SELECT 'location', count(*), CAST(coalesce(sum(n), 0) AS BIGINT), CAST(coalesce(
 FROM (SELECT count(*) AS n FROM businesses WHERE name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
       GROUP BY name, latitude, longitude HAVING count(*) >= 2)
 """
+
+
+def business_review_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listing: the review count it shows against the reviews actually delivered for it.
+
+    ``review_rows`` counts review-fact rows (repeats included), ``distinct_reviews`` distinct review ids, and
+    ``gap`` is the shown count minus the distinct reviews. Reviews are counted per business map-side before the
+    shuffle, then joined to the listings (one row per listing, none lost).
+    """
+    listings = raw.load_business_source(spark, source_dir).select(
+        "business_id", F.col("review_count").alias("listed_reviews")
+    )
+    counted = review_fact(raw.load_all_reviews(spark, source_dir)).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("review_rows"), F.count_distinct("review_id").alias("distinct_reviews")
+    )
+    joined = listings.join(counted, "business_id", "left").fillna(0, subset=["review_rows", "distinct_reviews"])
+    return joined.select(
+        "business_id",
+        "listed_reviews",
+        "review_rows",
+        "distinct_reviews",
+        (F.col("listed_reviews") - F.col("distinct_reviews")).alias("gap"),
+    )
+
+
+BUSINESS_REVIEW_RECONCILIATION_SQL = warehouse_sql(
+    """SELECT b.business_id, b.review_count AS listed_reviews, coalesce(r.n, 0) AS review_rows,
+       coalesce(r.d, 0) AS distinct_reviews, b.review_count - coalesce(r.d, 0) AS gap
+FROM businesses b
+LEFT JOIN (SELECT business_id, count(*) AS n, count(DISTINCT review_id) AS d FROM review GROUP BY business_id) r
+       ON r.business_id = b.business_id"""
+)

@@ -32,7 +32,17 @@ from localpulse.functions.columns import (
     open_day_flags,
     visit_id,
 )
-from localpulse.operators.relational import count_by, enrich_left, fill_zero, require_keys, semi_join, sum_by
+from localpulse.operators.relational import (
+    count_by,
+    distinct_rows,
+    enrich_left,
+    fill_zero,
+    project_columns,
+    require_keys,
+    semi_join,
+    sum_by,
+    union_distinct,
+)
 from localpulse.schemas import BUSINESS_DIMENSION_COLUMNS, CONSUMER_COLUMNS
 from localpulse.sources import raw
 
@@ -72,7 +82,7 @@ def review_fact(reviews: DataFrame) -> DataFrame:
 def review_days(reviews: DataFrame) -> DataFrame:
     """Distinct day keys of reviews that name a business."""
     named = reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
-    return named.select(date_key("date").alias("date_id")).distinct()
+    return distinct_rows(named.withColumn("date_id", date_key("date")), ["date_id"])
 
 
 def date_dimension(checkins: DataFrame, reviews: DataFrame, visit: DataFrame | None = None) -> DataFrame:
@@ -87,7 +97,7 @@ def date_dimension(checkins: DataFrame, reviews: DataFrame, visit: DataFrame | N
     else:
         orphan_lines = checkins.where(F.col("business_id").isNull())
         checkin_days = visit.select("date_id").unionByName(checkin_items(orphan_lines).select("date_id"))
-    days = checkin_days.distinct().unionByName(review_days(reviews)).distinct()
+    days = union_distinct(distinct_rows(checkin_days, ["date_id"]), review_days(reviews))
     dated = days.withColumn("date", date_of_key("date_id"))
     return calendar_attributes(dated, "date").select(
         "date", "date_id", "year", "month", "day", "week_number", "day_of_week"
@@ -128,7 +138,7 @@ def business_dimension(
         *open_day_flags("hours"),
     )
     enriched = enrich_left(cleaned, [business_visit_totals(visit), business_tip_counts(tips)], "business_id")
-    return fill_zero(enriched, ["nb_visits", "nb_tips"]).select(*BUSINESS_DIMENSION_COLUMNS)
+    return project_columns(fill_zero(enriched, ["nb_visits", "nb_tips"]), BUSINESS_DIMENSION_COLUMNS)
 
 
 def consumer_dimension(users: DataFrame, reviews: DataFrame) -> DataFrame:
