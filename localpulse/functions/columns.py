@@ -17,6 +17,9 @@ MISSING_LABEL = "non communiqué"
 MALFORMED_DAY_ID = -1
 
 _TIME_OF_DAY = r"\d{2}:\d{2}:\d{2}"
+_REGEX_META = set(".$|()[]{}^?*+\\")
+# Digit-blind shapes of a well-formed item, with and without the space that follows a separating comma.
+_STANDARD_ITEM_SHAPES = (" 0000-00-00 00:00:00", "0000-00-00 00:00:00")
 _ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -29,7 +32,7 @@ def explode_delimited(df: DataFrame, column: str, sep: str = ",", alias: str = "
 
     A NULL string gives no row and an empty string one empty item. Other columns are carried along.
     """
-    pattern = r"\Q" + sep + r"\E"
+    pattern = "".join("\\" + ch if ch in _REGEX_META else ch for ch in sep)
     others = [c for c in df.columns if c != column]
     return df.select(*others, F.explode(F.split(F.col(column), pattern)).alias(alias))
 
@@ -51,8 +54,17 @@ def date_key(day: str | Column) -> Column:
 
 
 def item_day_key(column: str | Column) -> Column:
-    """The yyyymmdd key of a packed check-in item; -1 when the item is malformed."""
-    return F.coalesce(date_key(day_of_item(column)), F.lit(MALFORMED_DAY_ID).cast("long"))
+    """The yyyymmdd key of a packed check-in item; -1 when the item is malformed.
+
+    Nearly every item has the standard shape ``[ ]yyyy-MM-dd HH:mm:ss``. Those are recognised by mapping every
+    digit to ``0`` (a character translation, no regular expression) and read from a fixed substring; every other
+    item goes through ``day_of_item``. Both paths give the same day for a standard item.
+    """
+    item = _col(column)
+    shape = F.translate(item, "0123456789", "0000000000")
+    standard = shape.isin(*_STANDARD_ITEM_SHAPES)
+    day = F.when(standard, F.substring(item, -19, 10).try_cast("date")).otherwise(day_of_item(item))
+    return F.coalesce(date_key(day), F.lit(MALFORMED_DAY_ID).cast("long"))
 
 
 def year_of_key(date_id: str | Column) -> Column:

@@ -155,6 +155,17 @@ def _link_keys(businesses: DataFrame, keys: Sequence[Sequence[str]]) -> DataFram
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and cuts its lineage with a reliable checkpoint in the session's checkpoint folder.
+
+    Persisting first lets the checkpoint write read the cached rows instead of computing them a second time.
+    """
+    cached = df.persist()
+    checkpointed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return checkpointed
+
+
 def duplicate_clusters(
     businesses: DataFrame,
     keys: Sequence[Sequence[str]] = (ADDRESS_KEY, LOCATION_KEY),
@@ -175,13 +186,8 @@ def duplicate_clusters(
     links = _link_keys(businesses, keys)
     key_stats = links.groupBy("key").agg(F.min("business_id").alias("key_label"), F.count(F.lit(1)).alias("n"))
     shared = key_stats.where(F.col("n") >= 2).select("key", "key_label")
-    edges = links.join(shared.select("key"), "key", "left_semi").checkpoint()
-    labels = (
-        edges.join(shared, "key")
-        .groupBy("business_id")
-        .agg(F.min("key_label").alias("label"))
-        .checkpoint()
-    )
+    edges = _materialize(links.join(shared.select("key"), "key", "left_semi"))
+    labels = _materialize(edges.join(shared, "key").groupBy("business_id").agg(F.min("key_label").alias("label")))
     for _ in range(max_iterations):
         key_min = edges.join(labels, "business_id").groupBy("key").agg(F.min("label").alias("key_label"))
         spread = edges.join(key_min, "key").groupBy("business_id").agg(F.min("key_label").alias("spread"))
@@ -190,14 +196,12 @@ def duplicate_clusters(
             F.col("l.label") == F.col("target"),
             "left",
         )
-        updated = (
-            jumped.join(spread, "business_id", "left")
-            .select(
+        updated = _materialize(
+            jumped.join(spread, "business_id", "left").select(
                 "business_id",
                 F.least("label", F.coalesce("target_label", "label"), F.coalesce("spread", "label")).alias("new"),
                 "label",
             )
-            .checkpoint()
         )
         changed = updated.where(F.col("new") < F.col("label")).count()
         labels = updated.select("business_id", F.col("new").alias("label"))

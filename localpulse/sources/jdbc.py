@@ -35,6 +35,17 @@ class RangePartitioning:
     num_partitions: int
 
 
+def hash_bucket_predicates(expression: str, buckets: int) -> list[str]:
+    """WHERE clauses that split a read into ``buckets`` disjoint parts by a database-side hash.
+
+    ``expression`` must give a non-negative integer per row in the database's own SQL, for example
+    ``abs(hashtext(review_id))`` in PostgreSQL or ``ora_hash(review_id)`` in Oracle; the clauses are
+    ``mod(expression, buckets) = i``. Together they cover every row exactly once, which is how string keys such as
+    review ids are read in parallel.
+    """
+    return [f"mod({expression}, {buckets}) = {i}" for i in range(buckets)]
+
+
 def read_jdbc_query(
     spark: SparkSession,
     url: str,

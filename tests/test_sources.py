@@ -65,3 +65,19 @@ def test_category_audit_replaces_previous(spark, scratch):
     first = export_category_audit(spark, odd, target=f"{scratch}/audit").count()
     second = export_category_audit(spark, odd, target=f"{scratch}/audit").count()
     assert first == second > 0
+
+
+def test_database_helpers_without_a_database(spark):
+    from localpulse.plans.warehouse import build_business_dimension
+    from localpulse.sources.jdbc import BUSINESS_EXPORT_COLUMN_TYPES, hash_bucket_predicates, typed_business_export
+
+    assert hash_bucket_predicates("abs(hashtext(review_id))", 3) == [
+        "mod(abs(hashtext(review_id)), 3) = 0",
+        "mod(abs(hashtext(review_id)), 3) = 1",
+        "mod(abs(hashtext(review_id)), 3) = 2",
+    ]
+    typed = typed_business_export(build_business_dimension(spark, data_dir("odd")))
+    types = dict(typed.dtypes)
+    assert types["latitude"] == types["avg_stars"] == "decimal(20,10)"
+    assert types["nb_tips"] == "bigint" and types["is_open_sunday"] == "int"
+    assert "latitude DECIMAL(20,10)" in BUSINESS_EXPORT_COLUMN_TYPES
