@@ -23,6 +23,7 @@ from localpulse.operators.dedupe import (
 from localpulse.plans.warehouse import (
     TABLE_NAMES,
     business_dimension,
+    business_visit_totals,
     consumer_dimension,
     date_dimension,
     review_fact,
@@ -139,6 +140,6 @@ def build_deduplicated_warehouse(
     visit = write("visit", regroup_visits(remap_business_ids(visit_fact(checkins), moved)))
     write("review", remap_business_ids(review_fact(reviews), moved))
     write("date_detail", date_dimension(checkins, reviews, visit=visit))
-    write("business", business_dimension(merged, visit, tips, rules))
+    write("business", business_dimension(merged, business_visit_totals(visit), tips, rules))
     write("consumer", consumer_dimension(raw.load_user_source(spark, source_dir), reviews))
     return row_counts(spark, root, TABLE_NAMES)

@@ -19,6 +19,7 @@ from localpulse.plans.warehouse import (
     TABLE_NAMES,
     Warehouse,
     business_dimension,
+    business_visit_totals,
     consumer_dimension,
     date_dimension,
     open_warehouse,
@@ -61,7 +62,8 @@ def refresh_warehouse(
     write("review", review_fact(reviews))
     write("date_detail", date_dimension(checkins, reviews, visit=visit.select("date_id")))
     businesses = raw.load_business_source(spark, source_dir)
-    write("business", business_dimension(businesses, visit.drop("year"), raw.load_tip_source(spark, source_dir), rules))
+    totals = business_visit_totals(visit)
+    write("business", business_dimension(businesses, totals, raw.load_tip_source(spark, source_dir), rules))
     write("consumer", consumer_dimension(raw.load_user_source(spark, source_dir), reviews))
     return Warehouse.load(spark, root)
 

@@ -105,22 +105,33 @@ def date_dimension(checkins: DataFrame, reviews: DataFrame, visit: DataFrame | N
 
 
 def business_visit_totals(visit: DataFrame) -> DataFrame:
-    """All-time visits per business, the malformed day included."""
+    """All-time visits per business from the visit fact, the malformed day included."""
     return sum_by(visit, ["business_id"], "nb_visits")
 
 
+def checkin_visit_totals(checkins: DataFrame) -> DataFrame:
+    """All-time visits per business counted straight from check-in lines.
+
+    Equal to summing the visit fact per business, with one shuffle instead of two (no per-day grouping first);
+    counts are still combined map-side, so a very busy business sends one row per task.
+    """
+    items = explode_delimited(checkins.where(F.col("business_id").isNotNull()).select("business_id", "date"), "date")
+    return count_by(items, ["business_id"], "nb_visits")
+
+
 def business_tip_counts(tips: DataFrame) -> DataFrame:
     """Tips per business, repeats counted."""
     return count_by(tips.where(F.col("business_id").isNotNull()), ["business_id"], "nb_tips")
 
 
 def business_dimension(
-    businesses: DataFrame, visit: DataFrame, tips: DataFrame, rules: Rules = CATEGORY_RULES
+    businesses: DataFrame, visit_totals: DataFrame, tips: DataFrame, rules: Rules = CATEGORY_RULES
 ) -> DataFrame:
     """One row per listing: cleaned text, main category, visit and tip totals, seven open-day flags.
 
-    ``avg_stars`` and ``review_count`` are the listing's own figures. The city is normalized before empty
-    strings become NULL, so a city of spaces only is NULL.
+    ``visit_totals`` holds ``business_id, nb_visits`` (``business_visit_totals`` of a visit fact, or
+    ``checkin_visit_totals`` of raw check-ins). ``avg_stars`` and ``review_count`` are the listing's own figures.
+    The city is normalized before empty strings become NULL, so a city of spaces only is NULL.
     """
     cleaned = businesses.select(
         "business_id",
@@ -137,7 +148,7 @@ def business_dimension(
         "is_open",
         *open_day_flags("hours"),
     )
-    enriched = enrich_left(cleaned, [business_visit_totals(visit), business_tip_counts(tips)], "business_id")
+    enriched = enrich_left(cleaned, [visit_totals, business_tip_counts(tips)], "business_id")
     return project_columns(fill_zero(enriched, ["nb_visits", "nb_tips"]), BUSINESS_DIMENSION_COLUMNS)
 
 
@@ -166,13 +177,15 @@ class Warehouse:
         """Plans (without running) every table from the raw exports of ``source_dir``."""
         checkins = raw.load_checkin_source(spark, source_dir)
         reviews = raw.load_all_reviews(spark, source_dir)
-        visit = visit_fact(checkins)
         return cls(
             business=business_dimension(
-                raw.load_business_source(spark, source_dir), visit, raw.load_tip_source(spark, source_dir), rules
+                raw.load_business_source(spark, source_dir),
+                checkin_visit_totals(checkins),
+                raw.load_tip_source(spark, source_dir),
+                rules,
             ),
             review=review_fact(reviews),
-            visit=visit,
+            visit=visit_fact(checkins),
             date_detail=date_dimension(checkins, reviews),
             consumer=consumer_dimension(raw.load_user_source(spark, source_dir), reviews),
         )
@@ -218,9 +231,9 @@ def build_visit_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_business_dimension(spark: SparkSession, source_dir: str, rules: Rules = CATEGORY_RULES) -> DataFrame:
     """Business dimension: cleaned listing with category, visit and tip totals and open-day flags."""
-    visit = visit_fact(raw.load_checkin_source(spark, source_dir))
+    totals = checkin_visit_totals(raw.load_checkin_source(spark, source_dir))
     return business_dimension(
-        raw.load_business_source(spark, source_dir), visit, raw.load_tip_source(spark, source_dir), rules
+        raw.load_business_source(spark, source_dir), totals, raw.load_tip_source(spark, source_dir), rules
     )
 
 

@@ -12,6 +12,8 @@ from localpulse.plans import dashboards
 from localpulse.plans.warehouse import (
     Warehouse,
     business_dimension,
+    business_visit_totals,
+    checkin_visit_totals,
     consumer_dimension,
     date_dimension,
     review_fact,
@@ -105,7 +107,10 @@ def test_business_dimension_totals_and_cleaning(spark):
     checkins = spark.createDataFrame([("b1", "2020-01-01 10:00:00, junk"), ("bx", "2020-01-01 10:00:00")],
                                      CHECKIN_SOURCE)
     tips = spark.createDataFrame([("b1",), ("b1",), (None,), ("b3",)], "business_id string")
-    rows = {r.business_id: r for r in business_dimension(businesses, visit_fact(checkins), tips).collect()}
+    from_fact = business_dimension(businesses, business_visit_totals(visit_fact(checkins)), tips)
+    from_lines = business_dimension(businesses, checkin_visit_totals(checkins), tips)
+    assert sorted(from_fact.collect()) == sorted(from_lines.collect())
+    rows = {r.business_id: r for r in from_fact.collect()}
     assert len(rows) == 3
     assert (rows["b1"].city, rows["b1"].main_category, rows["b1"].nb_visits, rows["b1"].nb_tips) == (
         "cleveland", "restaurant", 2, 2,
