@@ -40,7 +40,11 @@ def stream_glob(source_dir: str, table: str, fmt: str = "parquet") -> str:
 def read_export_stream(
     spark: SparkSession, source_dir: str, table: str, schema, fmt: str = "parquet", files_per_batch: int = 1
 ) -> DataFrame:
-    """An export read as an unbounded stream, ``files_per_batch`` files per micro-batch, oldest first."""
+    """An export read as an unbounded stream, ``files_per_batch`` files per micro-batch, oldest first.
+
+    ``fmt`` is ``parquet`` or ``json`` (JSON Lines); CSV tip exports carry a header and are read with the batch
+    reader instead.
+    """
     reader = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -102,14 +106,16 @@ def _job_folders(spark: SparkSession, job: str, source_dir: str, work: str | Non
     return f"{root}/output", f"{root}/checkpoint"
 
 
-def stream_visit_fact(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+def stream_visit_fact(
+    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Keeps the visit fact current from check-in lines arriving as a stream.
 
     Each line's items are counted per business and day into running totals; late lines add to days already
     counted and repeated lines count again. Returns the current visit fact.
     """
     output, checkpoint = _job_folders(spark, "stream_visit_fact", source_dir, work)
-    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE)
+    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt)
     items = checkin_items(lines.where(F.col("business_id").isNotNull()))
     counts = items.groupBy("business_id", "date_id").agg(F.count(F.lit(1)).alias("nb_visits"))
     run_upsert_stream(counts, output, checkpoint)
@@ -123,10 +129,12 @@ def stream_visit_fact(spark: SparkSession, source_dir: str, work: str | None = N
 STREAM_VISIT_FACT_SQL = warehouse_sql("SELECT * FROM visit")
 
 
-def stream_tip_counts(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+def stream_tip_counts(
+    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Keeps tip counts per business current from tips arriving as a stream; repeats count."""
     output, checkpoint = _job_folders(spark, "stream_tip_counts", source_dir, work)
-    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA)
+    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, fmt)
     counts = tips.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("nb_tips")
     )
@@ -139,14 +147,16 @@ STREAM_TIP_COUNTS_SQL = (
 )
 
 
-def stream_review_fact(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+def stream_review_fact(
+    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Appends arriving reviews to the review fact; rows missing a key are dropped, repeats kept.
 
     The Parquet file sink commits each micro-batch in its metadata log together with the checkpoint, so a
     replayed batch is never appended twice; readers of the output folder see committed files only.
     """
     output, checkpoint = _job_folders(spark, "stream_review_fact", source_dir, work)
-    reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE)
+    reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt)
     query = (
         review_fact(reviews)
         .writeStream.format("parquet")
@@ -163,10 +173,12 @@ def stream_review_fact(spark: SparkSession, source_dir: str, work: str | None =
 STREAM_REVIEW_FACT_SQL = warehouse_sql("SELECT * FROM review")
 
 
-def stream_daily_review_stats(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+def stream_daily_review_stats(
+    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Per business and day, review count and mean rating, kept current from a review stream with late rows."""
     output, checkpoint = _job_folders(spark, "stream_daily_review_stats", source_dir, work)
-    reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE)
+    reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt)
     named = reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
     stats = named.groupBy("business_id", "date").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")
