@@ -35,7 +35,7 @@ from localpulse.operators.relational import (
 )
 from localpulse.operators.star import review_star, visit_star, year_filter
 from localpulse.plans.warehouse import Warehouse, open_warehouse, warehouse_sql
-from localpulse.schemas import BUSINESS_DIMENSION_COLUMNS
+from localpulse.schemas import BUSINESS_DIMENSION_COLUMNS, OPEN_DAY_COLUMNS
 
 DEFAULT_CITY = "cleveland"
 DEFAULT_CATEGORY = "restaurant"
@@ -483,6 +483,58 @@ FROM V v JOIN date_detail d ON d.date_id = v.date_id GROUP BY d.day_of_week""",
 )
 
 
+def category_rating_gap(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+    """Per main category of a city: mean listing rating, mean rating of delivered reviews, and their gap.
+
+    Both sides are aggregated to one row per category before they meet, so the join is between two small
+    tables; NULL categories match each other (a null-safe join) and are labelled after the join.
+    """
+    scope = city_scope(spark, source, city)
+    listed = aggregate_by(scope.business, ["main_category"], [mean_business_stars()])
+    delivered = aggregate_by(scope.reviews(), ["main_category"], [mean_review_stars(), n_reviews()])
+    delivered = delivered.withColumnRenamed("main_category", "delivered_category")
+    joined = listed.join(
+        delivered, listed["main_category"].eqNullSafe(delivered["delivered_category"]), "left"
+    )
+    return labelled(
+        joined.select(
+            "main_category",
+            "mean_business_stars",
+            "mean_review_stars",
+            F.coalesce(F.col("n_reviews"), F.lit(0).cast("long")).alias("n_reviews"),
+            (F.col("mean_business_stars") - F.col("mean_review_stars")).alias("rating_gap"),
+        )
+    )
+
+
+CATEGORY_RATING_GAP_SQL = _scoped_sql(
+    _CITY,
+    f"""SELECT coalesce(b.main_category, 'non communiqué') AS main_category, b.m AS mean_business_stars,
+       r.m AS mean_review_stars, coalesce(r.n, 0) AS n_reviews, b.m - r.m AS rating_gap
+FROM (SELECT main_category, avg(avg_stars) AS m FROM B GROUP BY main_category) b
+LEFT JOIN (SELECT main_category, avg(stars) AS m, count(*) AS n FROM R GROUP BY main_category) r
+       ON b.main_category IS NOT DISTINCT FROM r.main_category""",
+)
+
+
+def city_open_hours_coverage(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+    """Per main category of a city: businesses, and the share of them listing opening hours on each weekday."""
+    business = city_scope(spark, source, city).business
+    shares = [F.avg(c).alias(f"{c[len('is_open_'):]}_share") for c in OPEN_DAY_COLUMNS]
+    return labelled(aggregate_by(business, ["main_category"], [n_businesses(), *shares]))
+
+
+CITY_OPEN_HOURS_COVERAGE_SQL = _scoped_sql(
+    _CITY,
+    f"""SELECT {_LABEL} AS main_category, count(*) AS n_businesses,
+       avg(is_open_monday) AS monday_share, avg(is_open_tuesday) AS tuesday_share,
+       avg(is_open_wednesday) AS wednesday_share, avg(is_open_thursday) AS thursday_share,
+       avg(is_open_friday) AS friday_share, avg(is_open_saturday) AS saturday_share,
+       avg(is_open_sunday) AS sunday_share
+FROM B GROUP BY B.main_category""",
+)
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # One category in a city
 

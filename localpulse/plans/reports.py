@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from localpulse.operators.dedupe import ADDRESS_KEY, LOCATION_KEY
-from localpulse.plans.warehouse import review_fact, warehouse_sql
+from localpulse.plans.warehouse import consumer_dimension, review_fact, warehouse_sql
 from localpulse.sources import raw
 
 # Text fields of the listing whose missing and empty values are counted.
@@ -104,3 +104,33 @@ FROM businesses b
 LEFT JOIN (SELECT business_id, count(*) AS n, count(DISTINCT review_id) AS d FROM review GROUP BY business_id) r
        ON r.business_id = b.business_id"""
 )
+
+
+def user_review_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per consumer: the review count on the user's profile against the reviews delivered for that user.
+
+    ``review_rows`` counts review-fact rows (repeats included), ``distinct_reviews`` distinct review ids, and
+    ``gap`` is the profile count minus the distinct reviews.
+    """
+    reviews = raw.load_all_reviews(spark, source_dir)
+    consumers = consumer_dimension(raw.load_user_source(spark, source_dir), reviews)
+    counted = review_fact(reviews).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("review_rows"), F.count_distinct("review_id").alias("distinct_reviews")
+    )
+    joined = consumers.join(counted, "user_id", "left").fillna(0, subset=["review_rows", "distinct_reviews"])
+    return joined.select(
+        "user_id",
+        F.col("review_count").alias("listed_reviews"),
+        "review_rows",
+        "distinct_reviews",
+        (F.col("review_count") - F.col("distinct_reviews")).alias("gap"),
+    )
+
+
+USER_REVIEW_RECONCILIATION_SQL = warehouse_sql(
+    """SELECT c.user_id, c.review_count AS listed_reviews, coalesce(r.n, 0) AS review_rows,
+       coalesce(r.d, 0) AS distinct_reviews, c.review_count - coalesce(r.d, 0) AS gap
+FROM consumer c
+LEFT JOIN (SELECT user_id, count(*) AS n, count(DISTINCT review_id) AS d FROM review GROUP BY user_id) r
+       ON r.user_id = c.user_id"""
+)

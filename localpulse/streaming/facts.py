@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from localpulse.functions.columns import explode_delimited
 from localpulse.plans.warehouse import checkin_items, review_fact, warehouse_sql
 from localpulse.schemas import CHECKIN_SOURCE, REVIEW_SOURCE
 from localpulse.session import work_path
@@ -187,6 +188,39 @@ def stream_daily_review_stats(
     return read_upsert_log(spark, output, ["business_id", "date"], ["n_reviews", "mean_stars"], stats.schema)
 
 
+def stream_business_totals(
+    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Keeps each business's all-time visits and tips current from the check-in and tip streams together.
+
+    Both streams are mapped to ``business_id, nb_visits, nb_tips`` contributions and unioned, so one stateful
+    aggregation keeps both totals per business; a business seen in only one stream has 0 for the other.
+    """
+    output, checkpoint = _job_folders(spark, "stream_business_totals", source_dir, work)
+    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt)
+    visits = explode_delimited(lines.where(F.col("business_id").isNotNull()).select("business_id", "date"), "date")
+    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, fmt).where(
+        F.col("business_id").isNotNull()
+    )
+    contributions = visits.select("business_id", F.lit(1).alias("v"), F.lit(0).alias("t")).unionByName(
+        tips.select("business_id", F.lit(0).alias("v"), F.lit(1).alias("t"))
+    )
+    totals = contributions.groupBy("business_id").agg(
+        F.sum("v").cast("long").alias("nb_visits"), F.sum("t").cast("long").alias("nb_tips")
+    )
+    run_upsert_stream(totals, output, checkpoint)
+    return read_upsert_log(spark, output, ["business_id"], ["nb_visits", "nb_tips"], totals.schema)
+
+
+STREAM_BUSINESS_TOTALS_SQL = warehouse_sql(
+    """SELECT coalesce(v.business_id, t.business_id) AS business_id, CAST(coalesce(v.n, 0) AS BIGINT) AS nb_visits,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS nb_tips
+FROM (SELECT business_id, sum(nb_visits) AS n FROM visit GROUP BY business_id) v
+FULL OUTER JOIN (SELECT business_id, count(*) AS n FROM tips WHERE business_id IS NOT NULL GROUP BY business_id) t
+     ON v.business_id = t.business_id"""
+)
+
+
 STREAM_DAILY_REVIEW_STATS_SQL = """
 SELECT business_id, "date", count(*) AS n_reviews, avg(stars) AS mean_stars
 FROM reviews WHERE business_id IS NOT NULL AND "date" IS NOT NULL GROUP BY business_id, "date"
@@ -194,6 +228,7 @@ FROM reviews WHERE business_id IS NOT NULL AND "date" IS NOT NULL GROUP BY busin
 
 __all__ = [
     "compact_upsert_log",
+    "stream_business_totals",
     "read_export_stream",
     "read_upsert_log",
     "run_upsert_stream",

@@ -68,3 +68,24 @@ def test_tip_stream(spark, scratch):
     counts = facts.stream_tip_counts(spark, source, work=f"{scratch}/work")
     tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
     assert_same_rows(spark_rows(counts), spark_rows(tips.groupBy("business_id").agg(F.count(F.lit(1)))))
+
+
+def test_business_totals_stream_with_restarts(spark, scratch):
+    odd = data_dir("odd")
+    checkin_files = _split_export(spark, odd, "checkins", f"{scratch}/staged_checkins", 3)
+    tip_files = _split_export(spark, odd, "tips", f"{scratch}/staged_tips", 3)
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    _arrive(checkin_files[:1], source, "checkins")
+    _arrive(tip_files[:2], source, "tips")
+    facts.stream_business_totals(spark, source, work=work)
+    _arrive(checkin_files[1:], source, "checkins")
+    _arrive(tip_files[2:], source, "tips")
+    totals = facts.stream_business_totals(spark, source, work=work)
+    visits = visit_fact(raw.load_checkin_source(spark, odd)).groupBy("business_id").agg(
+        F.sum("nb_visits").alias("nb_visits")
+    )
+    tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("nb_tips")
+    )
+    expected = visits.join(tips, "business_id", "full").fillna(0, subset=["nb_visits", "nb_tips"])
+    assert_same_rows(spark_rows(totals), spark_rows(expected.select("business_id", "nb_visits", "nb_tips")))
