@@ -60,6 +60,16 @@ def filter_optional(df: DataFrame, column: str, value=None) -> DataFrame:
     return df if value is None else df.where(F.col(column) == F.lit(value))
 
 
+def lookup_dimension_key(fact: DataFrame, dim: DataFrame, natural: str, key: str) -> DataFrame:
+    """Replaces a fact's natural key column by the dimension's surrogate key (inner join on the natural key).
+
+    Fact rows whose natural key is NULL or absent from the dimension drop out. The dimension must hold one row per
+    natural key. The warehouse itself computes its day keys from the day and needs no such lookup.
+    """
+    keys = dim.select(F.col(natural), F.col(key)).where(F.col(natural).isNotNull())
+    return fact.join(keys, natural, "inner").drop(natural)
+
+
 def join_composite_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on several key columns; left rows without a match keep NULLs."""
     return left.join(right, list(keys), "left")

@@ -18,6 +18,7 @@ from localpulse.operators.relational import (
     filter_optional,
     filter_scope,
     join_composite_left,
+    lookup_dimension_key,
     project_columns,
     require_keys,
     semi_join,
@@ -95,3 +96,16 @@ def test_set_operations(spark):
     df = _people(spark)
     assert distinct_rows(df, ["business_id"]).count() == 4
     assert union_distinct(df.select("city"), df.select("city")).count() == 3
+
+
+def test_dimension_key_lookup(spark):
+    import datetime
+
+    facts = spark.createDataFrame(
+        [("r1", datetime.date(2020, 1, 1)), ("r2", None), ("r3", datetime.date(2020, 1, 2))],
+        "review_id string, date date",
+    )
+    dates = spark.createDataFrame([(datetime.date(2020, 1, 1), 7)], "date date, date_id bigint")
+    rows = lookup_dimension_key(facts, dates, "date", "date_id").collect()
+    assert [(r.review_id, r.date_id) for r in rows] == [("r1", 7)]
+    assert "date" not in lookup_dimension_key(facts, dates, "date", "date_id").columns
