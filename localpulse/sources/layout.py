@@ -6,7 +6,8 @@ filter excludes:
 
 - ``business``: rows of one city kept together and sorted by (city, postal_code, main_category);
 - ``visit`` and ``review``: a folder per calendar year (so a year filter prunes folders), sorted by
-  (business_id, date_id) inside;
+  (business_id, date_id) inside; reviews also carry Parquet Bloom filters on review_id and user_id, which skip
+  row groups on lookups by those unsorted ids;
 - ``date_detail``: one small file (one row per day of the covered span);
 - ``consumer``: sorted by user_id.
 
@@ -34,6 +35,7 @@ class TableLayout:
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     single_file: bool = False
+    bloom_filters: tuple[str, ...] = ()
 
     def describe(self) -> str:
         parts = []
@@ -45,6 +47,8 @@ class TableLayout:
             parts.append("sorted by " + ", ".join(self.sort_by))
         if self.single_file:
             parts.append("one file")
+        if self.bloom_filters:
+            parts.append("bloom filters on " + ", ".join(self.bloom_filters))
         return "; ".join(parts) or "as computed"
 
 
@@ -52,7 +56,12 @@ class TableLayout:
 DASHBOARD_LAYOUT: Mapping[str, TableLayout] = {
     "business": TableLayout(cluster_by=("city",), sort_by=("city", "postal_code", "main_category", "business_id")),
     "visit": TableLayout(partition_by=("year",), cluster_by=("year",), sort_by=("business_id", "date_id")),
-    "review": TableLayout(partition_by=("year",), cluster_by=("year",), sort_by=("business_id", "date_id")),
+    "review": TableLayout(
+        partition_by=("year",),
+        cluster_by=("year",),
+        sort_by=("business_id", "date_id"),
+        bloom_filters=("review_id", "user_id"),
+    ),
     "date_detail": TableLayout(sort_by=("date_id",), single_file=True),
     "consumer": TableLayout(sort_by=("user_id",)),
 }
@@ -82,6 +91,8 @@ def write_table(df: DataFrame, path: str, layout: TableLayout = TableLayout(), m
     if layout.sort_by:
         df = df.sortWithinPartitions(*layout.sort_by)
     writer = df.write.mode(mode)
+    for column in layout.bloom_filters:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
     writer.parquet(path)
