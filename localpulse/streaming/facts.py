@@ -1,8 +1,11 @@
 """Structured Streaming jobs that keep warehouse facts current as export files arrive.
 
 Sources are file streams over a folder of arriving export files (Parquet or JSON Lines), read with the declared
-schemas, oldest file first. Progress lives in a checkpoint folder: a stopped job restarted with the same
-checkpoint resumes after the last committed micro-batch, so no input row is lost or counted twice.
+schemas, oldest file first. Each job either processes what has arrived and stops (the default, for scheduled
+runs), or keeps running on a processing-time ``trigger``. The returned DataFrame reads the result as of the call
+(its file listing is fixed when it is created); read the output again, e.g. with ``read_upsert_log``, for a later
+view. Progress lives in a checkpoint folder: a stopped job restarted with the same checkpoint resumes after the last committed
+micro-batch, so no input row is lost or counted twice.
 
 Aggregating jobs keep their running totals in Spark's state store and emit, per micro-batch, only the keys that
 changed (update mode). ``foreachBatch`` writes those rows to the batch's own folder of an upsert log, replacing
@@ -24,7 +27,7 @@ from pyspark.errors import AnalysisException
 
 from localpulse.functions.columns import explode_delimited
 from localpulse.plans.warehouse import checkin_items, review_fact, warehouse_sql
-from localpulse.schemas import CHECKIN_SOURCE, REVIEW_SOURCE
+from localpulse.schemas import CHECKIN_SOURCE, REVIEW_FACT, REVIEW_SOURCE
 from localpulse.session import work_path
 from localpulse.sources.raw import source_path
 
@@ -61,22 +64,34 @@ def _write_batch(path: str):
     return write
 
 
-def run_upsert_stream(updates: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
-    """Starts a streaming aggregation in update mode that appends each batch's changed keys to an upsert log.
+def start_stream(writer, trigger: str | None = None, name: str | None = None):
+    """Runs a configured stream writer.
 
-    With ``available_now`` the query processes everything present and stops (the call waits for it);
-    otherwise it keeps running and the started query is returned.
+    Without ``trigger`` the query processes every file present, then stops, and the call waits for it. With a
+    processing-time ``trigger`` such as ``"1 minute"`` the query keeps running (named ``name``, so it can be found
+    in ``spark.streams.active`` and stopped); the call returns once the files present have been processed.
     """
+    if name:
+        writer = writer.queryName(name)
+    if trigger is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    query = writer.trigger(processingTime=trigger).start()
+    query.processAllAvailable()
+    return query
+
+
+def run_upsert_stream(
+    updates: DataFrame, log_path: str, checkpoint: str, trigger: str | None = None, name: str | None = None
+):
+    """Runs a streaming aggregation in update mode that appends each batch's changed keys to an upsert log."""
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_write_batch(log_path))
     )
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return None
-    return writer.start()
+    return start_stream(writer, trigger, name)
 
 
 def read_upsert_log(
@@ -108,7 +123,11 @@ def _job_folders(spark: SparkSession, job: str, source_dir: str, work: str | Non
 
 
 def stream_visit_fact(
-    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    work: str | None = None,
+    fmt: str = "parquet",
+    trigger: str | None = None,
 ) -> DataFrame:
     """Keeps the visit fact current from check-in lines arriving as a stream.
 
@@ -119,7 +138,7 @@ def stream_visit_fact(
     lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt)
     items = checkin_items(lines.where(F.col("business_id").isNotNull()))
     counts = items.groupBy("business_id", "date_id").agg(F.count(F.lit(1)).alias("nb_visits"))
-    run_upsert_stream(counts, output, checkpoint)
+    run_upsert_stream(counts, output, checkpoint, trigger, "stream_visit_fact")
     current = read_upsert_log(spark, output, ["business_id", "date_id"], ["nb_visits"], counts.schema)
     return current.select(
         "business_id", "date_id", F.concat_ws(":", "business_id", F.col("date_id").cast("string")).alias("visit_id"),
@@ -131,7 +150,11 @@ STREAM_VISIT_FACT_SQL = warehouse_sql("SELECT * FROM visit")
 
 
 def stream_tip_counts(
-    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    work: str | None = None,
+    fmt: str = "parquet",
+    trigger: str | None = None,
 ) -> DataFrame:
     """Keeps tip counts per business current from tips arriving as a stream; repeats count."""
     output, checkpoint = _job_folders(spark, "stream_tip_counts", source_dir, work)
@@ -139,7 +162,7 @@ def stream_tip_counts(
     counts = tips.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("nb_tips")
     )
-    run_upsert_stream(counts, output, checkpoint)
+    run_upsert_stream(counts, output, checkpoint, trigger, "stream_tip_counts")
     return read_upsert_log(spark, output, ["business_id"], ["nb_tips"], counts.schema)
 
 
@@ -149,7 +172,11 @@ STREAM_TIP_COUNTS_SQL = (
 
 
 def stream_review_fact(
-    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    work: str | None = None,
+    fmt: str = "parquet",
+    trigger: str | None = None,
 ) -> DataFrame:
     """Appends arriving reviews to the review fact; rows missing a key are dropped, repeats kept.
 
@@ -158,24 +185,26 @@ def stream_review_fact(
     """
     output, checkpoint = _job_folders(spark, "stream_review_fact", source_dir, work)
     reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt)
-    query = (
+    writer = (
         review_fact(reviews)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return spark.read.parquet(output)
+    start_stream(writer, trigger, "stream_review_fact")
+    return spark.read.schema(REVIEW_FACT).parquet(output)
 
 
 STREAM_REVIEW_FACT_SQL = warehouse_sql("SELECT * FROM review")
 
 
 def stream_daily_review_stats(
-    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    work: str | None = None,
+    fmt: str = "parquet",
+    trigger: str | None = None,
 ) -> DataFrame:
     """Per business and day, review count and mean rating, kept current from a review stream with late rows."""
     output, checkpoint = _job_folders(spark, "stream_daily_review_stats", source_dir, work)
@@ -184,12 +213,16 @@ def stream_daily_review_stats(
     stats = named.groupBy("business_id", "date").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")
     )
-    run_upsert_stream(stats, output, checkpoint)
+    run_upsert_stream(stats, output, checkpoint, trigger, "stream_daily_review_stats")
     return read_upsert_log(spark, output, ["business_id", "date"], ["n_reviews", "mean_stars"], stats.schema)
 
 
 def stream_business_totals(
-    spark: SparkSession, source_dir: str, work: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    work: str | None = None,
+    fmt: str = "parquet",
+    trigger: str | None = None,
 ) -> DataFrame:
     """Keeps each business's all-time visits and tips current from the check-in and tip streams together.
 
@@ -208,7 +241,7 @@ def stream_business_totals(
     totals = contributions.groupBy("business_id").agg(
         F.sum("v").cast("long").alias("nb_visits"), F.sum("t").cast("long").alias("nb_tips")
     )
-    run_upsert_stream(totals, output, checkpoint)
+    run_upsert_stream(totals, output, checkpoint, trigger, "stream_business_totals")
     return read_upsert_log(spark, output, ["business_id"], ["nb_visits", "nb_tips"], totals.schema)
 
 
@@ -232,6 +265,7 @@ __all__ = [
     "read_export_stream",
     "read_upsert_log",
     "run_upsert_stream",
+    "start_stream",
     "stream_daily_review_stats",
     "stream_review_fact",
     "stream_tip_counts",

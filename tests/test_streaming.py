@@ -89,3 +89,23 @@ def test_business_totals_stream_with_restarts(spark, scratch):
     )
     expected = visits.join(tips, "business_id", "full").fillna(0, subset=["nb_visits", "nb_tips"])
     assert_same_rows(spark_rows(totals), spark_rows(expected.select("business_id", "nb_visits", "nb_tips")))
+
+
+def test_running_stream_keeps_its_output_current(spark, scratch):
+    odd = data_dir("odd")
+    files = _split_export(spark, odd, "tips", f"{scratch}/staged", 3)
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    _arrive(files[:1], source, "tips")
+    current = facts.stream_tip_counts(spark, source, work=work, trigger="1 second")
+    query = next(q for q in spark.streams.active if q.name == "stream_tip_counts")
+    try:
+        first = current.agg(F.sum("nb_tips")).first()[0]
+        _arrive(files[1:], source, "tips")
+        query.processAllAvailable()
+        tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
+        expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
+        assert first < tips.count()
+        later = facts.read_upsert_log(spark, f"{work}/output", ["business_id"], ["nb_tips"])
+        assert_same_rows(spark_rows(later), spark_rows(expected))
+    finally:
+        query.stop()
