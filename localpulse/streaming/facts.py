@@ -71,12 +71,12 @@ def start_stream(writer, trigger: str | None = None, name: str | None = None):
     processing-time ``trigger`` such as ``"1 minute"`` the query keeps running (named ``name``, so it can be found
     in ``spark.streams.active`` and stopped); the call returns once the files present have been processed.
     """
-    if name:
-        writer = writer.queryName(name)
     if trigger is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
+    if name:
+        writer = writer.queryName(name)
     query = writer.trigger(processingTime=trigger).start()
     query.processAllAvailable()
     return query
