@@ -41,15 +41,18 @@ from localpulse.sources.layout import (
 
 def refresh_warehouse(
     spark: SparkSession,
-    source_dir: str,
+    source,
     root: str,
     layout: Mapping[str, TableLayout] = REFRESH_LAYOUT,
     rules: Rules = CATEGORY_RULES,
 ) -> Warehouse:
-    """Builds all five tables from the raw exports of ``source_dir`` and writes them under ``root``."""
+    """Builds all five tables and writes them under ``root``.
+
+    ``source`` is a folder of Parquet exports or a ``RawExports`` (any formats, database reads included).
+    """
     root = root.rstrip("/")
-    checkins = raw.load_checkin_source(spark, source_dir)
-    reviews = raw.load_all_reviews(spark, source_dir)
+    exports = source if isinstance(source, raw.RawExports) else raw.RawExports.read(spark, str(source))
+    checkins, reviews = exports.checkins, exports.reviews
 
     def write(name: str, df: DataFrame) -> DataFrame:
         table_layout = layout.get(name, TableLayout())
@@ -61,10 +64,9 @@ def refresh_warehouse(
     visit = write("visit", visit_fact(checkins))
     write("review", review_fact(reviews))
     write("date_detail", date_dimension(checkins, reviews, visit=visit.select("date_id")))
-    businesses = raw.load_business_source(spark, source_dir)
     totals = business_visit_totals(visit)
-    write("business", business_dimension(businesses, totals, raw.load_tip_source(spark, source_dir), rules))
-    write("consumer", consumer_dimension(raw.load_user_source(spark, source_dir), reviews))
+    write("business", business_dimension(exports.businesses, totals, exports.tips, rules))
+    write("consumer", consumer_dimension(exports.users, reviews))
     return Warehouse.load(spark, root)
 
 

@@ -173,23 +173,25 @@ class Warehouse:
     consumer: DataFrame
 
     @classmethod
-    def from_sources(cls, spark: SparkSession, source_dir: str, rules: Rules = CATEGORY_RULES) -> Warehouse:
-        """Plans (without running) every table from the raw exports of ``source_dir``."""
-        checkins = raw.load_checkin_source(spark, source_dir)
-        reviews = raw.load_all_reviews(spark, source_dir)
+    def from_exports(cls, exports: raw.RawExports, rules: Rules = CATEGORY_RULES) -> Warehouse:
+        """Plans (without running) every table from raw exports already read."""
         return cls(
             business=business_dimension(
-                raw.load_business_source(spark, source_dir),
-                checkin_visit_totals(checkins),
-                raw.load_tip_source(spark, source_dir),
-                rules,
+                exports.businesses, checkin_visit_totals(exports.checkins), exports.tips, rules
             ),
-            review=review_fact(reviews),
-            visit=visit_fact(checkins),
-            date_detail=date_dimension(checkins, reviews),
-            consumer=consumer_dimension(raw.load_user_source(spark, source_dir), reviews),
+            review=review_fact(exports.reviews),
+            visit=visit_fact(exports.checkins),
+            date_detail=date_dimension(exports.checkins, exports.reviews),
+            consumer=consumer_dimension(exports.users, exports.reviews),
         )
 
+    @classmethod
+    def from_sources(
+        cls, spark: SparkSession, source_dir: str, rules: Rules = CATEGORY_RULES, formats=None
+    ) -> Warehouse:
+        """Plans (without running) every table from the raw exports of ``source_dir`` (see ``RawExports.read``)."""
+        return cls.from_exports(raw.RawExports.read(spark, source_dir, formats), rules)
+
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> Warehouse:
         """Reads a warehouse written by ``build_warehouse`` or ``write_warehouse``.

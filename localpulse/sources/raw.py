@@ -8,6 +8,9 @@ read the same way.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +110,38 @@ def load_all_reviews(spark: SparkSession, source_dir: str, fmt: str = "parquet")
     return read_review_export(spark, source_path(source_dir, "reviews", fmt), fmt)
 
 
+@dataclass(frozen=True)
+class RawExports:
+    """The five raw inputs of the warehouse as DataFrames with their declared schemas.
+
+    ``reviews`` holds every review record (also those without a business); build it with ``read`` from a source
+    folder, or from any readers, e.g. reviews and users from the operational database through ``jdbc``.
+    """
+
+    businesses: DataFrame
+    checkins: DataFrame
+    tips: DataFrame
+    reviews: DataFrame
+    users: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, source_dir: str, formats: Mapping[str, str] | None = None) -> RawExports:
+        """Reads each export of ``source_dir`` in its format (``parquet`` unless named in ``formats``).
+
+        ``formats`` maps export names (businesses, checkins, tips, reviews, reviewers) to ``json``, ``csv`` or
+        ``parquet``, e.g. ``{"businesses": "json", "checkins": "json", "tips": "csv"}`` for production exports.
+        """
+        fmt = {"businesses": "parquet", "checkins": "parquet", "tips": "parquet", "reviews": "parquet",
+               "reviewers": "parquet", **dict(formats or {})}
+        return cls(
+            businesses=load_business_source(spark, source_dir, fmt["businesses"]),
+            checkins=load_checkin_source(spark, source_dir, fmt["checkins"]),
+            tips=load_tip_source(spark, source_dir, fmt["tips"]),
+            reviews=load_all_reviews(spark, source_dir, fmt["reviews"]),
+            users=load_user_source(spark, source_dir, fmt["reviewers"]),
+        )
+
+
 # Reference SQL (DuckDB) of the load jobs over the exports registered as views named after them.
 LOAD_BUSINESS_SOURCE_SQL = (
     "SELECT business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count, "

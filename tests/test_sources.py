@@ -81,3 +81,22 @@ def test_database_helpers_without_a_database(spark):
     assert types["latitude"] == types["avg_stars"] == "decimal(20,10)"
     assert types["nb_tips"] == "bigint" and types["is_open_sunday"] == "int"
     assert "latitude DECIMAL(20,10)" in BUSINESS_EXPORT_COLUMN_TYPES
+
+
+def test_warehouse_from_production_formats(spark, scratch):
+    from localpulse.plans.refresh import refresh_warehouse
+    from localpulse.plans.warehouse import TABLE_NAMES, Warehouse
+
+    odd = data_dir("odd")
+    raw.load_business_source(spark, odd).write.json(f"{scratch}/src/businesses.json")
+    raw.load_checkin_source(spark, odd).write.json(f"{scratch}/src/checkins.json")
+    spark.read.parquet(f"{odd}/tips.parquet").write.option("header", True).option("escape", '"').csv(
+        f"{scratch}/src/tips.csv"
+    )
+    for table in ("reviews", "reviewers"):
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{scratch}/src/{table}.parquet")
+    exports = raw.RawExports.read(spark, f"{scratch}/src", {"businesses": "json", "checkins": "json", "tips": "csv"})
+    written = refresh_warehouse(spark, exports, f"{scratch}/warehouse")
+    planned = Warehouse.from_sources(spark, odd)
+    for name in TABLE_NAMES:
+        assert_same_rows(spark_rows(getattr(written, name)), spark_rows(getattr(planned, name)))
