@@ -26,6 +26,7 @@ from localpulse.plans.warehouse import (
     business_visit_totals,
     consumer_dimension,
     date_dimension,
+    open_exports,
     review_fact,
     visit_fact,
     warehouse_sql,
@@ -109,17 +110,18 @@ def duplicate_business_clusters(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def build_deduplicated_warehouse(
-    spark: SparkSession, source_dir: str, target: str | None = None, rules: Rules = CATEGORY_RULES
+    spark: SparkSession, source, target: str | None = None, rules: Rules = CATEGORY_RULES
 ) -> DataFrame:
     """Writes a warehouse in which each duplicate cluster is one listing; one row per table with its rows.
 
     Clusters chain both match keys. Each cluster becomes one listing (merged as in ``merge_groups``, its review
     count rounded to a whole number) under the cluster's smallest id, and reviews, check-ins and tips of the
     other members are re-pointed to it before the facts and totals are built. Calendar and consumers are the
-    same as in the regular warehouse.
+    same as in the regular warehouse. ``source`` is a folder of Parquet exports or a ``RawExports``.
     """
-    root = (target or work_path(spark, "deduplicated_warehouse", source_dir)).rstrip("/")
-    businesses = raw.load_business_source(spark, source_dir)
+    exports = open_exports(spark, source)
+    root = (target or work_path(spark, "deduplicated_warehouse", str(source))).rstrip("/")
+    businesses = exports.businesses
     clusters = duplicate_clusters(businesses, (ADDRESS_KEY, LOCATION_KEY))
     write_table(clusters, f"{root}/_clusters")
     clusters = spark.read.parquet(f"{root}/_clusters")
@@ -129,9 +131,8 @@ def build_deduplicated_warehouse(
     merged = merge_groups(businesses.join(clusters.select("business_id", "cluster_id"), "business_id"), ["cluster_id"])
     merged = merged.withColumn("review_count", F.round("review_count").cast("long"))
 
-    checkins = raw.load_checkin_source(spark, source_dir)
-    reviews = raw.load_all_reviews(spark, source_dir)
-    tips = remap_business_ids(raw.load_tip_source(spark, source_dir), moved)
+    checkins, reviews = exports.checkins, exports.reviews
+    tips = remap_business_ids(exports.tips, moved)
 
     def write(name: str, df: DataFrame) -> DataFrame:
         write_table(df, f"{root}/{name}", REFRESH_LAYOUT[name])
@@ -141,5 +142,5 @@ def build_deduplicated_warehouse(
     write("review", remap_business_ids(review_fact(reviews), moved))
     write("date_detail", date_dimension(checkins, reviews, visit=visit))
     write("business", business_dimension(merged, business_visit_totals(visit), tips, rules))
-    write("consumer", consumer_dimension(raw.load_user_source(spark, source_dir), reviews))
+    write("consumer", consumer_dimension(exports.users, reviews))
     return row_counts(spark, root, TABLE_NAMES)

@@ -22,13 +22,13 @@ from localpulse.plans.warehouse import (
     business_visit_totals,
     consumer_dimension,
     date_dimension,
+    open_exports,
     open_warehouse,
     review_fact,
     visit_fact,
     warehouse_sql,
 )
 from localpulse.session import work_path
-from localpulse.sources import raw
 from localpulse.sources.layout import (
     DASHBOARD_LAYOUT,
     REFRESH_LAYOUT,
@@ -51,7 +51,7 @@ def refresh_warehouse(
     ``source`` is a folder of Parquet exports or a ``RawExports`` (any formats, database reads included).
     """
     root = root.rstrip("/")
-    exports = source if isinstance(source, raw.RawExports) else raw.RawExports.read(spark, str(source))
+    exports = open_exports(spark, source)
     checkins, reviews = exports.checkins, exports.reviews
 
     def write(name: str, df: DataFrame) -> DataFrame:

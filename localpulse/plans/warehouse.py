@@ -206,12 +206,19 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, source) -> Warehouse:
-    """A ``Warehouse`` as given, or one planned from the raw exports of a source folder."""
+    """A ``Warehouse`` as given, or one planned from ``RawExports`` or from the Parquet exports of a folder."""
     if isinstance(source, Warehouse):
         return source
+    if isinstance(source, raw.RawExports):
+        return Warehouse.from_exports(source)
     return Warehouse.from_sources(spark, str(source))
 
 
+def open_exports(spark: SparkSession, source) -> raw.RawExports:
+    """``RawExports`` as given, or read from the Parquet exports of a folder."""
+    return source if isinstance(source, raw.RawExports) else raw.RawExports.read(spark, str(source))
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Jobs over a source folder
 
