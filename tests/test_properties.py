@@ -71,3 +71,29 @@ def test_classifier_matches_plain_rules(spark, lists):
     df = spark.createDataFrame([(c,) for c in lists], "categories string")
     rows = df.select("categories", category_label("categories").alias("label")).collect()
     assert [r.label for r in rows] == [python_label(r.categories) for r in rows]
+
+
+@st.composite
+def listings(draw):
+    """Made-up listings drawn from tiny alphabets so that shared names, addresses and positions are common."""
+    n = draw(st.integers(min_value=1, max_value=30))
+    rows = []
+    for i in range(n):
+        name = draw(st.sampled_from(["Cafe", "cafe", "Bar", None]))
+        address = draw(st.sampled_from(["1 Main", "2 Main", "", None]))
+        position = draw(st.sampled_from([(1.0, 1.0), (1.0, 2.0), (2.0, 1.0), (None, 1.0), (None, None)]))
+        rows.append((f"id{i:02d}", name, address, "Cleveland", "OH", "44101", position[0], position[1], 3.0, 1, 1,
+                     None, None))
+    return rows
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=listings())
+def test_clusters_match_union_find(spark, rows):
+    from localpulse.operators.dedupe import duplicate_clusters
+    from localpulse.schemas import BUSINESS_SOURCE
+    from test_dedupe import brute_force_clusters
+
+    df = spark.createDataFrame(rows, BUSINESS_SOURCE)
+    got = {r.business_id: (r.cluster_id, r.cluster_size) for r in duplicate_clusters(df).collect()}
+    assert got == brute_force_clusters([r.asDict() for r in df.collect()])
