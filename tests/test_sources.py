@@ -100,3 +100,17 @@ def test_warehouse_from_production_formats(spark, scratch):
     planned = Warehouse.from_sources(spark, odd)
     for name in TABLE_NAMES:
         assert_same_rows(spark_rows(getattr(written, name)), spark_rows(getattr(planned, name)))
+
+
+def test_tip_csv_newline_before_business_column(spark, scratch):
+    # Made-up tip export whose quoted multi-line text comes before the business column.
+    text = (
+        'text,business_id,user_id\n'
+        '"first line\nsecond, with comma\n""quoted"" end",b7,u1\n'
+        '"",b8,u2\n'
+        '"one\r\nmore",,u3\n'
+    )
+    with open(f"{scratch}/tips.csv", "w", encoding="utf-8", newline="") as handle:
+        handle.write(text)
+    rows = [r.business_id for r in raw.load_tip_source(spark, scratch, fmt="csv").collect()]
+    assert rows == ["b7", "b8", None]
