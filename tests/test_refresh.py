@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from conftest import data_dir
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, plan_text, spark_rows
 from localpulse.plans import dashboards
 from localpulse.plans.refresh import build_warehouse, query_views_sql, validate_warehouse_keys
 from localpulse.plans.warehouse import TABLE_NAMES, Warehouse
@@ -29,6 +29,9 @@ def test_dashboards_over_written_warehouse(spark, scratch):
     for name in ("city_stars_by_year_category", "postal_visits_cube_year_category", "category_busiest_postal"):
         fn = getattr(dashboards, name)
         assert_same_rows(spark_rows(fn(spark, stored)), spark_rows(fn(spark, odd)))
+    # The stored city is already normalized, so scope filters reach the Parquet scan and skip row groups.
+    plan = plan_text(dashboards.postal_reviews_by_year(spark, stored))
+    assert "EqualTo(city,cleveland)" in plan and "EqualTo(postal_code,44101)" in plan
 
 
 def test_key_checks(spark, scratch):
