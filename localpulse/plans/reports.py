@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from localpulse.functions.columns import MALFORMED_DAY_ID, item_day_key
 from localpulse.operators.dedupe import ADDRESS_KEY, LOCATION_KEY
 from localpulse.plans.warehouse import consumer_dimension, review_fact, warehouse_sql
 from localpulse.sources import raw
@@ -134,3 +135,92 @@ FROM consumer c
 LEFT JOIN (SELECT user_id, count(*) AS n, count(DISTINCT review_id) AS d FROM review GROUP BY user_id) r
        ON r.user_id = c.user_id"""
 )
+
+
+def checkin_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of check-in export quality: lines, lines without business or times, empty lines, items, bad items.
+
+    Items are counted inside each line with array functions, so the packed strings are never exploded or
+    shuffled; only one partial count per task crosses the network.
+    """
+    lines = raw.load_checkin_source(spark, source_dir)
+    items = F.split(F.col("date"), ",")
+    bad = F.aggregate(
+        items, F.lit(0).cast("long"),
+        lambda acc, item: acc + F.when(item_day_key(item) == MALFORMED_DAY_ID, 1).otherwise(0),
+    )
+    return lines.agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("business_id").isNull()).alias("n_lines_without_business"),
+        F.count_if(F.col("date").isNull()).alias("n_lines_without_times"),
+        F.count_if(F.col("date") == F.lit("")).alias("n_empty_lines"),
+        F.coalesce(F.sum(F.size(items)), F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("n_malformed_items"),
+    )
+
+
+CHECKIN_QUALITY_REPORT_SQL = warehouse_sql(
+    """SELECT (SELECT count(*) FROM checkins) AS n_lines,
+       (SELECT count(*) FROM checkins WHERE business_id IS NULL) AS n_lines_without_business,
+       (SELECT count(*) FROM checkins WHERE "date" IS NULL) AS n_lines_without_times,
+       (SELECT count(*) FROM checkins WHERE "date" = '') AS n_empty_lines,
+       (SELECT count(*) FROM checkin_day) AS n_items,
+       (SELECT count(*) FROM checkin_day WHERE d IS NULL) AS n_malformed_items"""
+)
+
+
+def review_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review export quality, one row per measure: rows, missing keys, repeated ids, references to unknown ids.
+
+    Repeated ids and unknown references are counted from keys aggregated map-side first (one row per key and
+    task), so a business or user with a very large share of the reviews costs no more than any other.
+    """
+    reviews = raw.load_all_reviews(spark, source_dir)
+    business_ids = raw.load_business_source(spark, source_dir).select("business_id")
+    user_ids = raw.load_user_source(spark, source_dir).select("user_id")
+
+    def measure(name: str, df: DataFrame, value) -> DataFrame:
+        return df.agg(value.cast("long").alias("n")).select(F.lit(name).alias("measure"), "n")
+
+    def rows_of_unknown(key: str, known: DataFrame) -> DataFrame:
+        per_key = reviews.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("k"))
+        return per_key.join(known, key, "left_anti")
+
+    basics = reviews.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("user_id").isNull()).alias("rows_without_user"),
+        F.count_if(F.col("business_id").isNull()).alias("rows_without_business"),
+        F.count_if(F.col("stars").isNull()).alias("rows_without_stars"),
+        F.count_if(F.col("date").isNull()).alias("rows_without_date"),
+    )
+    names = ["rows", "rows_without_user", "rows_without_business", "rows_without_stars", "rows_without_date"]
+    entries = ", ".join(f"'{n}', `{n}`" for n in names)
+    one_scan = basics.selectExpr(f"stack({len(names)}, {entries}) AS (measure, n)").select(
+        "measure", F.col("n").cast("long")
+    )
+    per_id = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("k"))
+    parts = [
+        one_scan,
+        measure("repeated_review_ids", per_id, F.count_if(F.col("k") > 1)),
+        measure("rows_of_unknown_business", rows_of_unknown("business_id", business_ids),
+                F.coalesce(F.sum("k"), F.lit(0))),
+        measure("rows_of_unknown_user", rows_of_unknown("user_id", user_ids), F.coalesce(F.sum("k"), F.lit(0))),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+REVIEW_QUALITY_REPORT_SQL = """
+SELECT 'rows' AS measure, count(*) AS n FROM reviews
+UNION ALL SELECT 'rows_without_user', count(*) FROM reviews WHERE user_id IS NULL
+UNION ALL SELECT 'rows_without_business', count(*) FROM reviews WHERE business_id IS NULL
+UNION ALL SELECT 'rows_without_stars', count(*) FROM reviews WHERE stars IS NULL
+UNION ALL SELECT 'rows_without_date', count(*) FROM reviews WHERE "date" IS NULL
+UNION ALL SELECT 'repeated_review_ids', count(*) FROM (SELECT review_id FROM reviews GROUP BY review_id HAVING count(*) > 1)
+UNION ALL SELECT 'rows_of_unknown_business', count(*) FROM reviews
+    WHERE business_id IS NOT NULL AND business_id NOT IN (SELECT business_id FROM businesses)
+UNION ALL SELECT 'rows_of_unknown_user', count(*) FROM reviews
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM reviewers)
+"""
