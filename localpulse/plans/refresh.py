@@ -196,13 +196,14 @@ def query_views_sql(
     source,
     sql: str = CITY_VISITS_BY_CATEGORY_VIEWS_SQL,
     args: Mapping[str, object] | None = None,
+    prefix: str = "",
 ) -> DataFrame:
-    """Runs caller-given Spark SQL over the warehouse tables registered as views.
+    """Runs caller-given Spark SQL over the warehouse tables registered as views (named ``prefix`` + table).
 
     Parameters are bound by name (``:city``), never pasted into the text. The statement is planned by Catalyst
     like any DataFrame query.
     """
-    register_views(open_warehouse(spark, source))
+    register_views(open_warehouse(spark, source), prefix)
     bound = dict(args) if args is not None else ({"city": "cleveland"} if ":city" in sql else None)
     return spark.sql(sql, args=bound)
 

@@ -109,3 +109,13 @@ def test_running_stream_keeps_its_output_current(spark, scratch):
         assert_same_rows(spark_rows(later), spark_rows(expected))
     finally:
         query.stop()
+
+
+def test_upsert_log_compaction(spark, scratch):
+    odd = data_dir("odd")
+    files = _split_export(spark, odd, "tips", f"{scratch}/staged", 3)
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    _arrive(files, source, "tips")
+    current = facts.stream_tip_counts(spark, source, work=work)
+    facts.compact_upsert_log(spark, f"{work}/output", ["business_id"], ["nb_tips"], f"{scratch}/snapshot")
+    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/snapshot")), spark_rows(current))
