@@ -33,7 +33,7 @@ from localpulse.plans.warehouse import (
 )
 from localpulse.session import work_path
 from localpulse.sources import raw
-from localpulse.sources.layout import REFRESH_LAYOUT, row_counts, write_table
+from localpulse.sources.layout import REFRESH_LAYOUT, row_counts, run_concurrently, write_table
 
 
 def merge_duplicates_by_address(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,8 +139,11 @@ def build_deduplicated_warehouse(
         return spark.read.parquet(f"{root}/{name}")
 
     visit = write("visit", regroup_visits(remap_business_ids(visit_fact(checkins), moved)))
-    write("review", remap_business_ids(review_fact(reviews), moved))
-    write("date_detail", date_dimension(checkins, reviews, visit=visit))
-    write("business", business_dimension(merged, business_visit_totals(visit), tips, rules))
-    write("consumer", consumer_dimension(exports.users, reviews))
+    rest = {
+        "review": remap_business_ids(review_fact(reviews), moved),
+        "date_detail": date_dimension(checkins, reviews, visit=visit),
+        "business": business_dimension(merged, business_visit_totals(visit), tips, rules),
+        "consumer": consumer_dimension(exports.users, reviews),
+    }
+    run_concurrently({name: (lambda n=name, df=df: write(n, df)) for name, df in rest.items()})
     return row_counts(spark, root, TABLE_NAMES)

@@ -34,6 +34,7 @@ from localpulse.sources.layout import (
     REFRESH_LAYOUT,
     TableLayout,
     row_counts,
+    run_concurrently,
     with_year_partition,
     write_table,
 )
@@ -45,10 +46,13 @@ def refresh_warehouse(
     root: str,
     layout: Mapping[str, TableLayout] = REFRESH_LAYOUT,
     rules: Rules = CATEGORY_RULES,
+    parallel: int = 4,
 ) -> Warehouse:
     """Builds all five tables and writes them under ``root``.
 
-    ``source`` is a folder of Parquet exports or a ``RawExports`` (any formats, database reads included).
+    ``source`` is a folder of Parquet exports or a ``RawExports`` (any formats, database reads included). The
+    visit fact is written first; the other four tables depend only on it and the exports, so they are written
+    as ``parallel`` concurrent jobs.
     """
     root = root.rstrip("/")
     exports = open_exports(spark, source)
@@ -62,11 +66,14 @@ def refresh_warehouse(
         return spark.read.parquet(f"{root}/{name}")
 
     visit = write("visit", visit_fact(checkins))
-    write("review", review_fact(reviews))
-    write("date_detail", date_dimension(checkins, reviews, visit=visit.select("date_id")))
     totals = business_visit_totals(visit)
-    write("business", business_dimension(exports.businesses, totals, exports.tips, rules))
-    write("consumer", consumer_dimension(exports.users, reviews))
+    rest = {
+        "review": review_fact(reviews),
+        "date_detail": date_dimension(checkins, reviews, visit=visit.select("date_id")),
+        "business": business_dimension(exports.businesses, totals, exports.tips, rules),
+        "consumer": consumer_dimension(exports.users, reviews),
+    }
+    run_concurrently({name: (lambda n=name, df=df: write(n, df)) for name, df in rest.items()}, parallel)
     return Warehouse.load(spark, root)
 
 

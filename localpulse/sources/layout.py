@@ -18,7 +18,8 @@ writes an oversized file.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,3 +126,16 @@ def row_counts(spark: SparkSession, root: str, names: Sequence[str]) -> DataFram
     for other in counts[1:]:
         result = result.unionByName(other)
     return result
+
+
+def run_concurrently(jobs: Mapping[str, Callable[[], object]], parallel: int = 4) -> dict[str, object]:
+    """Runs independent Spark actions from a few threads so that their jobs share the cluster.
+
+    Spark schedules jobs submitted from different threads side by side; a small job (the calendar) then no
+    longer waits for a large one (the review fact). The first failure is raised once every job has finished.
+    """
+    if parallel <= 1:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+    return {name: future.result() for name, future in futures.items()}
