@@ -119,3 +119,10 @@ def test_upsert_log_compaction(spark, scratch):
     current = facts.stream_tip_counts(spark, source, work=work)
     facts.compact_upsert_log(spark, f"{work}/output", ["business_id"], ["nb_tips"], f"{scratch}/snapshot")
     assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/snapshot")), spark_rows(current))
+
+
+def test_visit_stream_from_json_lines(spark, scratch):
+    odd = data_dir("odd")
+    raw.load_checkin_source(spark, odd).repartition(3).write.json(f"{scratch}/source/checkins.json")
+    streamed = facts.stream_visit_fact(spark, f"{scratch}/source", work=f"{scratch}/work", fmt="json")
+    assert_same_rows(spark_rows(streamed), spark_rows(visit_fact(raw.load_checkin_source(spark, odd))))
