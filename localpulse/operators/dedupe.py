@@ -139,20 +139,22 @@ def regroup_visits(visit: DataFrame) -> DataFrame:
 
 
 def _link_keys(businesses: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """``business_id, key`` for every present match key.
+    """``business_id, key`` for every present match key, from one pass over the listings.
 
     Every key is a struct over the union of all key columns plus the key's kind, unused columns NULL, so keys of
-    different kinds never collide and equality stays typed (exact text, exact doubles).
+    different kinds never collide and equality stays typed (exact text, exact doubles). A listing's keys are
+    built as one array and exploded; building the array also gives the struct one common, nullable type.
     """
     all_columns = list(dict.fromkeys(c for key in keys for c in key))
     types = dict(businesses.dtypes)
-    parts = []
+    candidates = []
     for kind, key in enumerate(keys):
         fields = [F.lit(kind).alias("kind")] + [
             (F.col(c) if c in key else F.lit(None).cast(types[c])).alias(c) for c in all_columns
         ]
-        parts.append(businesses.where(_all_present(key)).select("business_id", F.struct(*fields).alias("key")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        candidates.append(F.when(_all_present(key), F.struct(*fields)))
+    exploded = businesses.select("business_id", F.explode(F.array(*candidates)).alias("key"))
+    return exploded.where(F.col("key").isNotNull())
 
 
 def _materialize(df: DataFrame) -> DataFrame:

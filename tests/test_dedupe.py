@@ -132,3 +132,25 @@ def test_deduplicated_warehouse_keeps_totals(spark, scratch):
     assert business.agg(F.sum("nb_visits")).first()[0] == visits.join(
         clusters, "business_id"
     ).agg(F.sum("nb_visits")).first()[0]
+
+
+def test_large_duplicate_group(spark):
+    # Made-up listings: 3,000 share one name and address, with three category texts repeated.
+    n = 3000
+    big = spark.range(n).select(
+        F.format_string("g%05d", "id").alias("business_id"), F.lit("Cafe").alias("name"),
+        F.lit("1 Main").alias("address"), F.lit("Cleveland").alias("city"), F.lit("OH").alias("state"),
+        F.lit("44101").alias("postal_code"), (F.col("id") % 7).cast("double").alias("latitude"),
+        F.lit(1.0).alias("longitude"), (F.col("id") % 5 + 1).cast("double").alias("stars"),
+        F.col("id").alias("review_count"), F.lit(1).cast("long").alias("is_open"),
+        F.element_at(F.array(F.lit("Food"), F.lit("Bars"), F.lit("Art")), (F.col("id") % 3 + 1).cast("int"))
+        .alias("categories"),
+        F.lit(None).cast(BUSINESS_SOURCE["hours"].dataType).alias("hours"),
+    )
+    merged = merge_duplicates(big, ADDRESS_KEY).collect()
+    assert len(merged) == 1
+    row = merged[0]
+    assert row.business_id == "g00000" and row.review_count == (n - 1) / 2 and row.stars == 3.0
+    assert row.categories == ",".join(["Art"] * 1000 + ["Bars"] * 1000 + ["Food"] * 1000)
+    clusters = duplicate_clusters(big).groupBy("cluster_id", "cluster_size").count().collect()
+    assert [(r.cluster_id, r.cluster_size, r["count"]) for r in clusters] == [("g00000", n, n)]
