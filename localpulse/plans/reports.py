@@ -140,22 +140,21 @@ LEFT JOIN (SELECT user_id, count(*) AS n, count(DISTINCT review_id) AS d FROM re
 def checkin_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of check-in export quality: lines, lines without business or times, empty lines, items, bad items.
 
-    Items are counted inside each line with array functions, so the packed strings are never exploded or
-    shuffled; only one partial count per task crosses the network.
+    Each line is unpacked with its item positions (a line without times keeps one row), and line measures are
+    counted on a line's first row. The whole report is one global aggregate, so every task sends a single row of
+    partial counts and no item is shuffled.
     """
     lines = raw.load_checkin_source(spark, source_dir)
-    items = F.split(F.col("date"), ",")
-    bad = F.aggregate(
-        items, F.lit(0).cast("long"),
-        lambda acc, item: acc + F.when(item_day_key(item) == MALFORMED_DAY_ID, 1).otherwise(0),
-    )
-    return lines.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("business_id").isNull()).alias("n_lines_without_business"),
+    items = lines.select("business_id", "date", F.posexplode_outer(F.split(F.col("date"), ",")).alias("pos", "item"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    present = F.col("item").isNotNull()
+    return items.agg(
+        F.count_if(first).alias("n_lines"),
+        F.count_if(first & F.col("business_id").isNull()).alias("n_lines_without_business"),
         F.count_if(F.col("date").isNull()).alias("n_lines_without_times"),
-        F.count_if(F.col("date") == F.lit("")).alias("n_empty_lines"),
-        F.coalesce(F.sum(F.size(items)), F.lit(0)).cast("long").alias("n_items"),
-        F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("n_malformed_items"),
+        F.count_if(first & (F.col("date") == F.lit(""))).alias("n_empty_lines"),
+        F.count_if(present).alias("n_items"),
+        F.count_if(present & (item_day_key("item") == MALFORMED_DAY_ID)).alias("n_malformed_items"),
     )
 
 
