@@ -193,7 +193,10 @@ def stream_review_fact(
         .option("checkpointLocation", checkpoint)
     )
     start_stream(writer, trigger, "stream_review_fact")
-    return spark.read.schema(REVIEW_FACT).parquet(output)
+    try:
+        return spark.read.schema(REVIEW_FACT).parquet(output)
+    except AnalysisException:
+        return spark.createDataFrame([], REVIEW_FACT)
 
 
 STREAM_REVIEW_FACT_SQL = warehouse_sql("SELECT * FROM review")

@@ -126,3 +126,11 @@ def test_visit_stream_from_json_lines(spark, scratch):
     raw.load_checkin_source(spark, odd).repartition(3).write.json(f"{scratch}/source/checkins.json")
     streamed = facts.stream_visit_fact(spark, f"{scratch}/source", work=f"{scratch}/work", fmt="json")
     assert_same_rows(spark_rows(streamed), spark_rows(visit_fact(raw.load_checkin_source(spark, odd))))
+
+
+def test_streams_before_any_file_arrives(spark, scratch):
+    source = f"{scratch}/source"
+    os.makedirs(f"{source}/reviews.parquet")
+    os.makedirs(f"{source}/tips.parquet")
+    assert facts.stream_review_fact(spark, source, work=f"{scratch}/fact").count() == 0
+    assert facts.stream_tip_counts(spark, source, work=f"{scratch}/tips").count() == 0
