@@ -72,6 +72,7 @@ def test_rule_table_has_fourteen_ordered_rules():
     }
 
 
+# Made-up check-in items, some deliberately malformed.
 @pytest.mark.parametrize(
     "item, expected",
     [
@@ -91,12 +92,14 @@ def test_item_day_key(spark, item, expected):
 
 
 def test_explode_keeps_repeats_and_empty_items(spark):
+    # Made-up packed lines.
     df = spark.createDataFrame([("b1", "x, x,y"), ("b2", None), ("b3", "")], "id string, date string")
     rows = explode_delimited(df, "date").groupBy("id").count().collect()
     assert {r.id: r["count"] for r in rows} == {"b1": 3, "b3": 1}
 
 
 def test_normalize_city(spark):
+    # Made-up city spellings.
     df = spark.createDataFrame(
         [(" Cleve Land ",), ("Cleveland Heights",), (" ",), ("",), (None,), ("CLEVELAND\t",)], "city string"
     )

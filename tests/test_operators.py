@@ -64,7 +64,7 @@ def test_joins(spark):
     left = join_composite_left(df, df.select("business_id", "city", F.lit(1).alias("hit")).distinct(),
                                ["business_id", "city"])
     assert left.where(F.col("hit").isNull()).count() == 2
-    other = spark.createDataFrame([("a",), ("a",), (None,)], "business_id string")
+    other = spark.createDataFrame([("a",), ("a",), (None,)], "business_id string")  # made-up keys
     assert [r.business_id for r in semi_join(df, other, "business_id").collect()] == ["a"]
 
 
@@ -101,6 +101,7 @@ def test_set_operations(spark):
 def test_dimension_key_lookup(spark):
     import datetime
 
+    # Made-up facts and calendar.
     facts = spark.createDataFrame(
         [("r1", datetime.date(2020, 1, 1)), ("r2", None), ("r3", datetime.date(2020, 1, 2))],
         "review_id string, date date",

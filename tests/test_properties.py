@@ -16,7 +16,7 @@ DIGITS = st.text(alphabet="0123456789", min_size=1, max_size=3)
 
 @st.composite
 def checkin_items(draw):
-    """Well-formed, nearly well-formed and junk check-in items."""
+    """Made-up check-in items: well-formed, nearly well-formed and deliberately malformed."""
     kind = draw(st.sampled_from(["standard", "padded", "unpadded", "bad_day", "junk", "empty", "date_only"]))
     day = draw(st.dates(min_value=datetime.date(1990, 1, 1), max_value=datetime.date(2030, 12, 31)))
     time = f"{draw(st.integers(0, 99)):02d}:{draw(st.integers(0, 99)):02d}:{draw(st.integers(0, 99)):02d}"
@@ -58,6 +58,7 @@ def python_label(categories):
     return DEFAULT_LABEL
 
 
+# Made-up category names.
 WORDS = st.sampled_from(
     ["Pizza", "Carpeting", "Lawyers", "Public Art", "Nightlife", "Dentists", "Tires", "Zoos", "Dog Parks",
      "Accountants", "École", "Yoga", "RESTAURANTS", "Pet Groomers", "Notaries", "", " "]

@@ -35,6 +35,7 @@ def _business(spark, rows):
 
 
 def test_visit_fact_counts_same_day_items(spark):
+    # Made-up check-in lines, one deliberately malformed.
     checkins = spark.createDataFrame(
         [
             ("b1", "2020-01-01 10:00:00, 2020-01-01 10:00:00, 2020-01-02 09:00:00"),
@@ -55,6 +56,7 @@ def test_visit_fact_counts_same_day_items(spark):
 
 
 def test_date_dimension_sources_and_malformed_row(spark):
+    # Made-up check-ins and reviews, one item deliberately malformed.
     checkins = spark.createDataFrame(
         [("b1", "2020-01-01 10:00:00"), (None, "2021-01-03 08:00:00"), ("b2", "junk")], CHECKIN_SOURCE
     )
@@ -76,6 +78,7 @@ def test_date_dimension_sources_and_malformed_row(spark):
 
 
 def test_review_fact_and_consumer_keys(spark):
+    # Made-up reviews and users with missing keys.
     reviews = spark.createDataFrame(
         [
             ("r1", "u1", "b1", None, D(2020, 1, 1)),
@@ -96,6 +99,7 @@ def test_review_fact_and_consumer_keys(spark):
 
 
 def test_business_dimension_totals_and_cleaning(spark):
+    # Made-up listings, check-ins and tips.
     businesses = _business(
         spark,
         [
