@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from localpulse.schemas import BUSINESS_SOURCE, CHECKIN_SOURCE, REVIEW_SOURCE, USER_SOURCE
+from localpulse.schemas import BUSINESS_SOURCE, CHECKIN_SOURCE, REVIEW_SOURCE, TIP_SOURCE, USER_SOURCE
 
 
 def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
@@ -60,9 +60,8 @@ def read_tip_export(spark: SparkSession, path: str, fmt: str = "parquet", multi_
             .option("inferSchema", False)
             .csv(path)
         )
-    else:
-        df = spark.read.format(fmt).load(path)
-    return df.select(F.col("business_id").cast("string").alias("business_id"))
+        return df.select(F.col("business_id").cast("string").alias("business_id"))
+    return read_declared(spark, path, TIP_SOURCE, fmt)
 
 
 def read_review_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

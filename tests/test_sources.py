@@ -114,3 +114,11 @@ def test_tip_csv_newline_before_business_column(spark, scratch):
         handle.write(text)
     rows = [r.business_id for r in raw.load_tip_source(spark, scratch, fmt="csv").collect()]
     assert rows == ["b7", "b8", None]
+
+
+def test_tip_json_reads_declared_column_only(spark, scratch):
+    odd = data_dir("odd")
+    spark.read.parquet(f"{odd}/tips.parquet").write.json(f"{scratch}/tips.json")
+    tips = raw.load_tip_source(spark, scratch, fmt="json")
+    assert tips.columns == ["business_id"]
+    assert_same_rows(spark_rows(tips), spark_rows(raw.load_tip_source(spark, odd)))
