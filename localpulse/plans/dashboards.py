@@ -1,7 +1,7 @@
 """Dashboard queries over the warehouse: a whole city, one category, one postal code, or two postal codes.
 
-Every query takes a session and a source (a raw source folder, or a ``Warehouse`` such as one read back with
-``Warehouse.load``) plus its parameters, and returns a lazy DataFrame. Three relations recur:
+Every query takes a session and a source (a folder of raw Parquet exports, ``RawExports`` in any format, or a
+``Warehouse`` such as one read back with ``Warehouse.load``) plus its parameters, and returns a lazy DataFrame. Three relations recur:
 
 - B: the business dimension restricted to the scope (normalized city, and category or postal code);
 - V: visit facts of B's businesses with year and month of their day;
@@ -34,7 +34,7 @@ from localpulse.operators.relational import (
     top_ranked,
 )
 from localpulse.operators.star import review_star, visit_star, year_filter
-from localpulse.plans.warehouse import Warehouse, open_warehouse, warehouse_sql
+from localpulse.plans.warehouse import Source, Warehouse, open_warehouse, warehouse_sql
 from localpulse.schemas import BUSINESS_DIMENSION_COLUMNS, OPEN_DAY_COLUMNS
 
 DEFAULT_CITY = "cleveland"
@@ -111,24 +111,24 @@ class Scope:
         return year_filter(review_star(self.warehouse.review, self.business), year)
 
 
-def city_scope(spark: SparkSession, source, city: str = DEFAULT_CITY) -> Scope:
+def city_scope(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> Scope:
     wh = open_warehouse(spark, source)
     return Scope(wh, filter_scope(wh.business, city=city))
 
 
-def category_scope(spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY) -> Scope:
+def category_scope(spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY) -> Scope:
     wh = open_warehouse(spark, source)
     return Scope(wh, filter_scope(wh.business, city=city, category=category))
 
 
 def postal_scope(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> Scope:
     wh = open_warehouse(spark, source)
     return Scope(wh, filter_scope(wh.business, city=city, postal_code=postal_code))
 
 
-def pair_scope(spark: SparkSession, source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR) -> Scope:
+def pair_scope(spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR) -> Scope:
     wh = open_warehouse(spark, source)
     return Scope(wh, filter_in(filter_scope(wh.business, city=city), "postal_code", pair))
 
@@ -181,7 +181,7 @@ _LABEL = "coalesce(main_category, 'non communiqué')"
 # Whole city
 
 
-def city_business_count(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_business_count(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Number of businesses in a city."""
     return aggregate_total(city_scope(spark, source, city).business, [n_businesses()])
 
@@ -189,7 +189,7 @@ def city_business_count(spark: SparkSession, source, city: str = DEFAULT_CITY) -
 CITY_BUSINESS_COUNT_SQL = _scoped_sql(_CITY, "SELECT count(*) AS n_businesses FROM B")
 
 
-def city_total_visits(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_total_visits(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Total check-in visits of a city's businesses."""
     return aggregate_total(city_scope(spark, source, city).business, [total_visits()])
 
@@ -197,7 +197,7 @@ def city_total_visits(spark: SparkSession, source, city: str = DEFAULT_CITY) ->
 CITY_TOTAL_VISITS_SQL = _scoped_sql(_CITY, "SELECT CAST(sum(nb_visits) AS BIGINT) AS total_visits FROM B")
 
 
-def city_total_feedback(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_total_feedback(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Total listed reviews plus tips of a city's businesses."""
     return aggregate_total(city_scope(spark, source, city).business, [total_feedback()])
 
@@ -207,7 +207,7 @@ CITY_TOTAL_FEEDBACK_SQL = _scoped_sql(
 )
 
 
-def city_mean_stars(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_mean_stars(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Mean listing rating of a city's businesses (a plain mean of listing ratings)."""
     return aggregate_total(city_scope(spark, source, city).business, [mean_business_stars()])
 
@@ -215,7 +215,7 @@ def city_mean_stars(spark: SparkSession, source, city: str = DEFAULT_CITY) -> Da
 CITY_MEAN_STARS_SQL = _scoped_sql(_CITY, "SELECT avg(avg_stars) AS mean_business_stars FROM B")
 
 
-def city_mean_reviews(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_mean_reviews(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Mean listed review count per business in a city."""
     return aggregate_total(city_scope(spark, source, city).business, [mean_reviews()])
 
@@ -223,7 +223,7 @@ def city_mean_reviews(spark: SparkSession, source, city: str = DEFAULT_CITY) ->
 CITY_MEAN_REVIEWS_SQL = _scoped_sql(_CITY, "SELECT avg(review_count) AS mean_reviews FROM B")
 
 
-def city_mean_visits(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_mean_visits(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Mean visits per business in a city, businesses without visits counting as zero."""
     return aggregate_total(city_scope(spark, source, city).business, [mean_visits()])
 
@@ -231,7 +231,7 @@ def city_mean_visits(spark: SparkSession, source, city: str = DEFAULT_CITY) -> D
 CITY_MEAN_VISITS_SQL = _scoped_sql(_CITY, "SELECT avg(nb_visits) AS mean_visits FROM B")
 
 
-def city_businesses_by_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_businesses_by_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Number of a city's businesses per main category."""
     return labelled(aggregate_by(city_scope(spark, source, city).business, ["main_category"], [n_businesses()]))
 
@@ -241,7 +241,7 @@ CITY_BUSINESSES_BY_CATEGORY_SQL = _scoped_sql(
 )
 
 
-def city_businesses_by_postal(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_businesses_by_postal(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Number of a city's businesses per postal code."""
     return aggregate_by(city_scope(spark, source, city).business, ["postal_code"], [n_businesses()])
 
@@ -251,7 +251,7 @@ CITY_BUSINESSES_BY_POSTAL_SQL = _scoped_sql(
 )
 
 
-def city_visits_cube_year_month(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_visits_cube_year_month(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """A city's visits by year and month with both subtotals and the grand total."""
     return cube_by(city_scope(spark, source, city).visits(), ["year", "month"], [visits()])
 
@@ -263,7 +263,7 @@ FROM V GROUP BY CUBE (year, month) HAVING count(*) > 0""",
 )
 
 
-def city_visits_by_year(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_visits_by_year(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """A city's visits per calendar year."""
     return aggregate_by(city_scope(spark, source, city).visits(), ["year"], [visits()])
 
@@ -273,7 +273,7 @@ CITY_VISITS_BY_YEAR_SQL = _scoped_sql(
 )
 
 
-def city_visits_by_year_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_visits_by_year_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """A city's visits per year and main category."""
     return labelled(aggregate_by(city_scope(spark, source, city).visits(), ["year", "main_category"], [visits()]))
 
@@ -285,7 +285,7 @@ FROM V GROUP BY year, V.main_category""",
 )
 
 
-def city_reviews_by_year(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_reviews_by_year(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Distinct reviews of a city's businesses per year."""
     return aggregate_by(city_scope(spark, source, city).reviews(), ["year"], [n_distinct_reviews()])
 
@@ -295,7 +295,7 @@ CITY_REVIEWS_BY_YEAR_SQL = _scoped_sql(
 )
 
 
-def city_reviews_by_year_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_reviews_by_year_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Distinct reviews of a city's businesses per year and main category."""
     scope = city_scope(spark, source, city)
     return labelled(aggregate_by(scope.reviews(), ["year", "main_category"], [n_distinct_reviews()]))
@@ -308,7 +308,7 @@ FROM R GROUP BY year, R.main_category""",
 )
 
 
-def city_stars_by_year(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_stars_by_year(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Mean review rating of a city's businesses per year."""
     return aggregate_by(city_scope(spark, source, city).reviews(), ["year"], [mean_review_stars()])
 
@@ -316,7 +316,7 @@ def city_stars_by_year(spark: SparkSession, source, city: str = DEFAULT_CITY) ->
 CITY_STARS_BY_YEAR_SQL = _scoped_sql(_CITY, "SELECT year, avg(stars) AS mean_review_stars FROM R GROUP BY year")
 
 
-def city_visits_cube_year_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_visits_cube_year_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """A city's visits by year and main category with subtotals; the flagship dashboard query."""
     return cube_by(city_scope(spark, source, city).visits(), ["year", "main_category"], [visits()])
 
@@ -329,7 +329,7 @@ FROM V GROUP BY CUBE (year, main_category) HAVING count(*) > 0""",
 )
 
 
-def city_visits_cube_year_postal(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_visits_cube_year_postal(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """A city's visits by year and postal code with subtotals."""
     return cube_by(city_scope(spark, source, city).visits(), ["year", "postal_code"], [visits()])
 
@@ -342,7 +342,7 @@ FROM V GROUP BY CUBE (year, postal_code) HAVING count(*) > 0""",
 )
 
 
-def city_sunday_open_by_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_sunday_open_by_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Number of a city's businesses open on Sunday per main category."""
     open_sunday = city_scope(spark, source, city).business.where(F.col("is_open_sunday") == 1)
     return labelled(aggregate_by(open_sunday, ["main_category"], [n_businesses()]))
@@ -355,7 +355,7 @@ GROUP BY B.main_category""",
 )
 
 
-def city_reviews_cube_year_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_reviews_cube_year_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Review rows of a city's businesses by year and main category with subtotals."""
     return cube_by(city_scope(spark, source, city).reviews(), ["year", "main_category"], [n_reviews()])
 
@@ -367,7 +367,7 @@ FROM R GROUP BY CUBE (year, main_category) HAVING count(*) > 0""",
 )
 
 
-def city_reviews_cube_year_postal(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_reviews_cube_year_postal(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Review rows of a city's businesses by year and postal code with subtotals."""
     return cube_by(city_scope(spark, source, city).reviews(), ["year", "postal_code"], [n_reviews()])
 
@@ -379,7 +379,7 @@ FROM R GROUP BY CUBE (year, postal_code) HAVING count(*) > 0""",
 )
 
 
-def city_stars_by_postal(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_stars_by_postal(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Mean listing rating per known postal code in a city."""
     known = city_scope(spark, source, city).business.where(F.col("postal_code").isNotNull())
     return aggregate_by(known, ["postal_code"], [mean_business_stars()])
@@ -392,7 +392,7 @@ GROUP BY postal_code""",
 )
 
 
-def city_top_restaurants(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_top_restaurants(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Ten best-rated restaurants of a city: rating, then review count, NULL first; ties by id."""
     restaurants = city_scope(spark, source, city).business.where(F.col("main_category") == "restaurant")
     return top_k(restaurants, _best_rated(), 10).select(*_TOP_RESTAURANT_COLUMNS)
@@ -405,7 +405,7 @@ ORDER BY avg_stars DESC NULLS FIRST, review_count DESC NULLS FIRST, business_id
 )
 
 
-def city_most_visited(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_most_visited(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Ten most visited businesses of a city; ties by id."""
     business = city_scope(spark, source, city).business
     return top_k(business, _most_visited(), 10).select(
@@ -420,7 +420,7 @@ ORDER BY nb_visits DESC NULLS FIRST, business_id ASC LIMIT 10""",
 )
 
 
-def city_stars_by_year_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_stars_by_year_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Mean review rating and review rows per year and main category in a city."""
     scope = city_scope(spark, source, city)
     return labelled(aggregate_by(scope.reviews(), ["year", "main_category"], [mean_review_stars(), n_reviews()]))
@@ -433,7 +433,7 @@ FROM R GROUP BY year, R.main_category""",
 )
 
 
-def city_stars_by_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_stars_by_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Mean listing rating per main category in a city."""
     business = city_scope(spark, source, city).business
     return labelled(aggregate_by(business, ["main_category"], [mean_business_stars()]))
@@ -444,7 +444,7 @@ CITY_STARS_BY_CATEGORY_SQL = _scoped_sql(
 )
 
 
-def city_stars_and_volume_by_category(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_stars_and_volume_by_category(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Mean listing rating and total listed reviews per known main category in a city."""
     known = city_scope(spark, source, city).business.where(F.col("main_category").isNotNull())
     return aggregate_by(known, ["main_category"], [mean_business_stars(), total_reviews()])
@@ -457,7 +457,7 @@ FROM B WHERE main_category IS NOT NULL GROUP BY main_category""",
 )
 
 
-def city_business_map(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_business_map(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Positions and labels of a city's businesses for a map (category not relabelled)."""
     business = city_scope(spark, source, city).business
     return business.select("business_id", "name", "main_category", "latitude", "longitude")
@@ -466,7 +466,7 @@ def city_business_map(spark: SparkSession, source, city: str = DEFAULT_CITY) ->
 CITY_BUSINESS_MAP_SQL = _scoped_sql(_CITY, "SELECT business_id, name, main_category, latitude, longitude FROM B")
 
 
-def city_visits_by_weekday(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_visits_by_weekday(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """A city's visits per weekday (Sunday = 1 to Saturday = 7); unreadable check-in days form a NULL group.
 
     The weekday comes from the day key, as the calendar's ``day_of_week`` does.
@@ -483,7 +483,7 @@ FROM V v JOIN date_detail d ON d.date_id = v.date_id GROUP BY d.day_of_week""",
 )
 
 
-def category_rating_gap(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def category_rating_gap(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Per main category of a city: mean listing rating, mean rating of delivered reviews, and their gap.
 
     Both sides are aggregated to one row per category before they meet, so the join is between two small
@@ -517,7 +517,7 @@ LEFT JOIN (SELECT main_category, avg(stars) AS m, count(*) AS n FROM R GROUP BY
 )
 
 
-def city_open_hours_coverage(spark: SparkSession, source, city: str = DEFAULT_CITY) -> DataFrame:
+def city_open_hours_coverage(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> DataFrame:
     """Per main category of a city: businesses, and the share of them listing opening hours on each weekday."""
     business = city_scope(spark, source, city).business
     shares = [F.avg(c).alias(f"{c[len('is_open_'):]}_share") for c in OPEN_DAY_COLUMNS]
@@ -540,7 +540,7 @@ FROM B GROUP BY B.main_category""",
 
 
 def category_business_count(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Number of businesses of one main category in a city."""
     return aggregate_total(category_scope(spark, source, city, category).business, [n_businesses()])
@@ -550,7 +550,7 @@ CATEGORY_BUSINESS_COUNT_SQL = _scoped_sql(_CATEGORY, "SELECT count(*) AS n_busin
 
 
 def category_total_visits(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Total visits of one category's businesses in a city."""
     return aggregate_total(category_scope(spark, source, city, category).business, [total_visits()])
@@ -560,7 +560,7 @@ CATEGORY_TOTAL_VISITS_SQL = _scoped_sql(_CATEGORY, "SELECT CAST(sum(nb_visits) A
 
 
 def category_total_reviews(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Total listed reviews of one category's businesses in a city; tips not included."""
     return aggregate_total(category_scope(spark, source, city, category).business, [total_reviews()])
@@ -572,7 +572,7 @@ CATEGORY_TOTAL_REVIEWS_SQL = _scoped_sql(
 
 
 def category_mean_stars(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Mean listing rating of one category's businesses in a city."""
     return aggregate_total(category_scope(spark, source, city, category).business, [mean_business_stars()])
@@ -582,7 +582,7 @@ CATEGORY_MEAN_STARS_SQL = _scoped_sql(_CATEGORY, "SELECT avg(avg_stars) AS mean_
 
 
 def category_mean_visits(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Mean visits per business of one category in a city."""
     return aggregate_total(category_scope(spark, source, city, category).business, [mean_visits()])
@@ -592,7 +592,7 @@ CATEGORY_MEAN_VISITS_SQL = _scoped_sql(_CATEGORY, "SELECT avg(nb_visits) AS mean
 
 
 def category_businesses(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """All dimension rows of one category's businesses in a city."""
     return category_scope(spark, source, city, category).business.select(*BUSINESS_DIMENSION_COLUMNS)
@@ -602,7 +602,7 @@ CATEGORY_BUSINESSES_SQL = _scoped_sql(_CATEGORY, "SELECT * FROM B")
 
 
 def category_businesses_by_postal(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Number of one category's businesses per postal code in a city."""
     return aggregate_by(category_scope(spark, source, city, category).business, ["postal_code"], [n_businesses()])
@@ -614,7 +614,7 @@ CATEGORY_BUSINESSES_BY_POSTAL_SQL = _scoped_sql(
 
 
 def category_busiest_postal(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Postal codes with the most visits for one category in a city, ties kept (a NULL code can be one)."""
     business = category_scope(spark, source, city, category).business
@@ -632,7 +632,7 @@ CATEGORY_BUSIEST_POSTAL_SQL = _scoped_sql(
 
 
 def category_visits_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Visits of one category's businesses per year in a city."""
     return aggregate_by(category_scope(spark, source, city, category).visits(), ["year"], [visits()])
@@ -644,7 +644,7 @@ CATEGORY_VISITS_BY_YEAR_SQL = _scoped_sql(
 
 
 def category_visits_by_year_postal(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Visits of one category per year and postal code in a city."""
     return aggregate_by(category_scope(spark, source, city, category).visits(), ["year", "postal_code"], [visits()])
@@ -657,7 +657,7 @@ CATEGORY_VISITS_BY_YEAR_POSTAL_SQL = _scoped_sql(
 
 
 def category_visits_cube_year_postal(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Visits of one category by year and postal code with subtotals."""
     return cube_by(category_scope(spark, source, city, category).visits(), ["year", "postal_code"], [visits()])
@@ -672,7 +672,7 @@ FROM V GROUP BY CUBE (year, postal_code) HAVING count(*) > 0""",
 
 
 def category_visits_cube_year_month(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Visits of one category by year and month with subtotals."""
     return cube_by(category_scope(spark, source, city, category).visits(), ["year", "month"], [visits()])
@@ -686,7 +686,7 @@ FROM V GROUP BY CUBE (year, month) HAVING count(*) > 0""",
 
 
 def category_reviews_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Review rows of one category's businesses per year in a city."""
     return aggregate_by(category_scope(spark, source, city, category).reviews(), ["year"], [n_reviews()])
@@ -696,7 +696,7 @@ CATEGORY_REVIEWS_BY_YEAR_SQL = _scoped_sql(_CATEGORY, "SELECT year, count(*) AS
 
 
 def category_stars_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """Mean review rating of one category's businesses per year in a city."""
     return aggregate_by(category_scope(spark, source, city, category).reviews(), ["year"], [mean_review_stars()])
@@ -711,7 +711,7 @@ CATEGORY_STARS_BY_YEAR_SQL = _scoped_sql(
 # One postal code
 
 
-def postal_busiest_category(spark: SparkSession, source, postal_code: str = DEFAULT_POSTAL_CODE) -> DataFrame:
+def postal_busiest_category(spark: SparkSession, source: Source, postal_code: str = DEFAULT_POSTAL_CODE) -> DataFrame:
     """Main categories with the most visits in one postal code of any city, ties kept; NULL category left out."""
     wh = open_warehouse(spark, source)
     business = filter_scope(wh.business, postal_code=postal_code).where(F.col("main_category").isNotNull())
@@ -729,7 +729,7 @@ POSTAL_BUSIEST_CATEGORY_SQL = _scoped_sql(
 
 
 def postal_business_count(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Number of businesses in one postal code of a city."""
     return aggregate_total(postal_scope(spark, source, city, postal_code).business, [n_businesses()])
@@ -739,7 +739,7 @@ POSTAL_BUSINESS_COUNT_SQL = _scoped_sql(_POSTAL, "SELECT count(*) AS n_businesse
 
 
 def postal_mean_visits(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Mean visits per business in one postal code of a city."""
     return aggregate_total(postal_scope(spark, source, city, postal_code).business, [mean_visits()])
@@ -749,7 +749,7 @@ POSTAL_MEAN_VISITS_SQL = _scoped_sql(_POSTAL, "SELECT avg(nb_visits) AS mean_vis
 
 
 def postal_mean_reviews(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Mean listed reviews per business in one postal code of a city."""
     return aggregate_total(postal_scope(spark, source, city, postal_code).business, [mean_reviews()])
@@ -759,7 +759,7 @@ POSTAL_MEAN_REVIEWS_SQL = _scoped_sql(_POSTAL, "SELECT avg(review_count) AS mean
 
 
 def postal_total_reviews(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Total listed reviews in one postal code of a city."""
     return aggregate_total(postal_scope(spark, source, city, postal_code).business, [total_reviews()])
@@ -769,7 +769,7 @@ POSTAL_TOTAL_REVIEWS_SQL = _scoped_sql(_POSTAL, "SELECT CAST(sum(review_count) A
 
 
 def postal_total_visits(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Total visits in one postal code of a city."""
     return aggregate_total(postal_scope(spark, source, city, postal_code).business, [total_visits()])
@@ -779,7 +779,7 @@ POSTAL_TOTAL_VISITS_SQL = _scoped_sql(_POSTAL, "SELECT CAST(sum(nb_visits) AS BI
 
 
 def postal_businesses(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """All dimension rows of the businesses in one postal code of a city."""
     return postal_scope(spark, source, city, postal_code).business.select(*BUSINESS_DIMENSION_COLUMNS)
@@ -789,7 +789,7 @@ POSTAL_BUSINESSES_SQL = _scoped_sql(_POSTAL, "SELECT * FROM B")
 
 
 def postal_businesses_by_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Number of businesses per main category in one postal code of a city."""
     business = postal_scope(spark, source, city, postal_code).business
@@ -802,7 +802,7 @@ POSTAL_BUSINESSES_BY_CATEGORY_SQL = _scoped_sql(
 
 
 def postal_top_restaurants(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Ten best-rated restaurants in one postal code of a city."""
     business = postal_scope(spark, source, city, postal_code).business
@@ -818,7 +818,7 @@ ORDER BY avg_stars DESC NULLS FIRST, review_count DESC NULLS FIRST, business_id
 
 
 def postal_most_visited(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Ten most visited businesses in one postal code of a city."""
     business = postal_scope(spark, source, city, postal_code).business
@@ -833,7 +833,7 @@ ORDER BY nb_visits DESC NULLS FIRST, business_id ASC LIMIT 10""",
 
 
 def postal_visits_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Visits per year in one postal code of a city."""
     return aggregate_by(postal_scope(spark, source, city, postal_code).visits(), ["year"], [visits()])
@@ -845,7 +845,7 @@ POSTAL_VISITS_BY_YEAR_SQL = _scoped_sql(
 
 
 def postal_visits_cube_year_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Visits by year and main category with subtotals in one postal code."""
     return cube_by(postal_scope(spark, source, city, postal_code).visits(), ["year", "main_category"], [visits()])
@@ -860,7 +860,7 @@ FROM V GROUP BY CUBE (year, main_category) HAVING count(*) > 0""",
 
 
 def postal_reviews_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Distinct reviews per year in one postal code of a city."""
     return aggregate_by(postal_scope(spark, source, city, postal_code).reviews(), ["year"], [n_distinct_reviews()])
@@ -872,7 +872,7 @@ POSTAL_REVIEWS_BY_YEAR_SQL = _scoped_sql(
 
 
 def postal_reviews_cube_year_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Review rows by year and main category with subtotals in one postal code."""
     return cube_by(postal_scope(spark, source, city, postal_code).reviews(), ["year", "main_category"], [n_reviews()])
@@ -886,7 +886,7 @@ FROM R GROUP BY CUBE (year, main_category) HAVING count(*) > 0""",
 
 
 def postal_stars_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Mean review rating per year in one postal code of a city."""
     return aggregate_by(postal_scope(spark, source, city, postal_code).reviews(), ["year"], [mean_review_stars()])
@@ -896,7 +896,7 @@ POSTAL_STARS_BY_YEAR_SQL = _scoped_sql(_POSTAL, "SELECT year, avg(stars) AS mean
 
 
 def postal_stars_by_year_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Mean review rating and review rows per year and category in one postal code."""
     scope = postal_scope(spark, source, city, postal_code)
@@ -911,7 +911,7 @@ FROM R GROUP BY year, R.main_category""",
 
 
 def postal_stars_by_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Mean listing rating per main category in one postal code of a city."""
     business = postal_scope(spark, source, city, postal_code).business
@@ -925,7 +925,7 @@ POSTAL_STARS_BY_CATEGORY_SQL = _scoped_sql(
 
 
 def postal_stars_and_volume_by_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> DataFrame:
     """Mean listing rating and total listed reviews per known category in one postal code."""
     business = postal_scope(spark, source, city, postal_code).business
@@ -945,7 +945,7 @@ FROM B WHERE main_category IS NOT NULL GROUP BY main_category""",
 
 
 def compare_visits_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
 ) -> DataFrame:
     """Visits per year in each of two postal codes of a city."""
     return aggregate_by(pair_scope(spark, source, city, pair).visits(), ["year", "postal_code"], [visits()])
@@ -957,7 +957,7 @@ COMPARE_VISITS_BY_YEAR_SQL = _scoped_sql(
 
 
 def compare_reviews_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
 ) -> DataFrame:
     """Distinct reviews per year in each of two postal codes."""
     scope = pair_scope(spark, source, city, pair)
@@ -971,7 +971,7 @@ COMPARE_REVIEWS_BY_YEAR_SQL = _scoped_sql(
 
 
 def compare_stars_by_year(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
 ) -> DataFrame:
     """Mean review rating per year in each of two postal codes."""
     scope = pair_scope(spark, source, city, pair)
@@ -984,7 +984,7 @@ COMPARE_STARS_BY_YEAR_SQL = _scoped_sql(
 
 
 def compare_business_stars_by_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
 ) -> DataFrame:
     """Mean listing rating per main category in each of two postal codes."""
     business = pair_scope(spark, source, city, pair).business
@@ -999,7 +999,7 @@ FROM B GROUP BY B.main_category, postal_code""",
 
 
 def compare_businesses_by_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
 ) -> DataFrame:
     """Number of businesses per main category in each of two postal codes."""
     business = pair_scope(spark, source, city, pair).business
@@ -1015,7 +1015,7 @@ FROM B GROUP BY B.main_category, postal_code""",
 
 def compare_visits_by_category(
     spark: SparkSession,
-    source,
+    source: Source,
     city: str = DEFAULT_CITY,
     pair: Sequence[str] = DEFAULT_PAIR,
     year: int | None = None,
@@ -1034,7 +1034,7 @@ FROM V GROUP BY V.main_category, postal_code""",
 
 def compare_reviews_by_category(
     spark: SparkSession,
-    source,
+    source: Source,
     city: str = DEFAULT_CITY,
     pair: Sequence[str] = DEFAULT_PAIR,
     year: int | None = None,
@@ -1053,7 +1053,7 @@ FROM R GROUP BY R.main_category, postal_code""",
 
 def compare_review_stars_by_category(
     spark: SparkSession,
-    source,
+    source: Source,
     city: str = DEFAULT_CITY,
     pair: Sequence[str] = DEFAULT_PAIR,
     year: int | None = None,
@@ -1072,7 +1072,7 @@ FROM R GROUP BY R.main_category, postal_code""",
 
 def compare_visits_by_month(
     spark: SparkSession,
-    source,
+    source: Source,
     city: str = DEFAULT_CITY,
     pair: Sequence[str] = DEFAULT_PAIR,
     year: int | None = None,
@@ -1089,7 +1089,7 @@ COMPARE_VISITS_BY_MONTH_SQL = _scoped_sql(
 
 def compare_reviews_by_month(
     spark: SparkSession,
-    source,
+    source: Source,
     city: str = DEFAULT_CITY,
     pair: Sequence[str] = DEFAULT_PAIR,
     year: int | None = None,
@@ -1107,7 +1107,7 @@ COMPARE_REVIEWS_BY_MONTH_SQL = _scoped_sql(
 
 def compare_stars_by_month(
     spark: SparkSession,
-    source,
+    source: Source,
     city: str = DEFAULT_CITY,
     pair: Sequence[str] = DEFAULT_PAIR,
     year: int | None = None,
@@ -1127,7 +1127,7 @@ COMPARE_STARS_BY_MONTH_SQL = _scoped_sql(
 
 
 def approx_distinct_reviews_by_year_category(
-    spark: SparkSession, source, city: str = DEFAULT_CITY, relative_error: float = 0.01
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, relative_error: float = 0.01
 ) -> DataFrame:
     """Approximate distinct reviews per year and category in a city.
 

@@ -48,6 +48,9 @@ from localpulse.sources import raw
 
 TABLE_NAMES = ("date_detail", "review", "visit", "business", "consumer")
 
+# What a query reads: a folder of Parquet exports, exports already read, or a warehouse (e.g. Warehouse.load).
+Source = "str | raw.RawExports | Warehouse"
+
 
 # ---------------------------------------------------------------------------------------------------------------
 # DataFrame-level steps
@@ -205,7 +208,7 @@ class Warehouse:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
 
-def open_warehouse(spark: SparkSession, source) -> Warehouse:
+def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
     """A ``Warehouse`` as given, or one planned from ``RawExports`` or from the Parquet exports of a folder."""
     if isinstance(source, Warehouse):
         return source
