@@ -1,7 +1,8 @@
 """Dashboard queries over the warehouse: a whole city, one category, one postal code, or two postal codes.
 
 Every query takes a session and a source (a folder of raw Parquet exports, ``RawExports`` in any format, or a
-``Warehouse`` such as one read back with ``Warehouse.load``) plus its parameters, and returns a lazy DataFrame. Three relations recur:
+``Warehouse`` such as one read back with ``Warehouse.load``) plus its parameters, and returns a lazy DataFrame.
+Three relations recur:
 
 - B: the business dimension restricted to the scope (normalized city, and category or postal code);
 - V: visit facts of B's businesses with year and month of their day;
