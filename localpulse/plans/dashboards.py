@@ -117,7 +117,9 @@ def city_scope(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) ->
     return Scope(wh, filter_scope(wh.business, city=city))
 
 
-def category_scope(spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY) -> Scope:
+def category_scope(
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
+) -> Scope:
     wh = open_warehouse(spark, source)
     return Scope(wh, filter_scope(wh.business, city=city, category=category))
 
@@ -129,7 +131,9 @@ def postal_scope(
     return Scope(wh, filter_scope(wh.business, city=city, postal_code=postal_code))
 
 
-def pair_scope(spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR) -> Scope:
+def pair_scope(
+    spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
+) -> Scope:
     wh = open_warehouse(spark, source)
     return Scope(wh, filter_in(filter_scope(wh.business, city=city), "postal_code", pair))
 
