@@ -10,7 +10,8 @@ micro-batch, so no input row is lost or counted twice.
 Aggregating jobs keep their running totals in Spark's state store and emit, per micro-batch, only the keys that
 changed (update mode). ``foreachBatch`` writes those rows to the batch's own folder of an upsert log, replacing
 the folder if the batch is replayed after a failure, which makes the write idempotent. The current table is the
-latest row per key across the log (``read_upsert_log``); ``compact_upsert_log`` folds the log into one snapshot.
+latest row per key across the log (``read_upsert_log``); ``compact_upsert_log`` writes a snapshot after which
+readers only read newer batches.
 
 No watermark is set on purpose: rows arriving years late must still be folded into their day, so state is kept
 for every key (it is as large as the result table itself). The state store provider is a session setting;
@@ -94,27 +95,68 @@ def run_upsert_stream(
     return start_stream(writer, trigger, name)
 
 
+def _snapshots_path(log_path: str) -> str:
+    return log_path.rstrip("/") + "_snapshots"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest_snapshot(spark: SparkSession, log_path: str) -> tuple[DataFrame | None, int | None]:
+    """The newest snapshot of a log and the last batch it covers (one small metadata read)."""
+    snapshots = _read_or_none(spark, _snapshots_path(log_path))
+    if snapshots is None:
+        return None, None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def read_upsert_log(
-    spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], schema=None
+    spark: SparkSession,
+    log_path: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    schema=None,
+    upto: int | None = None,
 ) -> DataFrame:
     """The current table of an upsert log: for each key, the values of its latest batch.
 
-    Before the first batch has written anything the log does not exist; it then reads as an empty table of
-    ``schema`` (the streamed rows' schema) when one is given.
+    When the log has been compacted, the newest snapshot stands for every batch it covers and only later batch
+    folders are read (the batch number is a folder partition, so earlier folders are pruned). ``upto`` limits the
+    view to batches up to that number. Before the first batch the log does not exist; it then reads as an empty
+    table of ``schema`` (the streamed rows' schema) when one is given.
     """
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
+    log = _read_or_none(spark, log_path)
+    if log is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no upsert log at {log_path}")
         log = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+    snapshot, covered = _latest_snapshot(spark, log_path)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    if snapshot is not None and (upto is None or covered <= upto):
+        later = log.where(F.col("batch_id") > covered)
+        log = snapshot.select(*keys, *values, F.lit(covered).alias("batch_id")).unionByName(
+            later.select(*keys, *values, "batch_id")
+        )
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col("v").getField(v).alias(v) for v in values])
 
 
-def compact_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], target: str):
-    """Writes the current table of an upsert log as one snapshot at ``target``."""
-    read_upsert_log(spark, log_path, keys, values).write.mode("overwrite").parquet(target)
+def compact_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str]) -> int:
+    """Writes the current table of an upsert log as a snapshot and returns the last batch it covers.
+
+    The covered batch is fixed before anything is read, so batches committed meanwhile by a running stream are
+    left to later reads; batch folders themselves are kept.
+    """
+    upto = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
+    current = read_upsert_log(spark, log_path, keys, values, upto=upto)
+    current.write.mode("overwrite").parquet(f"{_snapshots_path(log_path)}/upto={upto}")
+    return upto
 
 
 def _job_folders(spark: SparkSession, job: str, source_dir: str, work: str | None) -> tuple[str, str]:

@@ -9,7 +9,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, plan_text, spark_rows
 from localpulse.plans.warehouse import review_fact, visit_fact
 from localpulse.sources import raw
 from localpulse.streaming import facts
@@ -113,12 +113,18 @@ def test_running_stream_keeps_its_output_current(spark, scratch):
 
 def test_upsert_log_compaction(spark, scratch):
     odd = data_dir("odd")
-    files = _split_export(spark, odd, "tips", f"{scratch}/staged", 3)
+    files = _split_export(spark, odd, "tips", f"{scratch}/staged", 4)
     source, work = f"{scratch}/source", f"{scratch}/work"
-    _arrive(files, source, "tips")
+    _arrive(files[:2], source, "tips")
+    facts.stream_tip_counts(spark, source, work=work)
+    covered = facts.compact_upsert_log(spark, f"{work}/output", ["business_id"], ["nb_tips"])
+    assert covered == 1
+    _arrive(files[2:], source, "tips")
     current = facts.stream_tip_counts(spark, source, work=work)
-    facts.compact_upsert_log(spark, f"{work}/output", ["business_id"], ["nb_tips"], f"{scratch}/snapshot")
-    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/snapshot")), spark_rows(current))
+    tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
+    expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
+    assert_same_rows(spark_rows(current), spark_rows(expected))
+    assert "batch_id" in plan_text(current) and "PartitionFilters" in plan_text(current)
 
 
 def test_visit_stream_from_json_lines(spark, scratch):
