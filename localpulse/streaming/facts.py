@@ -58,9 +58,11 @@ def read_export_stream(
     return reader.format(fmt).load(stream_glob(source_dir, table, fmt))
 
 
-def _write_batch(path: str):
+def _write_batch(path: str, keys: Sequence[str] = (), values: Sequence[str] = (), compact_every: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
+            compact_upsert_log(batch.sparkSession, path, keys, values)
 
     return write
 
@@ -84,13 +86,24 @@ def start_stream(writer, trigger: str | None = None, name: str | None = None):
 
 
 def run_upsert_stream(
-    updates: DataFrame, log_path: str, checkpoint: str, trigger: str | None = None, name: str | None = None
+    updates: DataFrame,
+    log_path: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    name: str | None = None,
+    keys: Sequence[str] = (),
+    values: Sequence[str] = (),
+    compact_every: int | None = None,
 ):
-    """Runs a streaming aggregation in update mode that appends each batch's changed keys to an upsert log."""
+    """Runs a streaming aggregation in update mode that appends each batch's changed keys to an upsert log.
+
+    With ``keys``, ``values`` and ``compact_every``, every ``compact_every``-th batch also writes a snapshot of
+    the current table, so readers stop re-reading old batches. A replayed batch rewrites the same snapshot.
+    """
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(log_path))
+        .foreachBatch(_write_batch(log_path, keys, values, compact_every))
     )
     return start_stream(writer, trigger, name)
 
@@ -170,6 +183,7 @@ def stream_visit_fact(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
+    compact_every: int = 100,
 ) -> DataFrame:
     """Keeps the visit fact current from check-in lines arriving as a stream.
 
@@ -180,7 +194,10 @@ def stream_visit_fact(
     lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt)
     items = checkin_items(lines.where(F.col("business_id").isNotNull()))
     counts = items.groupBy("business_id", "date_id").agg(F.count(F.lit(1)).alias("nb_visits"))
-    run_upsert_stream(counts, output, checkpoint, trigger, "stream_visit_fact")
+    run_upsert_stream(
+        counts, output, checkpoint, trigger, "stream_visit_fact", ["business_id", "date_id"], ["nb_visits"],
+        compact_every,
+    )
     current = read_upsert_log(spark, output, ["business_id", "date_id"], ["nb_visits"], counts.schema)
     return current.select(
         "business_id", "date_id", F.concat_ws(":", "business_id", F.col("date_id").cast("string")).alias("visit_id"),
@@ -197,6 +214,7 @@ def stream_tip_counts(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
+    compact_every: int = 100,
 ) -> DataFrame:
     """Keeps tip counts per business current from tips arriving as a stream; repeats count."""
     output, checkpoint = _job_folders(spark, "stream_tip_counts", source_dir, work)
@@ -204,7 +222,9 @@ def stream_tip_counts(
     counts = tips.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("nb_tips")
     )
-    run_upsert_stream(counts, output, checkpoint, trigger, "stream_tip_counts")
+    run_upsert_stream(
+        counts, output, checkpoint, trigger, "stream_tip_counts", ["business_id"], ["nb_tips"], compact_every
+    )
     return read_upsert_log(spark, output, ["business_id"], ["nb_tips"], counts.schema)
 
 
@@ -250,6 +270,7 @@ def stream_daily_review_stats(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
+    compact_every: int = 100,
 ) -> DataFrame:
     """Per business and day, review count and mean rating, kept current from a review stream with late rows."""
     output, checkpoint = _job_folders(spark, "stream_daily_review_stats", source_dir, work)
@@ -258,7 +279,10 @@ def stream_daily_review_stats(
     stats = named.groupBy("business_id", "date").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")
     )
-    run_upsert_stream(stats, output, checkpoint, trigger, "stream_daily_review_stats")
+    run_upsert_stream(
+        stats, output, checkpoint, trigger, "stream_daily_review_stats", ["business_id", "date"],
+        ["n_reviews", "mean_stars"], compact_every,
+    )
     return read_upsert_log(spark, output, ["business_id", "date"], ["n_reviews", "mean_stars"], stats.schema)
 
 
@@ -268,6 +292,7 @@ def stream_business_totals(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
+    compact_every: int = 100,
 ) -> DataFrame:
     """Keeps each business's all-time visits and tips current from the check-in and tip streams together.
 
@@ -286,7 +311,10 @@ def stream_business_totals(
     totals = contributions.groupBy("business_id").agg(
         F.sum("v").cast("long").alias("nb_visits"), F.sum("t").cast("long").alias("nb_tips")
     )
-    run_upsert_stream(totals, output, checkpoint, trigger, "stream_business_totals")
+    run_upsert_stream(
+        totals, output, checkpoint, trigger, "stream_business_totals", ["business_id"], ["nb_visits", "nb_tips"],
+        compact_every,
+    )
     return read_upsert_log(spark, output, ["business_id"], ["nb_visits", "nb_tips"], totals.schema)
 
 

@@ -140,3 +140,15 @@ def test_streams_before_any_file_arrives(spark, scratch):
     os.makedirs(f"{source}/tips.parquet")
     assert facts.stream_review_fact(spark, source, work=f"{scratch}/fact").count() == 0
     assert facts.stream_tip_counts(spark, source, work=f"{scratch}/tips").count() == 0
+
+
+def test_periodic_compaction_inside_the_stream(spark, scratch):
+    odd = data_dir("odd")
+    files = _split_export(spark, odd, "tips", f"{scratch}/staged", 5)
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    _arrive(files, source, "tips")
+    current = facts.stream_tip_counts(spark, source, work=work, compact_every=2)
+    assert os.path.isdir(f"{work}/output_snapshots/upto=4")
+    tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
+    expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
+    assert_same_rows(spark_rows(current), spark_rows(expected))
