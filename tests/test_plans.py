@@ -45,3 +45,15 @@ def test_layout_prunes_year_folders_and_matches(spark, scratch):
         fn = getattr(dashboards, name)
         kwargs = {"year": 2015} if name.startswith("compare") else {}
         assert_same_rows(spark_rows(fn(spark, stored, **kwargs)), spark_rows(fn(spark, odd, **kwargs)))
+
+
+def test_write_warehouse_lays_out_any_tables(spark, scratch):
+    from localpulse.sources.layout import write_warehouse
+
+    planned = Warehouse.from_sources(spark, data_dir("odd"))
+    write_warehouse(planned.tables(), scratch)
+    stored = Warehouse.load(spark, scratch)
+    assert "year" in stored.review.columns and "year" not in planned.review.columns
+    for name in ("business", "visit", "review", "date_detail", "consumer"):
+        assert_same_rows(spark_rows(getattr(stored, name).select(*getattr(planned, name).columns)),
+                         spark_rows(getattr(planned, name)))
