@@ -145,8 +145,11 @@ def key_violations(wh: Warehouse) -> DataFrame:
 
 
 def validate_warehouse_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Builds and writes the warehouse, then checks keys and references on the written tables."""
-    root = target or work_path(spark, "warehouse", source_dir)
+    """Builds and writes the warehouse, then checks keys and references on the written tables.
+
+    ``target`` defaults to this job's own folder under the shared work folder, apart from ``build_warehouse``'s.
+    """
+    root = target or work_path(spark, "validated_warehouse", source_dir)
     wh = refresh_warehouse(spark, source_dir, root)
     return key_violations(wh)
 
