@@ -7,7 +7,7 @@ Two listings are duplicates under a match key when they agree exactly on it: (na
 Scale notes. Group sizes are unbounded (one name and address could cover a large share of all rows), so nothing
 here gathers a group's rows into one task: merges aggregate in two levels (first per group and distinct category
 text, then per group), survivors come from a grouped minimum joined back on the key (adaptive execution splits
-a skewed key's join partitions), and clusters are found by iterative label propagation over grouped minima.
+a skewed key's join partitions), and clusters are found by star contraction over grouped minima.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from localpulse.functions.columns import visit_id
+from localpulse.operators.components import connected_components
 
 ADDRESS_KEY = ("name", "address")
 LOCATION_KEY = ("name", "latitude", "longitude")
@@ -157,60 +158,24 @@ def _link_keys(businesses: DataFrame, keys: Sequence[Sequence[str]]) -> DataFram
     return exploded.where(F.col("key").isNotNull())
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and cuts its lineage with a reliable checkpoint in the session's checkpoint folder.
-
-    Persisting first lets the checkpoint write read the cached rows instead of computing them a second time.
-    """
-    cached = df.persist()
-    checkpointed = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return checkpointed
-
-
 def duplicate_clusters(
     businesses: DataFrame,
     keys: Sequence[Sequence[str]] = (ADDRESS_KEY, LOCATION_KEY),
-    max_iterations: int = 64,
 ) -> DataFrame:
     """``business_id, cluster_id, cluster_size`` for every listing.
 
     Listings are linked when they share any match key; clusters are the connected components of those links,
     so links chain transitively. ``cluster_id`` is the smallest business_id of the cluster.
 
-    Method: only keys shared by two or more listings can link anything, so the first grouped pass keeps those
-    and labels each linked listing with the smallest id among its keys. Each round then takes, per key, the
-    smallest label of its listings, gives every listing the smallest label of its keys, and jumps each label to
-    its own label (pointer jumping), which roughly halves chain lengths per round. Rounds stop when no label
-    changes; each round's labels are checkpointed to the session's checkpoint folder, so lineage stays short
-    and a lost executor recomputes one round at most.
+    Each key links its listings to its smallest one, which connects the same listings as all pairs would. Star
+    contraction (:mod:`localpulse.operators.components`) settles chains of any length.
     """
     links = _link_keys(businesses, keys)
-    key_stats = links.groupBy("key").agg(F.min("business_id").alias("key_label"), F.count(F.lit(1)).alias("n"))
-    shared = key_stats.where(F.col("n") >= 2).select("key", "key_label")
-    edges = _materialize(links.join(shared.select("key"), "key", "left_semi"))
-    labels = _materialize(edges.join(shared, "key").groupBy("business_id").agg(F.min("key_label").alias("label")))
-    for _ in range(max_iterations):
-        key_min = edges.join(labels, "business_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        spread = edges.join(key_min, "key").groupBy("business_id").agg(F.min("key_label").alias("spread"))
-        jumped = labels.alias("l").join(
-            labels.select(F.col("business_id").alias("target"), F.col("label").alias("target_label")),
-            F.col("l.label") == F.col("target"),
-            "left",
-        )
-        updated = _materialize(
-            jumped.join(spread, "business_id", "left").select(
-                "business_id",
-                F.least("label", F.coalesce("target_label", "label"), F.coalesce("spread", "label")).alias("new"),
-                "label",
-            )
-        )
-        changed = updated.where(F.col("new") < F.col("label")).count()
-        labels = updated.select("business_id", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"duplicate clusters did not settle in {max_iterations} rounds")
+    key_label = links.groupBy("key").agg(F.min("business_id").alias("key_label"), F.count(F.lit(1)).alias("n"))
+    shared = key_label.where(F.col("n") >= 2).select("key", "key_label")
+    labels = connected_components(links.join(shared, "key"), "business_id", "key_label").select(
+        F.col("node").alias("business_id"), F.col("component").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     linked = labels.join(sizes, "label").select("business_id", F.col("label").alias("cluster_id"), "cluster_size")
     return (

@@ -1,24 +1,12 @@
-"""Shared fixtures: one local Spark session and the test data folders.
-
-The folder holding the sf0.001, sf0.01, sf0.1 and odd data sets comes from the TEST_DATA_DIR environment
-variable; there is no default.
-"""
+"""Shared fixtures: one local Spark session and new scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

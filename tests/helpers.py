@@ -1,18 +1,27 @@
-"""Comparison helpers: results as multisets of rows, doubles rounded to six places."""
+"""Comparison helpers (results as multisets of rows, doubles rounded to six places) and the test data folders.
+
+The folder holding the sf0.001, sf0.01, sf0.1 and odd data sets comes from the TEST_DATA_DIR environment
+variable; there is no default.
+"""
 
 from __future__ import annotations
 
 import collections
 import contextlib
-import io
 import decimal
+import io
 import math
+import os
 
 import duckdb
 
 RAW_TABLES = ("businesses", "reviewers", "reviews", "checkins", "tips")
 
 
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def normalize(value):
     if isinstance(value, dict):
         return tuple(normalize(v) for v in value.values())

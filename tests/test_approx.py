@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from helpers import data_dir
 from localpulse.plans import dashboards
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, data_dir, spark_rows
 from localpulse.cli import main
 from localpulse.plans import dashboards
 from localpulse.plans.warehouse import Warehouse

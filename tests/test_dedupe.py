@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import collections
+import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
+from localpulse.operators import components
 from localpulse.operators.dedupe import (
     ADDRESS_KEY,
     LOCATION_KEY,
@@ -154,3 +158,33 @@ def test_large_duplicate_group(spark):
     assert row.categories == ",".join(["Art"] * 1000 + ["Bars"] * 1000 + ["Food"] * 1000)
     clusters = duplicate_clusters(big).groupBy("cluster_id", "cluster_size").count().collect()
     assert [(r.cluster_id, r.cluster_size, r["count"]) for r in clusters] == [("g00000", n, n)]
+
+
+def _chain_links(spark, length, order):
+    ids = list(range(length))
+    if order == "descending":
+        ids.reverse()
+    elif order == "shuffled":
+        random.Random(length).shuffle(ids)
+    elif order == "smallest last":
+        ids = ids[1:] + ids[:1]
+    return spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+
+
+@pytest.mark.parametrize("order", ["ascending", "descending", "shuffled", "smallest last"])
+@pytest.mark.parametrize("length", [150, 2000])
+def test_components_settle_long_chains(spark, length, order, monkeypatch):
+    rounds = []
+    inner = components._small_star
+    monkeypatch.setattr(components, "_small_star", lambda links: rounds.append(1) or inner(links))
+    found = components.connected_components(_chain_links(spark, length, order), "a", "b")
+    assert found.groupBy("component").count().collect() == [(0, length)]
+    assert found.select("node").distinct().count() == length
+    assert len(rounds) <= 2 * math.log2(length)
+
+
+def test_components_ignore_nulls_self_links_and_repeats(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (3, 3), (None, 4), (5, None), (7, 6)], "a long, b long")
+    found = components.connected_components(links, "a", "b")
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (6, 6), (7, 6)} and found.count() == 4
+    assert components.connected_components(links.limit(0), "a", "b").count() == 0

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
-from helpers import assert_same_rows, plan_text, spark_rows
+from helpers import assert_same_rows, data_dir, plan_text, spark_rows
 from localpulse.plans import dashboards
 from localpulse.plans.refresh import write_warehouse_layout
 from localpulse.plans.warehouse import Warehouse

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
-from helpers import assert_same_rows, duckdb_rows, spark_rows
+from helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 from localpulse.plans import dashboards, deduplicate, exports, refresh, reports, warehouse
 from localpulse.sources import raw
 from localpulse.streaming import facts

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
-from helpers import assert_same_rows, plan_text, spark_rows
+from helpers import assert_same_rows, data_dir, plan_text, spark_rows
 from localpulse.plans import dashboards
 from localpulse.plans.refresh import build_warehouse, query_views_sql, validate_warehouse_keys
 from localpulse.plans.warehouse import TABLE_NAMES, Warehouse

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from helpers import data_dir
 from localpulse.plans.refresh import query_views_sql
 from localpulse.session import SCALE_SETTINGS, build_session, work_path, work_root
-from conftest import data_dir
 
 
 def test_build_session_applies_runtime_settings(spark):

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import data_dir
-from helpers import assert_same_rows, plan_text, spark_rows
+from helpers import assert_same_rows, data_dir, plan_text, spark_rows
 from localpulse.plans.exports import export_category_audit
 from localpulse.sources import raw
 

@@ -8,8 +8,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import assert_same_rows, plan_text, spark_rows
+from helpers import assert_same_rows, data_dir, plan_text, spark_rows
 from localpulse.plans.warehouse import review_fact, visit_fact
 from localpulse.sources import raw
 from localpulse.streaming import facts

@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from localpulse.plans import dashboards
 from localpulse.plans.warehouse import (
     Warehouse,
