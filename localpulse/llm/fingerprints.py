@@ -26,18 +26,24 @@ def phrase_ends(data: bytes) -> list[int]:
 
     All but the last byte of a phrase was a phrase itself, so its length can be searched from a guess in both directions.
     """
-    seen, ends, start, size, length = set(), [], 0, len(data), 1
+    seen: set[bytes] = set()
+    ends, start, size, length = [], 0, len(data), 1
     while start < size:
-        if data[start : start + length] in seen:
-            length += 1
-            while start + length <= size and data[start : start + length] in seen:
-                length += 1
+        end = start + length
+        phrase = data[start:end]
+        if phrase in seen:
+            while phrase in seen and end < size:
+                end += 1
+                phrase = data[start:end]
         else:
-            while length > 1 and data[start : start + length - 1] not in seen:
-                length -= 1
-        seen.add(data[start : start + length])
-        start = min(start + length, size)
-        ends.append(start)
+            shorter = phrase[:-1]
+            while shorter and shorter not in seen:
+                phrase = shorter
+                shorter = phrase[:-1]
+            end = start + len(phrase)
+        seen.add(phrase)
+        ends.append(min(end, size))
+        start, length = end, len(phrase)
     return ends
 
 
