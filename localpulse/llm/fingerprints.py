@@ -1,81 +1,70 @@
 """Document fingerprints from Lempel-Ziv phrases: texts that compress alike share phrases.
 
-A text is parsed from left to right into the shortest phrases that it hasn't had before (LZ78). The set of its phrases
-stands for what a compressor would learn from it, and the smallest phrase hashes of 128 ranges sum the set up. The share
-of ranges on which two fingerprints agree estimates the likeness (Jaccard) of the two phrase sets.
+A text is parsed from left to right into the shortest phrases that it hasn't had before (LZ78, with words as symbols). The
+set of its phrases stands for what a compressor would learn from it, and the smallest phrase hashes of 128 ranges sum the
+set up. The share of ranges on which two fingerprints agree estimates the likeness (Jaccard) of the two phrase sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from localpulse.llm.text import distinct, span_hashes
+from localpulse.llm.text import SPACED, distinct, mix, word_hashes
 
 RANGES = 128
 _RANGE_STARTS = np.arange(RANGES, dtype=np.uint64) << np.uint64(57)
 EMPTY = "0000" * RANGES
 
 
-def phrase_ends(data: bytes) -> list[int]:
-    """Where each phrase ends: every one is the shortest piece not seen before; only the last can be a repeat.
-
-    All but the last byte of a phrase was a phrase itself, so its length can be searched from a guess in both directions.
-    """
-    seen: set[bytes] = set()
-    ends, start, size, length = [], 0, len(data), 1
-    while start < size:
-        end = start + length
-        phrase = data[start:end]
-        if phrase in seen:
-            while phrase in seen and end < size:
-                end += 1
-                phrase = data[start:end]
-        else:
-            shorter = phrase[:-1]
-            while shorter and shorter not in seen:
-                phrase = shorter
-                shorter = phrase[:-1]
-            end = start + len(phrase)
-        seen.add(phrase)
-        ends.append(min(end, size))
-        start, length = end, len(phrase)
-    return ends
+def phrases(symbols: list[int]) -> set[int]:
+    """Hashes of the text's phrases, each the shortest one not seen before. The end of a text may repeat a phrase."""
+    seen: set[int] = set()
+    phrase = 0
+    for symbol in symbols:
+        phrase = (phrase >> 1) ^ symbol
+        if phrase not in seen:
+            seen.add(phrase)
+            phrase = 0
+    return seen
 
 
 def fingerprint(text: str | None) -> str:
-    """Four hexadecimal digits for each range; all zero for NULL and empty texts. A-Z count as lower case."""
-    data = (text or "").encode("utf-8").lower()
-    if not data:
+    """Four hexadecimal digits for each range; all zero for texts without words. A-Z count as lower case."""
+    found = phrases(word_hashes(text, SPACED).tolist())
+    if not found:
         return EMPTY
-    ends = np.array(phrase_ends(data))
-    phrases = distinct(span_hashes(np.frombuffer(data, np.uint8), np.append(0, ends[:-1]), ends))
-    first = np.searchsorted(phrases, _RANGE_STARTS)
-    filled = first < np.append(first[1:], len(phrases))
-    values = phrases[np.minimum(first, len(phrases) - 1)] % np.uint64(65535) + np.uint64(1)
+    hashes = distinct(mix(np.fromiter(found, np.uint64, len(found))))
+    first = np.searchsorted(hashes, _RANGE_STARTS)
+    filled = first < np.append(first[1:], len(hashes))
+    values = hashes[np.minimum(first, len(hashes) - 1)] % np.uint64(65535) + np.uint64(1)
     return np.where(filled, values, 0).astype(">u2").tobytes().hex()
 
 
-def with_fingerprint(documents: DataFrame, text_column: str, output: str) -> DataFrame:
-    """``documents`` with the fingerprint of a text column."""
-
-    def make(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield batch.map(fingerprint, na_action=None).astype(object)
+def likeness(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """From 0 to 1 for each pair of fingerprints; 1 for those of equal texts, empty ones included."""
+    a, b = (np.frombuffer(bytes.fromhex("".join(s.fillna(EMPTY))), ">u2").reshape(-1, RANGES) for s in (left, right))
+    filled = ((a > 0) | (b > 0)).sum(axis=1)
+    return np.where(filled == 0, 1.0, ((a == b) & (a > 0)).sum(axis=1) / np.maximum(filled, 1))
 
-    return documents.withColumn(output, F.pandas_udf(make, "string")(text_column))
 
+def with_fingerprint(
+    documents: DataFrame, text_column: str, output: str, compare: dict[str, tuple[str, str]] | None = None
+) -> DataFrame:
+    """``documents`` with the fingerprint of a text column, and the likeness of pairs of fingerprints.
 
-def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-    a, b = (np.frombuffer(bytes.fromhex("".join(s)), ">u2").reshape(-1, RANGES) for s in (left, right))
-    filled = ((a > 0) | (b > 0)).sum(axis=1)
-    return pd.Series(np.where(filled == 0, 1.0, ((a == b) & (a > 0)).sum(axis=1) / np.maximum(filled, 1)))
+    ``compare`` names a new column for each pair of fingerprint columns; ``output`` can be one of a pair. A NULL fingerprint
+    counts as that of an empty text.
+    """
+    compare = compare or {}
+    known = sorted({c for pair in compare.values() for c in pair} - {output})
 
+    def make(texts: pd.Series, *others: pd.Series) -> pd.DataFrame:
+        prints = dict(zip(known, others)) | {output: pd.Series([fingerprint(t) for t in texts], dtype=object)}
+        return pd.DataFrame({output: prints[output]} | {n: likeness(prints[a], prints[b]) for n, (a, b) in compare.items()})
 
-def likeness(left: str, right: str) -> Column:
-    """From 0 to 1, of two fingerprint columns; 1 for equal texts, two empty ones included."""
-    return F.pandas_udf(_agreement, "double")(F.coalesce(left, F.lit(EMPTY)), F.coalesce(right, F.lit(EMPTY)))
+    schema = ", ".join([f"{output} string", *(f"{name} double" for name in compare)])
+    added = F.pandas_udf(make, schema)(text_column, *known)
+    return documents.withColumn("_prints", added).select(*documents.columns, "_prints.*")
