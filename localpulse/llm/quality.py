@@ -19,7 +19,7 @@ from localpulse.llm.text import SPACED, text_bytes, word_bounds, word_hashes
 
 WORD_BITS = 14
 FACTORS = 4
-SAMPLE_DOCUMENTS = 4000  # of each class, at most
+SAMPLE_DOCUMENTS = 3000  # of each class, at most
 _SEED = 11
 _CLASSES = np.zeros((256, 6))  # of bytes: upper case, lower case, digits, white space, ASCII punctuation, non-ASCII
 for _b in range(256):
@@ -125,11 +125,15 @@ def fit(sample: pd.DataFrame, steps: int = 80, rate: float = 0.05) -> QualityMod
     return QualityModel(bias, weights, vectors, model.mean, model.spread)
 
 
-def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
-    """A model from at most ``sample_documents`` rows of each ``label``, chosen by a hash of the text."""
-    rows = labelled.where(F.col("text").isNotNull()).select("text", "n_chars", F.col("label").cast("int").alias("label"))
-    parts = [rows.where(F.col("label") == k).orderBy(F.xxhash64("text")).limit(sample_documents).toPandas() for k in (0, 1)]
-    return fit(pd.concat(parts, ignore_index=True))
+def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
+    """A model from ``labels`` (``doc_id, label``) of at most ``sample_documents`` documents of each class.
+
+    They are chosen by a hash of their ids. Labels that are NULL or name no document are ignored.
+    """
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label"))
+    chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents) for k in (0, 1)]
+    sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most 2 * sample_documents ids
+    return fit(documents.where(F.col("text").isNotNull()).select("doc_id", "text", "n_chars").join(sample, "doc_id").drop("doc_id").toPandas())
 
 
 def score_quality(documents: DataFrame, model: QualityModel, output: str = "quality_score") -> DataFrame:

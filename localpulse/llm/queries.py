@@ -40,10 +40,9 @@ def _page_id(record: str) -> Column:
     return F.regexp_extract(record, "<urn:page:(.*)>", 1).try_cast("long")
 
 
-def _labelled(spark: SparkSession, sf_dir: str, label: str, learns: Column) -> DataFrame:
-    """Documents with their label, of the rows that may be learned from."""
-    labels = _table(spark, sf_dir, "labels").where(learns & F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
-    return _table(spark, sf_dir, "documents").join(labels, "doc_id")
+def _labels(spark: SparkSession, sf_dir: str, name: str, learns: Column) -> DataFrame:
+    """``doc_id, label`` of the rows that may be learned from."""
+    return _table(spark, sf_dir, "labels").where(learns).select("doc_id", F.col(name).alias("label"))
 
 
 def vocabulary_path() -> str:
@@ -54,8 +53,9 @@ def vocabulary_path() -> str:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from two thirds of the labels."""
     held_out = _fold(3) == 1
-    model = toxicity.train(_labelled(spark, sf_dir, "toxic", ~held_out))
-    scored = toxicity.score_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text"), model, "score")
+    documents = _table(spark, sf_dir, "documents")
+    model = toxicity.train(documents, _labels(spark, sf_dir, "toxic", ~held_out))
+    scored = toxicity.score_toxicity(documents.select("doc_id", "text"), model, "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -102,8 +102,9 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every document, learned from three quarters of the labels."""
     held_out = _fold(4) == 2
-    model = quality.train(_labelled(spark, sf_dir, "quality", ~held_out))
-    scored = quality.score_quality(_table(spark, sf_dir, "documents").select("doc_id", "text", "n_chars"), model, "score")
+    documents = _table(spark, sf_dir, "documents")
+    model = quality.train(documents, _labels(spark, sf_dir, "quality", ~held_out))
+    scored = quality.score_quality(documents.select("doc_id", "text", "n_chars"), model, "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

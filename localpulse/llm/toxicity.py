@@ -25,7 +25,7 @@ from localpulse.llm.text import TO_ALPHANUMERIC, alphanumeric_words
 GRAMS = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 8
-SAMPLE_DOCUMENTS = 3000  # of each class, at most
+SAMPLE_DOCUMENTS = 2000  # of each class, at most
 SAMPLE_WORDS = 60_000  # of clean documents in the fit, at most
 _SEED = 7
 
@@ -91,7 +91,8 @@ def _fit_softmax(owners, buckets, labels, weights, rng, steps=50, rate=0.3):
     table = rng.normal(0, 0.1, (len(used), DIMENSIONS)).astype(np.float32)
     out = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     seen, out_seen = np.full(table.shape, 1e-8, np.float32), np.full(out.shape, 1e-8, np.float32)
-    by_bucket = np.argsort(columns, kind="stable")
+    columns = columns.astype(np.int32)
+    by_bucket = np.argsort(columns, kind="stable").astype(np.int32)
     owners_by_bucket = owners[by_bucket]
     bucket_starts = np.searchsorted(columns[by_bucket], np.arange(len(used)))
     word_starts = np.searchsorted(owners, np.arange(len(labels)))
@@ -127,12 +128,11 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
     numbers: dict[bytes, int] = {}
     coded = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in bag), np.int64, len(bag)) for bag in bags]
     starts, ends, grams = _subwords(b" " + b" ".join(numbers) + b"    ")
-    word_of = np.repeat(np.arange(len(starts)), ends - starts)
-    position = np.arange(len(word_of)) - np.repeat(np.cumsum(ends - starts) - (ends - starts), ends - starts) + starts[word_of]
-    parts = [(word_of[v[position - 1]], b[position - 1][v[position - 1]]) for b, v in grams]
-    owners, buckets = (np.concatenate(x) for x in zip(*parts))
+    parts = [(np.searchsorted(starts, np.flatnonzero(v) + 1, side="right") - 1, b[v]) for b, v in grams]
+    owners = np.concatenate([p[0] for p in parts]).astype(np.int32)
     order = np.argsort(owners, kind="stable")
-    owners, buckets = owners[order], buckets[order]
+    owners, buckets = owners[order], np.concatenate([p[1] for p in parts])[order]
+    del grams, parts, order
     offsets = np.searchsorted(owners, np.arange(len(starts) + 1))
     lengths = np.maximum(np.diff(offsets), 1)
 
@@ -180,11 +180,15 @@ def _scale(clean: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(scale), float(-scale * cut)
 
 
-def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """A model from at most ``sample_documents`` rows of each ``label``, chosen by a hash of the text."""
-    rows = labelled.where(F.col("text").isNotNull()).select("text", F.col("label").cast("int").alias("label"))
-    parts = [rows.where(F.col("label") == k).orderBy(F.xxhash64("text")).limit(sample_documents).toPandas() for k in (0, 1)]
-    return fit(pd.concat(parts, ignore_index=True))
+def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """A model from ``labels`` (``doc_id, label``) of at most ``sample_documents`` documents of each class.
+
+    They are chosen by a hash of their ids. Labels that are NULL or name no document are ignored.
+    """
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label"))
+    chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents) for k in (0, 1)]
+    sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most 2 * sample_documents ids
+    return fit(documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(sample, "doc_id").drop("doc_id").toPandas())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
