@@ -18,8 +18,8 @@ TOXIC_SCORE = 0.7
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents with a toxicity score of at least 0.7; the model learns from the ``labels`` table."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic is not null")
-    model = toxicity.train(docs.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.train(docs, labels)
     return toxicity.score_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
 
 
