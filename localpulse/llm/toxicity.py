@@ -25,7 +25,7 @@ from localpulse.llm.text import TO_ALPHANUMERIC, alphanumeric_words
 GRAMS = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 8
-SAMPLE_DOCUMENTS = 2000  # of each class, at most
+SAMPLE_DOCUMENTS = 1500  # of each class, at most
 SAMPLE_WORDS = 60_000  # of clean documents in the fit, at most
 _SEED = 7
 
