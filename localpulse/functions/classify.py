@@ -75,7 +75,7 @@ def category_label(column: str | Column, rules: Rules = CATEGORY_RULES, default:
     """
     raw = F.col(column) if isinstance(column, str) else column
     text = F.lower(raw)
-    expr = F.when(text.isNull() | text.rlike("^,+$"), F.lit(None).cast("string"))
+    expr = F.when(text.isNull() | text.rlike(r"^,+\z"), F.lit(None).cast("string"))
     for label, words in rules:
         expr = expr.when(match_keywords(text, list(words)), F.lit(label))
     return expr.otherwise(F.lit(default))

@@ -20,7 +20,7 @@ _TIME_OF_DAY = r"\d{2}:\d{2}:\d{2}"
 _REGEX_META = set(".$|()[]{}^?*+\\")
 # Digit-blind shapes of a well-formed item, with and without the space that follows a separating comma.
 _STANDARD_ITEM_SHAPES = (" 0000-00-00 00:00:00", "0000-00-00 00:00:00")
-_ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_DAY = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(column: str | Column) -> Column:

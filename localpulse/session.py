@@ -73,10 +73,11 @@ def work_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, job: str, *keys: str) -> str:
-    """A folder under the work root for one job and one set of inputs.
+    """A folder for one job and one set of inputs, in the folder that holds every session's work root.
 
-    The same job over the same inputs always gets the same folder, so a restarted job finds its own progress
-    and a rerun replaces its own earlier output.
+    Spark names a session's checkpoint folder at random, so what must outlive the session stands beside it. The same
+    job over the same inputs always gets the same folder, so a restarted job finds its own progress and a rerun
+    replaces its own earlier output.
     """
     digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:16] if keys else "default"
-    return f"{work_root(spark)}/{job}/{digest}"
+    return f"{work_root(spark).rsplit('/', 1)[0]}/{job}/{digest}"

@@ -54,6 +54,7 @@ def read_export_stream(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")  # files that arrive late count, however old they are
     )
     return reader.format(fmt).load(stream_glob(source_dir, table, fmt))
 

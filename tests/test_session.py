@@ -15,7 +15,7 @@ def test_build_session_applies_runtime_settings(spark):
 
 
 def test_work_path_is_stable_per_job_and_input(spark):
-    root = work_root(spark)
+    root = work_root(spark).rsplit("/", 1)[0]  # without the part that is new in each session
     a = work_path(spark, "job", "/data/a")
     assert a.startswith(root) and a == work_path(spark, "job", "/data/a")
     assert a != work_path(spark, "job", "/data/b") and a != work_path(spark, "other", "/data/a")
