@@ -67,8 +67,8 @@ def remove_boilerplate(
     drops = stage(drops, "drops")
     columns = [c for c in documents.columns if c != "removed_lines"]
     joined = documents.select(*columns, _document().alias("_document")).join(
-        drops.select(F.col("document").alias("_document"), F.col("drop").alias("_drop")), "_document", "left"
-    )
+        drops.select(F.col("document").alias("_document"), F.col("drop").alias("_drop")).hint("merge"), "_document", "left"
+    )  # ``drops`` grows with the documents, so it is never broadcast
     kept = F.array_join(
         F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n"
     )
