@@ -12,7 +12,8 @@ The steps, none of which needs the pairs within a group:
 3. Each table key links its documents to its smallest one. Links whose sketches show no likeness are dropped, and what
    stays connected is a cluster: a set of documents among which links are possible.
 4. The whole texts of each cluster's documents are compared exactly. Clusters that are too large for one task are cut
-   into blocks, and each pair of blocks is a task of its own.
+   into blocks, and the cluster's smallest document is in every block. What a block links to it is settled; only
+   documents that stay unsettled are compared with the other blocks too, each pair of blocks in a task of its own.
 5. The confirmed links and the classes give the components.
 """
 
@@ -24,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from localpulse.llm.text import SPACED, distinct, mix, word_hashes, word_runs
@@ -170,6 +171,7 @@ def _component_links(ids: np.ndarray, linked: np.ndarray) -> list[tuple]:
 
 def _comparer(words: int, percent: int):
     def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("id")  # links lead to the smallest id
         sets = [shingle_set(text, words) for text in block["text"]]
         links = _component_links(block["id"].to_numpy(), linked_pairs(sets, percent))
         return pd.DataFrame(links, columns=["id", "other"]).astype({"id": block["id"].dtype, "other": block["id"].dtype})
@@ -177,20 +179,57 @@ def _comparer(words: int, percent: int):
     return compare
 
 
-def _blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``id, cluster, low, high``: the pairs of blocks in which each document is compared."""
-    members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).join(sizes, "id")
-    weights = members.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")
+def _block_count(name: str) -> Column:
+    documents, shingles = F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES
+    return F.ceil(F.greatest(documents, shingles)).alias(name)
+
+
+def _first_blocks(members: DataFrame) -> DataFrame:
+    """``id, cluster, low, high``: each document's own block; the cluster's smallest document is in all of them."""
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("n_blocks")))
+    every = F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)
+    low = F.explode(F.when(F.col("id") == F.col("cluster"), every).otherwise(own)).alias("low")
+    return members.select("id", "cluster", low).withColumn("high", F.col("low"))
+
+
+def _further_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, cluster, low, high``: the pairs of blocks that have unsettled documents of clusters with several blocks.
+
+    Documents that ``links`` join to their cluster's smallest one are settled. Blocks of unsettled documents are numbered
+    after the others.
+    """
+    settled = links.select("id", F.col("other").alias("cluster"), F.lit(True).alias("settled")).distinct()
+    split = members.where(F.col("n_blocks") > 1).join(settled, ["id", "cluster"], "left")
+    split = split.withColumn("settled", F.coalesce("settled", F.col("id") == F.col("cluster")))
+    open_blocks = split.where(~F.col("settled")).groupBy("cluster").agg(_block_count("n_open"))
+    number = F.xxhash64("id")
+    own = F.when(F.col("settled"), F.pmod(number, F.col("n_blocks"))).otherwise(
+        F.col("n_blocks") + F.pmod(number, F.col("n_open"))
     )
-    own = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
+    first = F.when(F.col("settled"), F.col("n_blocks")).otherwise(F.lit(0).cast("long"))
+    others = F.sequence(first, F.col("n_blocks") + F.col("n_open") - 1)
     return (
-        members.join(weights, "cluster")
-        .select("id", "cluster", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
+        split.join(open_blocks, "cluster")
+        .select("id", "cluster", own.alias("own"), F.explode(others).alias("other"))
         .select("id", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
 
+def _confirmed_links(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id, other``: links that join all documents of a cluster that exact comparison of ``texts`` connects."""
+    members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).join(sizes, "id")
+    members = stage(members.join(members.groupBy("cluster").agg(_block_count("n_blocks")), "cluster"), "members")
+    kind = dict(texts.dtypes)["id"]
+
+    def compared(blocks: DataFrame) -> DataFrame:
+        groups = texts.join(blocks, "id").groupBy("cluster", "low", "high")
+        return stage(groups.applyInPandas(_comparer(words, percent), f"id {kind}, other {kind}"), "confirmed")
+
+    links = compared(_first_blocks(members))
+    further = stage(_further_blocks(members, links), "blocks")
+    return links if further.isEmpty() else links.unionByName(compared(further))
+
+
 def near_duplicates(
     documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -210,14 +249,9 @@ def near_duplicates(
         "classes",
     )
     clusters = connected_components(_cluster_links(classes), "id", "leader")
-    blocks = _blocks(clusters, classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")))
+    sizes = classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = dict(signed.dtypes)["id"]
-    confirmed = (
-        texts.join(blocks, "id")
-        .groupBy("cluster", "low", "high")
-        .applyInPandas(_comparer(words, percent), f"id {kind}, other {kind}")
-    )
+    confirmed = _confirmed_links(texts, clusters, sizes, words, percent)
     equal = filled.select("id", "set_hash").join(classes.select("set_hash", F.col("id").alias("other")), "set_hash")
     components = connected_components(confirmed.unionByName(equal.select("id", "other")), "id", "other")
     component = F.coalesce("component", "id")
