@@ -68,6 +68,17 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group))
 
 
+def test_near_duplicate_chains_over_many_blocks(spark, monkeypatch):
+    """Texts that overlap with their neighbours only: most are linked to the smallest document by way of others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 15)
+    starts = [8 * i for i in range(90)] + [8 * i + 40 for i in range(90, 150)]  # 87 % alike, but 44 % at the gap
+    ids = np.random.default_rng(5).permutation(len(starts)).tolist()
+    rows = [(i, " ".join(f"w{n}" for n in range(start, start + 120))) for i, start in zip(ids, starts)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = {i: min(ids[:90]) for i in ids[:90]} | {i: min(ids[90:]) for i in ids[90:]}
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
+
+
 def test_benchmark_passages_match_a_search_of_every_window(spark):
     rng = random.Random(5)
     items = [_prose(rng, n) for n in (30, 25, 10, 9, 6, 3, 1)] + [None, "", "...", _prose(rng, 12, 3)]
