@@ -8,6 +8,7 @@ Commands:
   result as Parquet (``--out``) or print it;
 - ``stream NAME``: run a stream job once over the files present, or keep it running with ``--trigger``.
 
+Raw exports are Parquet unless ``--format`` says otherwise: ``--format businesses=json --format tips=csv``.
 Parameters of a query are passed as ``--param key=value`` (``pair`` takes two codes separated by a comma,
 ``year`` an integer).
 """
@@ -24,6 +25,7 @@ from localpulse.plans import dashboards, deduplicate, refresh, reports
 from localpulse.plans.warehouse import Warehouse
 from localpulse.session import build_session
 from localpulse.sources.layout import DASHBOARD_LAYOUT, REFRESH_LAYOUT, row_counts
+from localpulse.sources.raw import RawExports
 from localpulse.streaming import facts
 
 QUERY_MODULES = (dashboards, reports, deduplicate)
@@ -59,7 +61,11 @@ def _params(pairs: list[str], fn) -> dict[str, object]:
 
 
 def _source(spark: SparkSession, args) -> object:
-    return Warehouse.load(spark, args.warehouse) if args.warehouse else args.source
+    """A written warehouse, or the raw exports: their folder, or the exports read in the formats given."""
+    if getattr(args, "warehouse", None):
+        return Warehouse.load(spark, args.warehouse)
+    formats = dict(pair.split("=", 1) for pair in args.format)
+    return RawExports.read(spark, args.source, formats) if formats else args.source
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -82,11 +88,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run_query.add_argument("--param", action="append", default=[])
     run_query.add_argument("--out", help="write the result as Parquet here instead of printing it")
 
+    for command in (run_refresh, run_validate, run_query):
+        command.add_argument("--format", action="append", default=[], metavar="EXPORT=FORMAT",
+                             help="format of one raw export, e.g. tips=csv; parquet unless given")
+
     run_stream = commands.add_parser("stream", help="run one stream job")
     run_stream.add_argument("name", choices=sorted(STREAMS))
     run_stream.add_argument("--source", required=True)
     run_stream.add_argument("--work", required=True, help="shared folder for the output and the checkpoint")
-    run_stream.add_argument("--format", default="parquet", choices=("parquet", "json"))
+    run_stream.add_argument("--format", default="parquet", choices=("parquet", "json", "csv"))
     run_stream.add_argument("--trigger", help='processing-time trigger such as "1 minute"; default: run once')
 
     args = parser.parse_args(argv)
@@ -94,10 +104,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     if args.command == "refresh":
         layout = DASHBOARD_LAYOUT if args.layout == "dashboard" else REFRESH_LAYOUT
-        refresh.refresh_warehouse(spark, args.source, args.target, layout=layout)
+        refresh.refresh_warehouse(spark, _source(spark, args), args.target, layout=layout)
         row_counts(spark, args.target, list(layout)).show(truncate=False)
     elif args.command == "validate":
-        refresh.validate_warehouse_keys(spark, args.source, args.target).show(truncate=False)
+        refresh.validate_warehouse_keys(spark, _source(spark, args), args.target).show(truncate=False)
     elif args.command == "query":
         if not (args.source or args.warehouse):
             parser.error("query needs --source or --warehouse")

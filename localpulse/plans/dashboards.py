@@ -18,7 +18,8 @@ the tests compare both.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,30 +113,31 @@ class Scope:
         return year_filter(review_star(self.warehouse.review, self.business), year)
 
 
+def _scope(spark: SparkSession, source: Source, keep: Callable[[DataFrame], DataFrame]) -> Scope:
+    wh = open_warehouse(spark, source).only(keep)
+    return Scope(wh, wh.business)
+
+
 def city_scope(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> Scope:
-    wh = open_warehouse(spark, source)
-    return Scope(wh, filter_scope(wh.business, city=city))
+    return _scope(spark, source, lambda business: filter_scope(business, city=city))
 
 
 def category_scope(
     spark: SparkSession, source: Source, city: str = DEFAULT_CITY, category: str = DEFAULT_CATEGORY
 ) -> Scope:
-    wh = open_warehouse(spark, source)
-    return Scope(wh, filter_scope(wh.business, city=city, category=category))
+    return _scope(spark, source, lambda business: filter_scope(business, city=city, category=category))
 
 
 def postal_scope(
     spark: SparkSession, source: Source, city: str = DEFAULT_CITY, postal_code: str = DEFAULT_POSTAL_CODE
 ) -> Scope:
-    wh = open_warehouse(spark, source)
-    return Scope(wh, filter_scope(wh.business, city=city, postal_code=postal_code))
+    return _scope(spark, source, lambda business: filter_scope(business, city=city, postal_code=postal_code))
 
 
 def pair_scope(
     spark: SparkSession, source: Source, city: str = DEFAULT_CITY, pair: Sequence[str] = DEFAULT_PAIR
 ) -> Scope:
-    wh = open_warehouse(spark, source)
-    return Scope(wh, filter_in(filter_scope(wh.business, city=city), "postal_code", pair))
+    return _scope(spark, source, lambda business: filter_in(filter_scope(business, city=city), "postal_code", pair))
 
 
 def labelled(df: DataFrame, column: str = "main_category") -> DataFrame:
@@ -1136,11 +1138,12 @@ def approx_distinct_reviews_by_year_category(
 ) -> DataFrame:
     """Approximate distinct reviews per year and category in a city.
 
-    The groups are exact; each count is a HyperLogLog++ estimate, which needs one fixed-size sketch per group
+    The groups are exact; each count is a HyperLogLog estimate, which needs one fixed-size sketch per group
     instead of the two shuffles and per-value state of an exact distinct count.
     """
     star = city_scope(spark, source, city).reviews()
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_error))))  # of the sketch's register numbers
     counts = star.groupBy("year", "main_category").agg(
-        F.approx_count_distinct("review_id", rsd=relative_error).alias("approx_distinct_reviews")
+        F.hll_sketch_estimate(F.hll_sketch_agg("review_id", bits)).alias("approx_distinct_reviews")
     )
     return counts.withColumn("main_category", F.coalesce(F.col("main_category"), F.lit(MISSING_LABEL)))

@@ -15,7 +15,8 @@ same in every run, whatever the partitioning.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,13 +168,18 @@ def consumer_dimension(users: DataFrame, reviews: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The five warehouse tables as DataFrames, built lazily from raw exports or read from a written layout."""
+    """The five warehouse tables as DataFrames, built lazily from raw exports or read from a written layout.
+
+    ``exports`` and ``rules`` are what a lazily built warehouse comes from.
+    """
 
     business: DataFrame
     review: DataFrame
     visit: DataFrame
     date_detail: DataFrame
     consumer: DataFrame
+    exports: raw.RawExports | None = None
+    rules: Rules | None = None
 
     @classmethod
     def from_exports(cls, exports: raw.RawExports, rules: Rules = CATEGORY_RULES) -> Warehouse:
@@ -186,6 +192,8 @@ class Warehouse:
             visit=visit_fact(exports.checkins),
             date_detail=date_dimension(exports.checkins, exports.reviews),
             consumer=consumer_dimension(exports.users, exports.reviews),
+            exports=exports,
+            rules=rules,
         )
 
     @classmethod
@@ -204,6 +212,20 @@ class Warehouse:
         root = root.rstrip("/")
         return cls(**{name: spark.read.parquet(f"{root}/{name}") for name in TABLE_NAMES})
 
+    def only(self, keep: Callable[[DataFrame], DataFrame]) -> Warehouse:
+        """The warehouse with only the businesses that ``keep`` selects; its facts may still name others.
+
+        From raw exports, the check-ins and tips of other businesses are dropped before they are unpacked and counted.
+        """
+        kept = keep(self.business)
+        if self.exports is None:
+            return replace(self, business=kept)
+        ids = kept.select("business_id")  # needs the listing alone, so the joins behind ``kept`` fall away
+        checkins = self.exports.checkins.join(ids, "business_id", "left_semi")
+        tips = self.exports.tips.join(ids, "business_id", "left_semi")
+        business = business_dimension(self.exports.businesses, checkin_visit_totals(checkins), tips, self.rules)
+        return replace(self, business=keep(business), visit=visit_fact(checkins))
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 

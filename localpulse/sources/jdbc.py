@@ -18,6 +18,9 @@ REVIEWS_WITH_BUSINESS_SQL = (
     "SELECT review_id, user_id, business_id, stars, date FROM {table} WHERE business_id IS NOT NULL"
 )
 
+# The same of every review: one without a business still shows that its author is active.
+ALL_REVIEWS_SQL = "SELECT review_id, user_id, business_id, stars, date FROM {table}"
+
 # Subquery selecting the users who wrote at least one review, evaluated by the operational database.
 ACTIVE_USERS_SQL = (
     "SELECT DISTINCT u.user_id, u.review_count, u.member_since FROM {users} u "
@@ -89,6 +92,18 @@ def read_reviews_jdbc(
     return read_jdbc_query(spark, url, sql, properties, partitioning, predicates)
 
 
+def read_all_reviews_jdbc(
+    spark: SparkSession,
+    url: str,
+    properties: Mapping[str, str] | None = None,
+    table: str = "review",
+    partitioning: RangePartitioning | None = None,
+    predicates: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every review, as ``RawExports`` needs them for the consumer table."""
+    return read_jdbc_query(spark, url, ALL_REVIEWS_SQL.format(table=table), properties, partitioning, predicates)
+
+
 def read_active_users_jdbc(
     spark: SparkSession,
     url: str,
@@ -116,7 +131,7 @@ def write_jdbc(
     ``num_partitions`` caps the number of concurrent connections writing to the database.
     """
     if num_partitions:
-        df = df.coalesce(num_partitions)
+        df = df.repartition(num_partitions)  # coalesce would also slow down what computes ``df``
     writer = df.write.mode("overwrite").option("batchsize", str(batch_size))
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
@@ -156,3 +171,20 @@ def write_jdbc_typed(
         column_types=BUSINESS_EXPORT_COLUMN_TYPES,
         num_partitions=num_partitions,
     )
+
+
+def write_warehouse_jdbc(
+    tables: Mapping[str, DataFrame],
+    url: str,
+    properties: Mapping[str, str] | None = None,
+    num_partitions: int | None = None,
+) -> None:
+    """Publishes warehouse tables (``Warehouse.tables()``) under their names, replacing earlier versions.
+
+    The business dimension gets its declared column types.
+    """
+    for name, df in tables.items():
+        if name == "business":
+            write_jdbc_typed(df, url, name, properties, num_partitions)
+        else:
+            write_jdbc(df, url, name, properties, num_partitions=num_partitions)

@@ -30,7 +30,11 @@ from localpulse.functions.columns import year_of_key
 
 @dataclass(frozen=True)
 class TableLayout:
-    """How one table is laid out: folder partition columns, clustering columns and in-file sort order."""
+    """How one table is laid out: folder partition columns, clustering columns and in-file sort order.
+
+    ``sort_by`` has to start with the folder columns: Spark sorts by them before it writes, and keeps an order that
+    begins so.
+    """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
@@ -56,11 +60,11 @@ class TableLayout:
 # Layout of each warehouse table for the dashboards.
 DASHBOARD_LAYOUT: Mapping[str, TableLayout] = {
     "business": TableLayout(cluster_by=("city",), sort_by=("city", "postal_code", "main_category", "business_id")),
-    "visit": TableLayout(partition_by=("year",), cluster_by=("year",), sort_by=("business_id", "date_id")),
+    "visit": TableLayout(partition_by=("year",), cluster_by=("year",), sort_by=("year", "business_id", "date_id")),
     "review": TableLayout(
         partition_by=("year",),
         cluster_by=("year",),
-        sort_by=("business_id", "date_id"),
+        sort_by=("year", "business_id", "date_id"),
         bloom_filters=("review_id", "user_id"),
     ),
     "date_detail": TableLayout(sort_by=("date_id",), single_file=True),
@@ -86,7 +90,7 @@ def with_year_partition(fact: DataFrame) -> DataFrame:
 def write_table(df: DataFrame, path: str, layout: TableLayout = TableLayout(), mode: str = "overwrite") -> None:
     """Writes one table as Parquet with the given layout, replacing what is at ``path``."""
     if layout.single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)  # unlike coalesce, leaves what comes before in parallel
     elif layout.cluster_by:
         df = df.hint("rebalance", *layout.cluster_by)
     if layout.sort_by:

@@ -114,7 +114,7 @@ class RawExports:
     """The five raw inputs of the warehouse as DataFrames with their declared schemas.
 
     ``reviews`` holds every review record (also those without a business); build it with ``read`` from a source
-    folder, or from any readers, e.g. reviews and users from the operational database through ``jdbc``.
+    folder, or from any readers, e.g. ``jdbc.read_all_reviews_jdbc``.
     """
 
     businesses: DataFrame

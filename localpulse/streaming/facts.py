@@ -35,6 +35,8 @@ from localpulse.sources.raw import source_path
 # Schema of the tip export as far as the streams read it.
 _TIP_STREAM_SCHEMA = "business_id string"
 
+FILES_PER_BATCH = 100  # of each stream, at most
+
 
 def stream_glob(source_dir: str, table: str, fmt: str = "parquet") -> str:
     """Path pattern of an export for a file stream: matches a single export file or a folder of arriving files."""
@@ -43,27 +45,32 @@ def stream_glob(source_dir: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_export_stream(
-    spark: SparkSession, source_dir: str, table: str, schema, fmt: str = "parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, table: str, schema, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An export read as an unbounded stream, ``files_per_batch`` files per micro-batch, oldest first.
 
-    ``fmt`` is ``parquet`` or ``json`` (JSON Lines); CSV tip exports carry a header and are read with the batch
-    reader instead.
+    ``fmt`` is ``parquet``, ``json`` (JSON Lines) or ``csv``. CSV files start with a header, which has to be the same in
+    all of them and names the columns in place of ``schema``; at least one has to be there at the start. A file is
+    read once: new rows have to arrive in a file with a new name.
     """
+    path = stream_glob(source_dir, table, fmt)
     reader = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
         .option("maxFileAge", "36500d")  # files that arrive late count, however old they are
     )
-    return reader.format(fmt).load(stream_glob(source_dir, table, fmt))
+    if fmt == "csv":
+        options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+        reader = reader.schema(spark.read.options(**options).csv(path).schema).options(**options)
+    return reader.format(fmt).load(path)
 
 
 def _write_batch(path: str, keys: Sequence[str] = (), values: Sequence[str] = (), compact_every: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
-            compact_upsert_log(batch.sparkSession, path, keys, values)
+            compact_upsert_log(batch.sparkSession, path, keys, values, batch_id)
 
     return write
 
@@ -109,14 +116,19 @@ def run_upsert_stream(
     return start_stream(writer, trigger, name)
 
 
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no folder, or no file in it yet
+
+
 def _snapshots_path(log_path: str) -> str:
     return log_path.rstrip("/") + "_snapshots"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
 
 
@@ -161,13 +173,16 @@ def read_upsert_log(
     return latest.select(*keys, *[F.col("v").getField(v).alias(v) for v in values])
 
 
-def compact_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str]) -> int:
-    """Writes the current table of an upsert log as a snapshot and returns the last batch it covers.
+def compact_upsert_log(
+    spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
+) -> int:
+    """Writes the table of an upsert log as of batch ``upto`` (the newest by default) as a snapshot; returns that batch.
 
     The covered batch is fixed before anything is read, so batches committed meanwhile by a running stream are
     left to later reads; batch folders themselves are kept.
     """
-    upto = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        upto = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
     current = read_upsert_log(spark, log_path, keys, values, upto=upto)
     current.write.mode("overwrite").parquet(f"{_snapshots_path(log_path)}/upto={upto}")
     return upto
@@ -185,6 +200,7 @@ def stream_visit_fact(
     fmt: str = "parquet",
     trigger: str | None = None,
     compact_every: int = 100,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keeps the visit fact current from check-in lines arriving as a stream.
 
@@ -192,7 +208,7 @@ def stream_visit_fact(
     counted and repeated lines count again. Returns the current visit fact.
     """
     output, checkpoint = _job_folders(spark, "stream_visit_fact", source_dir, work)
-    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt)
+    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt, files_per_batch)
     items = checkin_items(lines.where(F.col("business_id").isNotNull()))
     counts = items.groupBy("business_id", "date_id").agg(F.count(F.lit(1)).alias("nb_visits"))
     run_upsert_stream(
@@ -216,10 +232,11 @@ def stream_tip_counts(
     fmt: str = "parquet",
     trigger: str | None = None,
     compact_every: int = 100,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keeps tip counts per business current from tips arriving as a stream; repeats count."""
     output, checkpoint = _job_folders(spark, "stream_tip_counts", source_dir, work)
-    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, fmt)
+    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, fmt, files_per_batch)
     counts = tips.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("nb_tips")
     )
@@ -240,6 +257,7 @@ def stream_review_fact(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Appends arriving reviews to the review fact; rows missing a key are dropped, repeats kept.
 
@@ -247,7 +265,7 @@ def stream_review_fact(
     replayed batch is never appended twice; readers of the output folder see committed files only.
     """
     output, checkpoint = _job_folders(spark, "stream_review_fact", source_dir, work)
-    reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt)
+    reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt, files_per_batch)
     writer = (
         review_fact(reviews)
         .writeStream.format("parquet")
@@ -256,10 +274,8 @@ def stream_review_fact(
         .option("checkpointLocation", checkpoint)
     )
     start_stream(writer, trigger, "stream_review_fact")
-    try:
-        return spark.read.schema(REVIEW_FACT).parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], REVIEW_FACT)
+    written = _read_or_none(spark, output, REVIEW_FACT)
+    return spark.createDataFrame([], REVIEW_FACT) if written is None else written
 
 
 STREAM_REVIEW_FACT_SQL = warehouse_sql("SELECT * FROM review")
@@ -272,10 +288,11 @@ def stream_daily_review_stats(
     fmt: str = "parquet",
     trigger: str | None = None,
     compact_every: int = 100,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per business and day, review count and mean rating, kept current from a review stream with late rows."""
     output, checkpoint = _job_folders(spark, "stream_daily_review_stats", source_dir, work)
-    reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt)
+    reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt, files_per_batch)
     named = reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
     stats = named.groupBy("business_id", "date").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")
@@ -294,6 +311,7 @@ def stream_business_totals(
     fmt: str = "parquet",
     trigger: str | None = None,
     compact_every: int = 100,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keeps each business's all-time visits and tips current from the check-in and tip streams together.
 
@@ -301,9 +319,9 @@ def stream_business_totals(
     aggregation keeps both totals per business; a business seen in only one stream has 0 for the other.
     """
     output, checkpoint = _job_folders(spark, "stream_business_totals", source_dir, work)
-    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt)
+    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt, files_per_batch)
     visits = explode_delimited(lines.where(F.col("business_id").isNotNull()).select("business_id", "date"), "date")
-    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, fmt).where(
+    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, fmt, files_per_batch).where(
         F.col("business_id").isNotNull()
     )
     contributions = visits.select("business_id", F.lit(1).alias("v"), F.lit(0).alias("t")).unionByName(

@@ -115,11 +115,11 @@ def test_upsert_log_compaction(spark, scratch):
     files = _split_export(spark, odd, "tips", f"{scratch}/staged", 4)
     source, work = f"{scratch}/source", f"{scratch}/work"
     _arrive(files[:2], source, "tips")
-    facts.stream_tip_counts(spark, source, work=work)
+    facts.stream_tip_counts(spark, source, work=work, files_per_batch=1)
     covered = facts.compact_upsert_log(spark, f"{work}/output", ["business_id"], ["nb_tips"])
     assert covered == 1
     _arrive(files[2:], source, "tips")
-    current = facts.stream_tip_counts(spark, source, work=work)
+    current = facts.stream_tip_counts(spark, source, work=work, files_per_batch=1)
     tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
     expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
     assert_same_rows(spark_rows(current), spark_rows(expected))
@@ -146,7 +146,7 @@ def test_periodic_compaction_inside_the_stream(spark, scratch):
     files = _split_export(spark, odd, "tips", f"{scratch}/staged", 5)
     source, work = f"{scratch}/source", f"{scratch}/work"
     _arrive(files, source, "tips")
-    current = facts.stream_tip_counts(spark, source, work=work, compact_every=2)
+    current = facts.stream_tip_counts(spark, source, work=work, compact_every=2, files_per_batch=1)
     assert os.path.isdir(f"{work}/output_snapshots/upto=4")
     tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
     expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
