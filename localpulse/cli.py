@@ -8,7 +8,8 @@ Commands:
   result as Parquet (``--out``) or print it;
 - ``stream NAME``: run a stream job once over the files present, or keep it running with ``--trigger``.
 
-Raw exports are Parquet unless ``--format`` says otherwise: ``--format businesses=json --format tips=csv``.
+Raw exports are Parquet files in the ``--source`` folder unless ``--format`` and ``--location`` say otherwise:
+``--format tips=csv --location tips=/inbox/tips.csv --format reviews=jdbc --location reviews=jdbc:postgresql://...``.
 Parameters of a query are passed as ``--param key=value`` (``pair`` takes two codes separated by a comma,
 ``year`` an integer).
 """
@@ -24,7 +25,7 @@ from pyspark.sql import SparkSession
 from localpulse.plans import dashboards, deduplicate, refresh, reports
 from localpulse.plans.warehouse import Warehouse
 from localpulse.session import build_session
-from localpulse.sources.layout import DASHBOARD_LAYOUT, REFRESH_LAYOUT, row_counts
+from localpulse.sources.layout import DASHBOARD_LAYOUT, REFRESH_LAYOUT
 from localpulse.sources.raw import RawExports
 from localpulse.streaming import facts
 
@@ -32,7 +33,7 @@ QUERY_MODULES = (dashboards, reports, deduplicate)
 STREAMS = {
     name: getattr(facts, name)
     for name in ("stream_visit_fact", "stream_tip_counts", "stream_review_fact", "stream_daily_review_stats",
-                 "stream_business_totals")
+                 "stream_business_totals", "stream_business_dimension")
 }
 
 
@@ -65,7 +66,8 @@ def _source(spark: SparkSession, args) -> object:
     if getattr(args, "warehouse", None):
         return Warehouse.load(spark, args.warehouse)
     formats = dict(pair.split("=", 1) for pair in args.format)
-    return RawExports.read(spark, args.source, formats) if formats else args.source
+    locations = dict(pair.split("=", 1) for pair in args.location)
+    return RawExports.read(spark, args.source, formats, locations) if formats or locations else args.source
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -91,6 +93,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     for command in (run_refresh, run_validate, run_query):
         command.add_argument("--format", action="append", default=[], metavar="EXPORT=FORMAT",
                              help="format of one raw export, e.g. tips=csv; parquet unless given")
+        command.add_argument("--location", action="append", default=[], metavar="EXPORT=PATH",
+                             help="where one raw export stands, if not in the source folder; a URL for format jdbc")
 
     run_stream = commands.add_parser("stream", help="run one stream job")
     run_stream.add_argument("name", choices=sorted(STREAMS))
@@ -104,8 +108,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     if args.command == "refresh":
         layout = DASHBOARD_LAYOUT if args.layout == "dashboard" else REFRESH_LAYOUT
-        refresh.refresh_warehouse(spark, _source(spark, args), args.target, layout=layout)
-        row_counts(spark, args.target, list(layout)).show(truncate=False)
+        refresh.refresh_from_exports(spark, _source(spark, args), args.target, layout).show(truncate=False)
     elif args.command == "validate":
         refresh.validate_warehouse_keys(spark, _source(spark, args), args.target).show(truncate=False)
     elif args.command == "query":

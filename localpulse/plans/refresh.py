@@ -87,6 +87,22 @@ def build_warehouse(spark: SparkSession, source_dir: str, target: str | None = N
     return row_counts(spark, root, TABLE_NAMES)
 
 
+def refresh_from_exports(
+    spark: SparkSession, source, target: str, layout: Mapping[str, TableLayout] = REFRESH_LAYOUT
+) -> DataFrame:
+    """Full refresh from exports in any format; ``stage, name, n_rows`` of each source read and each table written.
+
+    ``source`` is a folder of Parquet exports or a ``RawExports``. Sources are counted with every record they hold.
+    """
+    exports = open_exports(spark, source)
+    refresh_warehouse(spark, exports, target, layout)
+    result = row_counts(spark, target, TABLE_NAMES).select(F.lit("written").alias("stage"), F.col("table_name").alias("name"), "n_rows")
+    for name, df in exports.named().items():
+        counted = df.agg(F.count(F.lit(1)).alias("n_rows"))
+        result = result.unionByName(counted.select(F.lit("read").alias("stage"), F.lit(name).alias("name"), "n_rows"))
+    return result
+
+
 def write_warehouse_layout(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Writes the warehouse laid out for the dashboards; one row per table: rows written and layout.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from localpulse.functions.columns import MALFORMED_DAY_ID, item_day_key
+from localpulse.functions.columns import MALFORMED_DAY_ID, item_day_key, year_of_key
 from localpulse.operators.dedupe import ADDRESS_KEY, LOCATION_KEY
 from localpulse.plans.warehouse import consumer_dimension, review_fact, warehouse_sql
 from localpulse.sources import raw
@@ -223,3 +223,35 @@ UNION ALL SELECT 'rows_of_unknown_business', count(*) FROM reviews
 UNION ALL SELECT 'rows_of_unknown_user', count(*) FROM reviews
     WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM reviewers)
 """
+
+
+def consumer_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sign-up year and review year: consumers of that cohort who still write, their reviews and their share.
+
+    ``cohort_size`` counts all consumers who signed up that year; those without a sign-up day are a cohort of their own.
+    Repeated reviews count once, and reviews dated before the sign-up count like any other.
+    """
+    reviews = raw.load_all_reviews(spark, source_dir)
+    consumers = consumer_dimension(raw.load_user_source(spark, source_dir), reviews).select(
+        "user_id", F.year("member_since").alias("cohort_year")
+    )
+    sizes = consumers.groupBy(F.col("cohort_year").alias("size_year")).agg(F.count_distinct("user_id").alias("cohort_size"))
+    written = review_fact(reviews).select("user_id", "review_id", year_of_key("date_id").alias("activity_year"))
+    active = written.join(consumers, "user_id").groupBy("cohort_year", "activity_year").agg(
+        F.count_distinct("user_id").alias("n_active"), F.count_distinct("review_id").alias("n_reviews")
+    )
+    return active.join(sizes, F.col("cohort_year").eqNullSafe(F.col("size_year"))).select(
+        "cohort_year", "activity_year", "cohort_size", "n_active", "n_reviews",
+        (F.col("n_active") / F.col("cohort_size")).alias("active_share"),
+    )
+
+
+CONSUMER_COHORT_ACTIVITY_SQL = warehouse_sql(
+    """, cohort AS (SELECT user_id, year(member_since) AS y FROM consumer)
+SELECT CAST(c.y AS INTEGER) AS cohort_year, CAST(r.date_id // 10000 AS INTEGER) AS activity_year,
+       any_value(s.n) AS cohort_size, count(DISTINCT r.user_id) AS n_active, count(DISTINCT r.review_id) AS n_reviews,
+       count(DISTINCT r.user_id) / any_value(s.n) AS active_share
+FROM review r JOIN cohort c ON c.user_id = r.user_id
+JOIN (SELECT y, count(*) AS n FROM cohort GROUP BY y) s ON s.y IS NOT DISTINCT FROM c.y
+GROUP BY c.y, r.date_id // 10000"""
+)

@@ -15,7 +15,7 @@ same in every run, whatever the partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,16 +128,13 @@ def business_tip_counts(tips: DataFrame) -> DataFrame:
     return count_by(tips.where(F.col("business_id").isNotNull()), ["business_id"], "nb_tips")
 
 
-def business_dimension(
-    businesses: DataFrame, visit_totals: DataFrame, tips: DataFrame, rules: Rules = CATEGORY_RULES
-) -> DataFrame:
-    """One row per listing: cleaned text, main category, visit and tip totals, seven open-day flags.
+def cleaned_listing(businesses: DataFrame, rules: Rules = CATEGORY_RULES) -> DataFrame:
+    """The listing's own columns of the business dimension: cleaned text, main category, seven open-day flags.
 
-    ``visit_totals`` holds ``business_id, nb_visits`` (``business_visit_totals`` of a visit fact, or
-    ``checkin_visit_totals`` of raw check-ins). ``avg_stars`` and ``review_count`` are the listing's own figures.
-    The city is normalized before empty strings become NULL, so a city of spaces only is NULL.
+    ``avg_stars`` and ``review_count`` are the listing's own figures. The city is normalized before empty strings
+    become NULL, so a city of spaces only is NULL.
     """
-    cleaned = businesses.select(
+    return businesses.select(
         "business_id",
         empty_to_null("name").alias("name"),
         category_label("categories", rules).alias("main_category"),
@@ -152,10 +149,37 @@ def business_dimension(
         "is_open",
         *open_day_flags("hours"),
     )
-    enriched = enrich_left(cleaned, [visit_totals, business_tip_counts(tips)], "business_id")
+
+
+def with_totals(listing: DataFrame, totals: Sequence[DataFrame]) -> DataFrame:
+    """The business dimension from a ``cleaned_listing`` and tables that hold ``nb_visits`` and ``nb_tips`` by business."""
+    enriched = enrich_left(listing, totals, "business_id")
     return project_columns(fill_zero(enriched, ["nb_visits", "nb_tips"]), BUSINESS_DIMENSION_COLUMNS)
 
 
+def business_dimension(
+    businesses: DataFrame, visit_totals: DataFrame, tips: DataFrame, rules: Rules = CATEGORY_RULES
+) -> DataFrame:
+    """One row per listing: its cleaned columns with visit and tip totals.
+
+    ``visit_totals`` holds ``business_id, nb_visits`` (``business_visit_totals`` of a visit fact, or
+    ``checkin_visit_totals`` of raw check-ins).
+    """
+    return with_totals(cleaned_listing(businesses, rules), [visit_totals, business_tip_counts(tips)])
+
+
+def business_categories(businesses: DataFrame, rules: Rules = CATEGORY_RULES) -> DataFrame:
+    """``business_id, category, main_category``: every distinct category a listing names, in lower case.
+
+    Spaces around an item are removed and empty items dropped, so a listing without categories has no row.
+    """
+    items = F.transform(F.split(F.lower("categories"), ","), lambda item: F.trim(item))
+    named = F.array_distinct(F.filter(items, lambda item: item != ""))
+    return businesses.select(
+        "business_id", F.explode(named).alias("category"), category_label("categories", rules).alias("main_category")
+    )
+
+
 def consumer_dimension(users: DataFrame, reviews: DataFrame) -> DataFrame:
     """Users with at least one review record of any kind (even one the review fact rejects)."""
     active = semi_join(users.select(*CONSUMER_COLUMNS), reviews, "user_id")
@@ -282,6 +306,10 @@ def classify_main_category(spark: SparkSession, source_dir: str, rules: Rules =
     return businesses.select("business_id", "categories", category_label("categories", rules).alias("main_category"))
 
 
+def build_business_categories(spark: SparkSession, source_dir: str, rules: Rules = CATEGORY_RULES) -> DataFrame:
+    """Every category of each business beside its main one, for dashboards that ask for secondary categories."""
+    return business_categories(raw.load_business_source(spark, source_dir), rules)
+
 
 # ---------------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw exports registered as views named businesses, reviewers, reviews,
@@ -389,3 +417,8 @@ BUILD_CONSUMER_DIMENSION_SQL = warehouse_sql("SELECT * FROM consumer")
 CLASSIFY_MAIN_CATEGORY_SQL = warehouse_sql(
     "SELECT b.business_id, s.categories, b.main_category FROM business b JOIN businesses s USING (business_id)"
 )
+BUILD_BUSINESS_CATEGORIES_SQL = warehouse_sql(
+    """SELECT DISTINCT i.business_id, i.category, b.main_category
+FROM (SELECT business_id, trim(unnest(string_split(lower(categories), ',')), ' ') AS category FROM businesses) i
+JOIN business b USING (business_id) WHERE i.category <> ''"""
+)

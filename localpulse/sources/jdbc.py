@@ -21,6 +21,8 @@ REVIEWS_WITH_BUSINESS_SQL = (
 # The same of every review: one without a business still shows that its author is active.
 ALL_REVIEWS_SQL = "SELECT review_id, user_id, business_id, stars, date FROM {table}"
 
+USERS_SQL = "SELECT user_id, review_count, member_since FROM {table}"
+
 # Subquery selecting the users who wrote at least one review, evaluated by the operational database.
 ACTIVE_USERS_SQL = (
     "SELECT DISTINCT u.user_id, u.review_count, u.member_since FROM {users} u "
@@ -104,6 +106,18 @@ def read_all_reviews_jdbc(
     return read_jdbc_query(spark, url, ALL_REVIEWS_SQL.format(table=table), properties, partitioning, predicates)
 
 
+def read_users_jdbc(
+    spark: SparkSession,
+    url: str,
+    properties: Mapping[str, str] | None = None,
+    table: str = "users",
+    partitioning: RangePartitioning | None = None,
+    predicates: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every user account."""
+    return read_jdbc_query(spark, url, USERS_SQL.format(table=table), properties, partitioning, predicates)
+
+
 def read_active_users_jdbc(
     spark: SparkSession,
     url: str,

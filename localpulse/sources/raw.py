@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from localpulse.schemas import BUSINESS_SOURCE, CHECKIN_SOURCE, REVIEW_SOURCE, TIP_SOURCE, USER_SOURCE
+from localpulse.sources import jdbc
 
 
 def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
@@ -124,22 +125,48 @@ class RawExports:
     users: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str, formats: Mapping[str, str] | None = None) -> RawExports:
-        """Reads each export of ``source_dir`` in its format (``parquet`` unless named in ``formats``).
+    def read(
+        cls,
+        spark: SparkSession,
+        source_dir: str,
+        formats: Mapping[str, str] | None = None,
+        locations: Mapping[str, str] | None = None,
+    ) -> RawExports:
+        """Reads each export in its format (``parquet`` unless named in ``formats``) from ``source_dir``.
 
         ``formats`` maps export names (businesses, checkins, tips, reviews, reviewers) to ``json``, ``csv`` or
         ``parquet``, e.g. ``{"businesses": "json", "checkins": "json", "tips": "csv"}`` for production exports.
+        ``locations`` maps those that stand elsewhere to their own path. Reviews and reviewers in the operational
+        database have the format ``jdbc`` and its URL as location.
         """
-        fmt = {"businesses": "parquet", "checkins": "parquet", "tips": "parquet", "reviews": "parquet",
-               "reviewers": "parquet", **dict(formats or {})}
+        formats, locations = dict(formats or {}), dict(locations or {})
+
+        def read(name: str, reader, database_reader=None) -> DataFrame:
+            fmt = formats.get(name, "parquet")
+            if fmt == "jdbc":
+                if database_reader is None or name not in locations:
+                    raise ValueError(f"{name}: only reviews and reviewers are read from a database, given by its URL")
+                return database_reader(spark, locations[name])
+            return reader(spark, locations.get(name) or source_path(source_dir, name, fmt), fmt)
+
         return cls(
-            businesses=load_business_source(spark, source_dir, fmt["businesses"]),
-            checkins=load_checkin_source(spark, source_dir, fmt["checkins"]),
-            tips=load_tip_source(spark, source_dir, fmt["tips"]),
-            reviews=load_all_reviews(spark, source_dir, fmt["reviews"]),
-            users=load_user_source(spark, source_dir, fmt["reviewers"]),
+            businesses=read("businesses", read_business_export),
+            checkins=read("checkins", read_checkin_export),
+            tips=read("tips", read_tip_export),
+            reviews=read("reviews", read_review_export, jdbc.read_all_reviews_jdbc),
+            users=read("reviewers", read_user_export, jdbc.read_users_jdbc),
         )
 
+    def named(self) -> dict[str, DataFrame]:
+        """The exports by the names of their files."""
+        return {
+            "businesses": self.businesses,
+            "reviewers": self.users,
+            "reviews": self.reviews,
+            "checkins": self.checkins,
+            "tips": self.tips,
+        }
+
 
 # Reference SQL (DuckDB) of the load jobs over the exports registered as views named after them.
 LOAD_BUSINESS_SOURCE_SQL = (

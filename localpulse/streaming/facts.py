@@ -20,17 +20,19 @@ for every key (it is as large as the result table itself). The state store provi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from localpulse.functions.columns import explode_delimited
-from localpulse.plans.warehouse import checkin_items, review_fact, warehouse_sql
+from localpulse.plans.warehouse import checkin_items, cleaned_listing, review_fact, warehouse_sql, with_totals
 from localpulse.schemas import CHECKIN_SOURCE, REVIEW_FACT, REVIEW_SOURCE
 from localpulse.session import work_path
-from localpulse.sources.raw import source_path
+from localpulse.sources.raw import load_business_source, source_path
+from localpulse.sources.staging import delete_folder
 
 # Schema of the tip export as far as the streams read it.
 _TIP_STREAM_SCHEMA = "business_id string"
@@ -66,11 +68,19 @@ def read_export_stream(
     return reader.format(fmt).load(path)
 
 
-def _write_batch(path: str, keys: Sequence[str] = (), values: Sequence[str] = (), compact_every: int | None = None):
+def _write_batch(
+    path: str,
+    keys: Sequence[str] = (),
+    values: Sequence[str] = (),
+    compact_every: int | None = None,
+    after: Callable[[SparkSession], None] | None = None,
+):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
             compact_upsert_log(batch.sparkSession, path, keys, values, batch_id)
+        if after:
+            after(batch.sparkSession)
 
     return write
 
@@ -102,16 +112,18 @@ def run_upsert_stream(
     keys: Sequence[str] = (),
     values: Sequence[str] = (),
     compact_every: int | None = None,
+    after: Callable[[SparkSession], None] | None = None,
 ):
     """Runs a streaming aggregation in update mode that appends each batch's changed keys to an upsert log.
 
     With ``keys``, ``values`` and ``compact_every``, every ``compact_every``-th batch also writes a snapshot of
     the current table, so readers stop re-reading old batches. A replayed batch rewrites the same snapshot.
+    ``after`` is called once each batch stands in the log.
     """
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(log_path, keys, values, compact_every))
+        .foreachBatch(_write_batch(log_path, keys, values, compact_every, after))
     )
     return start_stream(writer, trigger, name)
 
@@ -318,10 +330,26 @@ def stream_business_totals(
     Both streams are mapped to ``business_id, nb_visits, nb_tips`` contributions and unioned, so one stateful
     aggregation keeps both totals per business; a business seen in only one stream has 0 for the other.
     """
-    output, checkpoint = _job_folders(spark, "stream_business_totals", source_dir, work)
-    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt, files_per_batch)
+    return _run_business_totals(
+        spark, source_dir, _job_folders(spark, "stream_business_totals", source_dir, work), {"checkins": fmt, "tips": fmt},
+        trigger, "stream_business_totals", compact_every, files_per_batch,
+    )
+
+
+_TOTALS_SCHEMA = "business_id string, nb_visits long, nb_tips long"
+
+
+def _business_totals(spark: SparkSession, log_path: str) -> DataFrame:
+    return read_upsert_log(spark, log_path, ["business_id"], ["nb_visits", "nb_tips"], _TOTALS_SCHEMA)
+
+
+def _run_business_totals(
+    spark, source_dir, folders, formats, trigger, name, compact_every, files_per_batch, after=None
+) -> DataFrame:
+    output, checkpoint = folders
+    lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, formats["checkins"], files_per_batch)
     visits = explode_delimited(lines.where(F.col("business_id").isNotNull()).select("business_id", "date"), "date")
-    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, fmt, files_per_batch).where(
+    tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, formats["tips"], files_per_batch).where(
         F.col("business_id").isNotNull()
     )
     contributions = visits.select("business_id", F.lit(1).alias("v"), F.lit(0).alias("t")).unionByName(
@@ -331,10 +359,9 @@ def stream_business_totals(
         F.sum("v").cast("long").alias("nb_visits"), F.sum("t").cast("long").alias("nb_tips")
     )
     run_upsert_stream(
-        totals, output, checkpoint, trigger, "stream_business_totals", ["business_id"], ["nb_visits", "nb_tips"],
-        compact_every,
+        totals, output, checkpoint, trigger, name, ["business_id"], ["nb_visits", "nb_tips"], compact_every, after
     )
-    return read_upsert_log(spark, output, ["business_id"], ["nb_visits", "nb_tips"], totals.schema)
+    return _business_totals(spark, output)
 
 
 STREAM_BUSINESS_TOTALS_SQL = warehouse_sql(
@@ -346,6 +373,70 @@ FULL OUTER JOIN (SELECT business_id, count(*) AS n FROM tips WHERE business_id I
 )
 
 
+class _StoredVersions:
+    """A table that is replaced while others read it: every version has a folder, and readers take the newest whole one.
+
+    Versions that this object wrote are removed once three newer ones stand; those of earlier runs are left alone.
+    """
+
+    def __init__(self, path: str):
+        self._path = path
+        self.written: list[str] = []
+
+    def write(self, table: DataFrame) -> None:
+        path = f"{self._path}/{time.time_ns():020d}"
+        table.write.parquet(path)
+        self.written.append(path)
+        while len(self.written) > 3:
+            delete_folder(table.sparkSession, self.written.pop(0))
+
+
+def read_business_dimension(spark: SparkSession, work: str) -> DataFrame:
+    """The newest business dimension that ``stream_business_dimension`` stored under its ``work`` folder."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{work.rstrip('/')}/business/*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"no business dimension under {work}")
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+
+
+def stream_business_dimension(
+    spark: SparkSession,
+    source_dir: str,
+    work: str | None = None,
+    fmt: str = "parquet",
+    trigger: str | None = None,
+    compact_every: int = 100,
+    files_per_batch: int = FILES_PER_BATCH,
+    tip_fmt: str | None = None,
+) -> DataFrame:
+    """Keeps the business dimension current from the listing export and the check-in and tip streams.
+
+    After every micro-batch the totals so far are joined to the listing export as it stands then, and the stored dimension
+    is replaced; so it is in a run that finds nothing new. Totals of businesses that aren't listed are kept until they are.
+    ``fmt`` is the format of the listing and the check-ins, and of the tips unless ``tip_fmt`` names theirs. Dashboards read
+    the stored table with ``read_business_dimension``.
+    """
+    root = (work or work_path(spark, "stream_business_dimension", source_dir)).rstrip("/")
+    folders = _job_folders(spark, "stream_business_dimension", source_dir, root)
+    stored = _StoredVersions(f"{root}/business")
+
+    def store(session: SparkSession) -> None:
+        listing = cleaned_listing(load_business_source(session, source_dir, fmt))
+        stored.write(with_totals(listing, [_business_totals(session, folders[0])]))
+
+    _run_business_totals(
+        spark, source_dir, folders, {"checkins": fmt, "tips": tip_fmt or fmt}, trigger, "stream_business_dimension",
+        compact_every, files_per_batch, store,
+    )
+    if not stored.written:
+        store(spark)
+    return read_business_dimension(spark, root)
+
+
+STREAM_BUSINESS_DIMENSION_SQL = warehouse_sql("SELECT * FROM business")
+
+
 STREAM_DAILY_REVIEW_STATS_SQL = """
 SELECT business_id, "date", count(*) AS n_reviews, avg(stars) AS mean_stars
 FROM reviews WHERE business_id IS NOT NULL AND "date" IS NOT NULL GROUP BY business_id, "date"
@@ -353,11 +444,13 @@ FROM reviews WHERE business_id IS NOT NULL AND "date" IS NOT NULL GROUP BY busin
 
 __all__ = [
     "compact_upsert_log",
-    "stream_business_totals",
+    "read_business_dimension",
     "read_export_stream",
     "read_upsert_log",
     "run_upsert_stream",
     "start_stream",
+    "stream_business_dimension",
+    "stream_business_totals",
     "stream_daily_review_stats",
     "stream_review_fact",
     "stream_tip_counts",

@@ -36,7 +36,8 @@ def test_matches_reference_sql(spark, module, name, dataset, scratch):
     source = data_dir(dataset)
     fn = getattr(module, name)
     kwargs = {}
-    if name in {"build_warehouse", "validate_warehouse_keys", "export_category_audit", "export_warehouse_typed"}:
+    if name in {"build_warehouse", "validate_warehouse_keys", "export_category_audit", "export_warehouse_typed",
+                "publish_warehouse"}:
         kwargs["target"] = scratch + "/out"
     if name.startswith("stream_"):
         kwargs["work"] = scratch + "/work"

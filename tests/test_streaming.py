@@ -9,7 +9,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir, plan_text, spark_rows
-from localpulse.plans.warehouse import review_fact, visit_fact
+from localpulse.plans.warehouse import build_business_dimension, review_fact, visit_fact
 from localpulse.sources import raw
 from localpulse.streaming import facts
 
@@ -151,3 +151,29 @@ def test_periodic_compaction_inside_the_stream(spark, scratch):
     tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
     expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
     assert_same_rows(spark_rows(current), spark_rows(expected))
+
+
+def test_business_dimension_stream_takes_up_new_listings(spark, scratch):
+    odd = data_dir("odd")
+    checkin_files = _split_export(spark, odd, "checkins", f"{scratch}/staged_checkins", 3)
+    tip_files = _split_export(spark, odd, "tips", f"{scratch}/staged_tips", 2)
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    listing = spark.read.parquet(f"{odd}/businesses.parquet")
+    first = listing.where(F.crc32("business_id") % 2 == 0).withColumn("name", F.lit("old name"))
+    first.write.parquet(f"{source}/businesses.parquet")
+    _arrive(checkin_files[:1], source, "checkins")
+    _arrive(tip_files[:1], source, "tips")
+    early = facts.stream_business_dimension(spark, source, work=work, files_per_batch=1)
+    assert early.count() == first.count()
+    assert {r[0] for r in early.select("name").distinct().collect()} == {"old name"}
+
+    listing.write.mode("overwrite").parquet(f"{source}/businesses.parquet")
+    _arrive(checkin_files[1:], source, "checkins")
+    _arrive(tip_files[1:], source, "tips")
+    expected = spark_rows(build_business_dimension(spark, odd))
+    assert_same_rows(spark_rows(facts.stream_business_dimension(spark, source, work=work, files_per_batch=1)), expected)
+    assert_same_rows(spark_rows(facts.read_business_dimension(spark, work)), expected)
+
+    first.write.mode("overwrite").parquet(f"{source}/businesses.parquet")  # a new listing and nothing else
+    late = facts.stream_business_dimension(spark, source, work=work)
+    assert late.count() == first.count()
