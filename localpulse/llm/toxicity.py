@@ -85,28 +85,26 @@ class ToxicityModel:
 def _fit_softmax(owners, buckets, labels, weights, rng, steps=50, rate=0.3):
     """Embeddings and softmax fitted together, in AdaGrad steps over all words; returns each bucket's pull to class 1.
 
-    ``owners`` and ``buckets`` pair every n-gram's word with its bucket, in order of the words.
+    ``owners`` and ``buckets`` pair every n-gram's word with its bucket, in order of the words. With two classes the
+    errors at both are opposite, so only one number for each n-gram and word has to be gathered in a step.
     """
     used, columns = np.unique(buckets, return_inverse=True)
     table = rng.normal(0, 0.1, (len(used), DIMENSIONS)).astype(np.float32)
     out = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     seen, out_seen = np.full(table.shape, 1e-8, np.float32), np.full(out.shape, 1e-8, np.float32)
-    columns = columns.astype(np.int32)
-    by_bucket = np.argsort(columns, kind="stable").astype(np.int32)
+    by_bucket = np.argsort(columns, kind="stable")
     owners_by_bucket = owners[by_bucket]
     bucket_starts = np.searchsorted(columns[by_bucket], np.arange(len(used)))
     word_starts = np.searchsorted(owners, np.arange(len(labels)))
-    lengths = np.bincount(owners, minlength=len(labels)).astype(np.float32)[:, None]
-    weights = (weights / weights.sum()).astype(np.float32)[:, None]
+    lengths = np.bincount(owners, minlength=len(labels)).astype(np.float32)
+    weights = (weights / weights.sum()).astype(np.float32)
     for _ in range(steps):
-        mean = np.add.reduceat(table[columns], word_starts) / lengths
-        logits = mean @ out
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = odds / odds.sum(axis=1, keepdims=True)
-        error[np.arange(len(labels)), labels] -= 1
-        error *= weights
-        out_slope = mean.T @ error
-        slope = np.add.reduceat((error @ out.T / lengths)[owners_by_bucket], bucket_starts)
+        toward = out[:, 1] - out[:, 0]
+        logits = np.add.reduceat((table @ toward)[columns], word_starts) / lengths
+        error = weights * (1 / (1 + np.exp(-np.clip(logits, -50, 50))) - labels)
+        errors = np.add.reduceat((error / lengths)[owners_by_bucket], bucket_starts)
+        out_slope = np.outer(errors @ table, (-1, 1))
+        slope = np.outer(errors, toward)
         out_seen += out_slope**2
         seen += slope**2
         out -= rate * out_slope / np.sqrt(out_seen)
