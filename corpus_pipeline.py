@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes lines that stand on ten sources or more out of the texts; all documents stay."""
+    """Takes lines that stand on ten sources or more, long ones on three, out of the texts; all documents stay."""
     cleaned = line_dedup.remove_boilerplate(docs)
     n_chars = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*docs.columns)

@@ -1,6 +1,7 @@
 """Cross-site boilerplate: lines that stand on many sites are removed from the documents that quote them.
 
-A line's spread is its number of distinct sites. Every line hash gets a HyperLogLog sketch of its sites, and sketches merge
+A line's spread is its number of distinct sites. Short phrases recur on unrelated sites by chance, so they need many; a
+passage of more than 50 words does not, so a few are enough for it. Every line hash gets a HyperLogLog sketch of its sites, and sketches merge
 while they are aggregated, so a line that half of all documents share costs no more than its sketch. Estimates near the
 threshold are replaced by exact counts before anything is removed.
 """
@@ -15,14 +16,20 @@ from localpulse.sources.staging import stage
 SKETCH_BITS = 10
 BAND = 0.2  # estimates this near the threshold are counted exactly; over six standard errors of the sketch
 LEAST_SITES = 10
+LONG_LINE_WORDS = 50
+LEAST_SITES_LONG = 3  # for lines of more words than that
 
 
 def _lines(documents: DataFrame, site_column: str) -> DataFrame:
-    """``document, site, position, line`` for every line that isn't blank; ``line`` is a hash without case and outer space."""
+    """``document, site, doc_id, position, long, line`` for every line that isn't blank.
+
+    ``line`` is a hash without case and outer space; ``long`` tells whether the line has more than ``LONG_LINE_WORDS`` words.
+    """
     return (
         documents.select(_document(), F.col(site_column).alias("site"), "doc_id", F.posexplode(F.split("text", "\n")))
         .select("document", "site", "doc_id", F.col("pos").alias("position"), F.lower(F.trim("col")).alias("line"))
         .where(F.col("line") != "")
+        .withColumn("long", F.size(F.split("line", r"\s+")) > LONG_LINE_WORDS)
         .withColumn("line", F.xxhash64("line"))
     )
 
@@ -31,24 +38,31 @@ def _document() -> Column:
     return F.xxhash64("doc_id", "text").alias("document")
 
 
-def spread_lines(documents: DataFrame, site_column: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
+def spread_lines(
+    documents: DataFrame,
+    site_column: str = "source",
+    least_sites: int = LEAST_SITES,
+    least_sites_long: int = LEAST_SITES_LONG,
+) -> DataFrame:
     """``line, first``: hashes of lines on at least ``least_sites`` sites, and where each one stands first.
 
+    Lines of more than ``LONG_LINE_WORDS`` words need only ``least_sites_long`` sites.
     ``first`` has the smallest ``doc_id`` and position. Documents without a site add none.
     """
     lines = _lines(documents, site_column)
     sketched = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
         F.min(F.struct("doc_id", "position")).alias("first"),
+        F.when(F.first("long"), least_sites_long).otherwise(least_sites).alias("least"),
     )
-    wide = stage(sketched.where(F.col("sites") >= (1 - BAND) * least_sites), "lines")
-    near = wide.where(F.col("sites") <= (1 + BAND) * least_sites)
+    wide = stage(sketched.where(F.col("sites") >= (1 - BAND) * F.col("least")), "lines")
+    near = wide.where(F.col("sites") <= (1 + BAND) * F.col("least"))
     exact = (
         lines.where(F.col("site").isNotNull()).join(near.select("line"), "line", "left_semi")
         .select("line", "site").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n"))
     )
-    enough = near.join(exact.where(F.col("n") >= least_sites), "line", "left_semi")
-    return wide.where(F.col("sites") > (1 + BAND) * least_sites).unionByName(enough).select("line", "first")
+    enough = near.join(exact, "line").where(F.col("n") >= F.col("least")).select(*near.columns)
+    return wide.where(F.col("sites") > (1 + BAND) * F.col("least")).unionByName(enough).select("line", "first")
 
 
 def remove_boilerplate(

@@ -114,7 +114,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents without the lines that stand on ten sources or more."""
+    """Documents without the lines that stand on ten sources or more, or on three if they are long."""
     return line_dedup.remove_boilerplate(_table(spark, sf_dir, "documents"))
 
 

@@ -192,6 +192,21 @@ def test_boilerplate_goes_from_all_but_its_first_document(spark):
     assert few.where("removed_lines > 0").count() == 0
 
 
+def test_long_passages_need_few_sites(spark):
+    passages = {n: " ".join(f"passage{n}word{i}" for i in range(51)) for n in range(2, 10)}  # by number of sites
+    short = " ".join(f"somewhat-shorter-passage{i}" for i in range(49))
+    rows = [
+        (100 * n + site, f"Page {n} {site}\n{passage}\n{n} {short}", f"site{site}", 0)
+        for n, passage in passages.items() for site in range(n)
+    ]
+    got = {r.doc_id: r for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for doc_id, text, _, _ in rows:
+        n, site = divmod(doc_id, 100)
+        repeated = n >= 3 and site > 0
+        assert got[doc_id].text == (text.replace(passages[n] + "\n", "") if repeated else text)
+        assert got[doc_id].removed_lines == repeated
+
+
 def test_fingerprints_recognise_edits(spark):
     rng = random.Random(1)
     one, two = _prose(rng, 600, 3000), _prose(rng, 600, 3000)
