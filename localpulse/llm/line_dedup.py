@@ -66,15 +66,18 @@ def spread_lines(
 
 
 def remove_boilerplate(
-    documents: DataFrame, site_column: str = "source", least_sites: int = LEAST_SITES, largest_share: float = 0.5
+    documents: DataFrame,
+    site_column: str = "source",
+    least_sites: int = LEAST_SITES,
+    least_sites_long: int = LEAST_SITES_LONG,
 ) -> DataFrame:
     """``documents`` with boilerplate lines taken out of ``text``, and the new column ``removed_lines``.
 
-    A line's first place in the corpus keeps it, so no content is lost altogether. A document that would lose more than
-    ``largest_share`` of its characters is a copy rather than a page with boilerplate: it is left whole, for document
-    deduplication to judge. NULL and empty texts and blank lines stay as they are.
+    A line's first place in the corpus keeps it, so no content is lost altogether. A document that
+    would have no line left is a copy rather than a page with boilerplate: it is left whole, for document deduplication to
+    judge. NULL and empty texts and blank lines stay as they are.
     """
-    spread = stage(spread_lines(documents, site_column, least_sites), "boilerplate")
+    spread = stage(spread_lines(documents, site_column, least_sites, least_sites_long), "boilerplate")
     repeated = _lines(documents, site_column).join(spread, "line")
     repeated = repeated.where(~F.struct("doc_id", "position").eqNullSafe(F.col("first")))
     drops = repeated.groupBy("document").agg(F.collect_set("position").alias("drop"))
@@ -87,7 +90,7 @@ def remove_boilerplate(
         F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n"
     )
     cleaned = joined.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
-    changed = F.col("_kept").isNotNull() & (F.length("_kept") >= (1 - largest_share) * F.length("text"))
+    changed = F.col("_kept").isNotNull() & (F.trim(F.translate("_kept", "\n", " ")) != "")
     return cleaned.select(
         *[F.when(changed, F.col("_kept")).otherwise(F.col("text")).alias("text") if c == "text" else c for c in columns],
         F.when(changed, F.size("_drop")).otherwise(0).alias("removed_lines"),

@@ -192,6 +192,15 @@ def test_boilerplate_goes_from_all_but_its_first_document(spark):
     assert few.where("removed_lines > 0").count() == 0
 
 
+def test_boilerplate_goes_from_pages_with_little_text_of_their_own(spark):
+    shared = ["A notice that is much longer than the page", "Another notice of that kind, and longer still"]
+    texts = ["\n".join([shared[0], f"page {i}", " ", shared[1]]) for i in range(24)] + ["\n".join([*shared, " "])]
+    got = {r.doc_id: r for r in line_dedup.remove_boilerplate(_documents(spark, texts)).collect()}
+    assert got[0].text == texts[0] and got[0].removed_lines == 0
+    assert all(got[i].text == f"page {i}\n " and got[i].removed_lines == 2 for i in range(1, 24))
+    assert got[24].text == texts[24] and got[24].removed_lines == 0  # nothing but repeated lines
+
+
 def test_long_passages_need_few_sites(spark):
     passages = {n: " ".join(f"passage{n}word{i}" for i in range(51)) for n in range(2, 10)}  # by number of sites
     short = " ".join(f"somewhat-shorter-passage{i}" for i in range(49))
