@@ -9,8 +9,10 @@ The steps, none of which needs the pairs within a group:
 
 1. One pass over the texts makes each document's shingle set and keeps a hash of the set, the half keys and a sketch.
 2. Documents with equal sets form a class; its smallest id stands for it from here on.
-3. Each table key links its documents to its smallest one. Links whose sketches show no likeness are dropped, and what
-   stays connected is a cluster: a set of documents among which links are possible.
+3. Each table key links its documents to its smallest one, unless their sketches show no likeness. Documents that aren't
+   very like it may have near-duplicates that are less like it still, so they stay in the key's pool, choose the next
+   smallest one among themselves, and so on until none is left over. What is connected is a cluster: a set of documents
+   among which links are possible.
 4. The whole texts of each cluster's documents are compared exactly. Clusters that are too large for one task are cut
    into blocks, and the cluster's smallest document is in every block. What a block links to it is settled; only
    documents that stay unsettled are compared with the other blocks too, each pair of blocks in a task of its own.
@@ -36,6 +38,8 @@ HALF_KEYS = 9  # in each of the two collections
 HALF_WIDTH = 2  # minhashes in a half key
 SKETCH_BINS = 128
 CLUSTER_LIKENESS = 0.45  # sketches less alike than this don't join a cluster; true links are at 0.8
+SETTLED_LIKENESS = 0.7  # near-duplicates of a document this like its leader are linked to that leader as well
+POOL_DOCUMENTS = 10_000  # compared in one task
 BLOCK_DOCUMENTS = 1500
 BLOCK_SHINGLES = 3_000_000
 
@@ -105,15 +109,66 @@ def signatures(documents: DataFrame, words: int, id_column: str = "doc_id", text
     )
 
 
-def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keeps the pairs whose sketches agree on enough of the ranges that either of them fills."""
+def _likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The share of the ranges filled by either sketch on which both agree, for each row."""
+    filled = ((left | right) > 0).sum(axis=-1)
+    return ((left == right) & (left > 0)).sum(axis=-1) / np.maximum(filled, 1)
+
+
+def _sketches(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, SKETCH_BINS)
+
+
+def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whether each document is linked to its leader, and the keys in whose pools it stays."""
     for pairs in batches:
-        left, right = (
-            np.frombuffer(b"".join(pairs[c]), np.uint8).reshape(-1, SKETCH_BINS) for c in ("sketch", "leader_sketch")
-        )
-        filled = ((left | right) > 0).sum(axis=1)
-        equal = ((left == right) & (left > 0)).sum(axis=1)
-        yield pairs.loc[equal >= CLUSTER_LIKENESS * filled, ["id", "leader"]]
+        alike = _likeness(_sketches(pairs["sketch"]), _sketches(pairs["leader_sketch"]))
+        pairs["linked"] = alike >= CLUSTER_LIKENESS
+        pairs["keys"] = pairs["keys"].where(alike < SETTLED_LIKENESS, None)
+        yield pairs[["id", "leader", "linked", "keys"]]
+
+
+def pool_links(sketches: np.ndarray) -> list[tuple[int, int]]:
+    """``document, leader`` as row numbers: the first row leads those like it, and the rows it doesn't settle go on."""
+    links, rest = [], np.arange(len(sketches))
+    while len(rest) > 1:
+        leader, rest = rest[0], rest[1:]
+        alike = _likeness(sketches[rest], sketches[leader])
+        links.extend((i, leader) for i in rest[alike >= CLUSTER_LIKENESS])
+        rest = rest[alike < SETTLED_LIKENESS]
+    return links
+
+
+def _link_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pools = batch.column(0)
+        ends, members = pools.offsets.to_numpy(), pools.values
+        ids, sketches = members.field("id"), _sketches(members.field("sketch").to_pylist())
+        links = [
+            (start + i, start + leader)
+            for start, end in zip(ends[:-1], ends[1:]) for i, leader in pool_links(sketches[start:end])
+        ]
+        at = np.array(sorted(set(links)), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(at[:, 0])), ids.take(pa.array(at[:, 1]))], names=["id", "leader"])
+
+
+def _pools(left: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``pool``: the documents left over for each key, by id. Those of a large pool are dealt to blocks, and every two blocks meet."""
+    sizes = left.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    blocks = F.ceil(F.col("n") * 2 / POOL_DOCUMENTS)
+    n_blocks = F.when(F.col("n") <= POOL_DOCUMENTS, F.lit(1).cast("long")).otherwise(blocks)
+    own = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
+    dealt = left.join(sizes.select("key", n_blocks.alias("n_blocks")), "key").select(
+        "id", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"), "n_blocks"
+    )
+    # A block meets itself whenever it meets another one.
+    dealt = dealt.where((F.col("own") != F.col("other")) | (F.col("n_blocks") == 1))
+    return (
+        dealt.join(sketches, "id")
+        .groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("pool"))
+        .select("pool")
+    )
 
 
 def _cluster_links(classes: DataFrame) -> DataFrame:
@@ -125,11 +180,18 @@ def _cluster_links(classes: DataFrame) -> DataFrame:
     )
     shared = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = shared.where(F.col("leader") != F.col("last")).select("key", "leader")
-    pairs = keys.join(shared, "key").where(F.col("id") != F.col("leader")).select("id", "leader").distinct()
+    pairs = keys.join(shared, "key").where(F.col("id") != F.col("leader"))
+    pairs = pairs.groupBy("id", "leader").agg(F.collect_set("key").alias("keys"))
     sketches = classes.select("id", "sketch")
     leaders = classes.select(F.col("id").alias("leader"), F.col("sketch").alias("leader_sketch"))
     kind = dict(classes.dtypes)["id"]
-    return pairs.join(sketches, "id").join(leaders, "leader").mapInPandas(_alike, f"id {kind}, leader {kind}")
+    judged = pairs.join(sketches, "id").join(leaders, "leader").mapInPandas(
+        _judge, f"id {kind}, leader {kind}, linked boolean, keys array<long>"
+    )
+    judged = stage(judged.where(F.col("linked") | F.col("keys").isNotNull()), "judged")
+    left = judged.select("id", F.explode("keys").alias("key"))
+    further = _pools(left, sketches).mapInArrow(_link_pools, f"id {kind}, leader {kind}")
+    return judged.where("linked").select("id", "leader").unionByName(further.distinct())
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -79,6 +79,26 @@ def test_near_duplicate_chains_over_many_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == expected
 
 
+def test_near_duplicates_made_of_common_passages_share_a_cluster(spark, monkeypatch):
+    """With a single table key, every two near-duplicates that have it are connected, whatever else has it."""
+    monkeypatch.setattr(near_duplicates, "HALF_KEYS", 1)
+    rng = random.Random(11)
+    passages = [[f"p{p}w{i}" for i in range(40)] for p in range(16)]
+    texts = []
+    for _ in range(500):
+        words = sum(rng.sample(passages, 3), [])
+        edited = list(words)
+        edited[rng.randrange(10, 110)] = f"x{rng.randrange(9999)}"
+        texts += [" ".join(words), " ".join(edited)]
+    ids = rng.sample(range(10_000), len(texts))
+    signed = near_duplicates.signatures(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"), 5)
+    clusters = near_duplicates.connected_components(near_duplicates._cluster_links(signed), "id", "leader")
+    cluster = {r.node: r.component for r in clusters.collect()}
+    key = {r.id: tuple(r.half_keys[:2]) for r in signed.collect()}
+    pairs = [(a, b) for a, b in zip(ids[::2], ids[1::2]) if key[a] == key[b]]
+    assert len(pairs) > 250 and [p for p in pairs if cluster.get(p[0], p[0]) != cluster.get(p[1], p[1])] == []
+
+
 def test_benchmark_passages_match_a_search_of_every_window(spark):
     rng = random.Random(5)
     items = [_prose(rng, n) for n in (30, 25, 10, 9, 6, 3, 1)] + [None, "", "...", _prose(rng, 12, 3)]
