@@ -1,6 +1,7 @@
 """Document fingerprints from Lempel-Ziv phrases: texts that compress alike share phrases.
 
-A text is parsed from left to right into the shortest phrases that it hasn't had before (LZ78, with words as symbols). The
+A text is parsed from left to right into the shortest phrases that it hasn't had before (LZ78). Symbols are
+words; long words and those with non-ASCII letters are taken by characters, as many scripts have no blanks between words. The
 set of its phrases stands for what a compressor would learn from it, and the smallest phrase hashes of 128 ranges sum the
 set up. The share of ranges on which two fingerprints agree estimates the likeness (Jaccard) of the two phrase sets.
 """
@@ -12,11 +13,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from localpulse.llm.text import SPACED, distinct, mix, word_hashes
+from localpulse.llm.text import SPACED, distinct, mix, span_hashes, text_bytes, word_bounds
 
 RANGES = 128
 _RANGE_STARTS = np.arange(RANGES, dtype=np.uint64) << np.uint64(57)
 EMPTY = "0000" * RANGES
+LONGEST_WORD = 16  # bytes
+
+
+def symbols(text: str | None) -> np.ndarray:
+    """Hashes of the text's words, and of the characters of words that are long or not ASCII, in order."""
+    data = text_bytes(text)
+    starts, ends = word_bounds(data, SPACED)
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    foreign = np.append(0, np.cumsum(data >= 128))
+    split = (ends - starts > LONGEST_WORD) | (foreign[ends] > foreign[starts])
+    if split.any():
+        edges = np.zeros(len(data) + 1, np.int8)
+        edges[starts[split]], edges[ends[split]] = 1, -1
+        inside = np.cumsum(edges[:-1], dtype=np.int8) > 0
+        characters = np.flatnonzero(inside & (data & 0xC0 != 0x80))
+        lead = data[characters]
+        sizes = 1 + (lead >= 0xC0).astype(np.int64) + (lead >= 0xE0) + (lead >= 0xF0)
+        starts, ends = np.append(starts[~split], characters), np.append(ends[~split], characters + sizes)
+        order = np.argsort(starts)
+        starts, ends = starts[order], ends[order]
+    return span_hashes(data, starts, ends)
 
 
 def phrases(symbols: list[int]) -> set[int]:
@@ -33,7 +56,7 @@ def phrases(symbols: list[int]) -> set[int]:
 
 def fingerprint(text: str | None) -> str:
     """Four hexadecimal digits for each range; all zero for texts without words. A-Z count as lower case."""
-    found = phrases(word_hashes(text, SPACED).tolist())
+    found = phrases(symbols(text).tolist())
     if not found:
         return EMPTY
     hashes = distinct(mix(np.fromiter(found, np.uint64, len(found))))

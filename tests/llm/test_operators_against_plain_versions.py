@@ -11,11 +11,12 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from localpulse.llm import decontamination, licenses, line_dedup, near_duplicates, packing, quality, sharding, toxicity, warc
-from localpulse.llm.fingerprints import EMPTY, fingerprint, with_fingerprint
+from localpulse.llm.fingerprints import EMPTY, fingerprint, likeness, with_fingerprint
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
 
@@ -246,6 +247,14 @@ def test_fingerprints_recognise_edits(spark):
     assert fingerprint(one) == fingerprint(one) != fingerprint(two) and fingerprint(None) == fingerprint(" ") == EMPTY
 
 
+def test_fingerprints_recognise_edits_of_texts_without_blanks():
+    rng = random.Random(4)
+    words = ["".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(rng.randrange(1, 4))) for _ in range(300)]
+    one, two = ("".join(rng.choices(words, k=800)) for _ in range(2))
+    near, far = likeness(pd.Series([fingerprint(one)] * 2), pd.Series([fingerprint(one[:1000] + two[:500]), fingerprint(two)]))
+    assert near > 0.3 and near > far + 0.15
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_classifiers_on_held_out_texts(spark, kind):
     # Made-up stand-ins: "zork" with various endings marks a bad text, as a misspelt insult or junk would.
