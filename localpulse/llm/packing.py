@@ -10,6 +10,7 @@ looks up their places.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -31,15 +32,18 @@ def _encoding(path: str):
 
     with open(path, "rb") as ranks:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as tokenizer:
+        special = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special)
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, length: int = 1024) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's token ids and an end mark, cut where they exceed ``length``.
 
-    ``vocabulary`` is a file of byte-level BPE ranks that every executor can read. All pieces but a document's first one
+    ``vocabulary`` is a file of byte-level BPE ranks that every executor can read; the tokenizer's JSON file of the same name
+    lies beside it and lists the special tokens. All pieces but a document's first one
     are full. ``ids`` holds unsigned 32-bit little-endian numbers. A NULL text is an empty one: it has the end mark only.
-    Special tokens in a text are ordinary text.
+    A special token in a text has its one id.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -47,7 +51,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, length: int = 1024) -> D
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoding.encode_ordinary(text or "") + [END_OF_DOCUMENT], "<u4")
+                ids = np.array(encoding.encode(text or "", allowed_special="all") + [END_OF_DOCUMENT], "<u4")
                 ends = range(len(ids) % length or length, len(ids) + 1, length)
                 for piece, end in enumerate(ends):
                     start = max(0, end - length)

@@ -5,8 +5,10 @@ Words are drawn from small vocabularies, so that copies, shared passages and tie
 
 from __future__ import annotations
 
+import base64
 import collections
 import hashlib
+import json
 import random
 import re
 
@@ -145,6 +147,16 @@ def test_licence_names_match_a_word_search(spark):
     assert [n.label for n in got[len(texts)].notices] == ["apache-2.0"] and got[len(texts)].notices[0].match == pytest.approx(1)
 
 
+def test_special_tokens_in_texts_have_one_id(spark, scratch):
+    # A made-up vocabulary of single bytes with one special token.
+    with open(f"{scratch}/bytes.tiktoken", "wb") as ranks:
+        ranks.writelines(base64.b64encode(bytes([b])) + b" %d\n" % b for b in range(256))
+    with open(f"{scratch}/bytes.json", "w") as tokenizer:
+        json.dump({"added_tokens": [{"id": 256, "content": "<|endoftext|>"}]}, tokenizer)
+    row = packing.token_pieces(_documents(spark, ["a<|endoftext|>b"]), f"{scratch}/bytes.tiktoken").first()
+    assert np.frombuffer(row.ids, "<u4").tolist() == [97, 256, 98, packing.END_OF_DOCUMENT] and row.length == 4
+
+
 def test_packing_is_gapless_and_as_tight_as_plain_best_fit(spark):
     rng = random.Random(9)
     lengths = [rng.choice([rng.randrange(1, 101), 100, 33, 50, 7]) for _ in range(700)]
