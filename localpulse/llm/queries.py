@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from localpulse.llm import (
     decontamination,
+    exact_search,
     licenses,
     line_dedup,
     near_duplicates,
@@ -18,6 +19,7 @@ from localpulse.llm import (
     sharding,
     toxicity,
     warc,
+    whitening,
 )
 from localpulse.session import work_root
 
@@ -141,3 +143,14 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the highest inner products with every fiftieth embedding, of all others."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return exact_search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the table's 16 leading principal components, scaled to a variance of 1."""
+    return whitening.whiten(_table(spark, sf_dir, "embeddings"))
