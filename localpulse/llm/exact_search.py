@@ -136,8 +136,7 @@ def top_inner_products(
 
     # The longest candidates give every query its first floor.
     longest = candidates.agg(F.min("chunk")).first()[0] or 0
-    blocks = asked.select("block").distinct()
-    first = blocks.withColumn("chunk", F.lit(longest))
+    first = stage(asked.select("block").distinct().withColumn("chunk", F.lit(longest)), "pairs")
     head = stage(search_pairs(asked.withColumn("floor", F.lit(-math.inf)), candidates, first, search, _RESULT), "first")
     floors = head.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least")).where(F.col("n") >= k)
     floors = floors.select(F.col("query_id").alias("id"), F.col("least").cast("double").alias("least"))

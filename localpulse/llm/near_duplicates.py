@@ -10,9 +10,10 @@ The steps, none of which needs the pairs within a group:
 1. One pass over the texts makes each document's shingle set and keeps a hash of the set, the half keys and a sketch.
 2. Documents with equal sets form a class; its smallest id stands for it from here on.
 3. Each table key links its documents to its smallest one, unless their sketches show no likeness. Documents that aren't
-   very like it may have near-duplicates that are less like it still, so they stay in the key's pool, choose the next
-   smallest one among themselves, and so on until none is left over. What is connected is a cluster: a set of documents
-   among which links are possible.
+   very like it may have near-duplicates that are less like it still, so they stay in the key's pool. A pool whose documents
+   are connected already is done. In the others, documents choose the next smallest one among themselves, and so on until
+   none is left over; a link is kept only if it connects what wasn't connected. What is connected is a cluster: a set of
+   documents among which links are possible.
 4. The whole texts of each cluster's documents are compared exactly. Clusters that are too large for one task are cut
    into blocks, and the cluster's smallest document is in every block. What a block links to it is settled; only
    documents that stay unsettled are compared with the other blocks too, each pair of blocks in a task of its own.
@@ -39,7 +40,7 @@ HALF_WIDTH = 2  # minhashes in a half key
 SKETCH_BINS = 128
 CLUSTER_LIKENESS = 0.45  # sketches less alike than this don't join a cluster; true links are at 0.8
 SETTLED_LIKENESS = 0.7  # near-duplicates of a document this like its leader are linked to that leader as well
-POOL_DOCUMENTS = 10_000  # compared in one task
+POOL_DOCUMENTS = 10_000  # compared in one task; larger pools are divided
 BLOCK_DOCUMENTS = 1500
 BLOCK_SHINGLES = 3_000_000
 
@@ -128,13 +129,19 @@ def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pairs[["id", "leader", "linked", "keys"]]
 
 
-def pool_links(sketches: np.ndarray) -> list[tuple[int, int]]:
-    """``document, leader`` as row numbers: the first row leads those like it, and the rows it doesn't settle go on."""
-    links, rest = [], np.arange(len(sketches))
-    while len(rest) > 1:
+def pool_links(sketches: np.ndarray, parts: np.ndarray) -> list[tuple[int, int]]:
+    """``document, leader`` as row numbers: at most one link fewer than there are ``parts``, which number what is connected.
+
+    The first row leads those like it, and the rows that it doesn't settle go on without it.
+    """
+    links, parts, rest = [], parts.copy(), np.arange(len(sketches))
+    while len(rest) > 1 and (parts[rest] != parts[rest[0]]).any():
         leader, rest = rest[0], rest[1:]
         alike = _likeness(sketches[rest], sketches[leader])
-        links.extend((i, leader) for i in rest[alike >= CLUSTER_LIKENESS])
+        linked = rest[(alike >= CLUSTER_LIKENESS) & (parts[rest] != parts[leader])]
+        joined, first = np.unique(parts[linked], return_index=True)
+        links.extend((i, leader) for i in linked[first])
+        parts[np.isin(parts, joined)] = parts[leader]
         rest = rest[alike < SETTLED_LIKENESS]
     return links
 
@@ -144,31 +151,41 @@ def _link_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pools = batch.column(0)
         ends, members = pools.offsets.to_numpy(), pools.values
         ids, sketches = members.field("id"), _sketches(members.field("sketch").to_pylist())
+        parts = np.unique(members.field("cluster").to_numpy(zero_copy_only=False), return_inverse=True)[1]
         links = [
             (start + i, start + leader)
-            for start, end in zip(ends[:-1], ends[1:]) for i, leader in pool_links(sketches[start:end])
+            for start, end in zip(ends[:-1], ends[1:]) for i, leader in pool_links(sketches[start:end], parts[start:end])
         ]
         at = np.array(sorted(set(links)), np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(at[:, 0])), ids.take(pa.array(at[:, 1]))], names=["id", "leader"])
 
 
-def _pools(left: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``pool``: the documents left over for each key, by id. Those of a large pool are dealt to blocks, and every two blocks meet."""
-    sizes = left.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    blocks = F.ceil(F.col("n") * 2 / POOL_DOCUMENTS)
-    n_blocks = F.when(F.col("n") <= POOL_DOCUMENTS, F.lit(1).cast("long")).otherwise(blocks)
-    own = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
-    dealt = left.join(sizes.select("key", n_blocks.alias("n_blocks")), "key").select(
-        "id", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"), "n_blocks"
-    )
-    # A block meets itself whenever it meets another one.
-    dealt = dealt.where((F.col("own") != F.col("other")) | (F.col("n_blocks") == 1))
-    return (
-        dealt.join(sketches, "id")
-        .groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("pool"))
-        .select("pool")
-    )
+def _open_pools(left: DataFrame) -> DataFrame:
+    """``key, n`` of the keys whose documents are in several clusters."""
+    sizes = left.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+    return sizes.where(F.col("low") != F.col("high")).select("key", "n")
+
+
+def _split_pools(left: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id, cluster, key`` of the pools that aren't connected yet, each with at most ``POOL_DOCUMENTS`` documents.
+
+    Documents of a larger pool form new ones, one for each half key that some but not all of them have. Near-duplicates share
+    two thirds of their half keys on average, so they meet again in many of these. A pool that no half key divides stays as it is.
+    """
+    done = None
+    while True:
+        sized = stage(left.join(_open_pools(left), "key"), "pools")
+        fitting = sized.where(F.col("n") <= POOL_DOCUMENTS).select("id", "cluster", "key")
+        done = fitting if done is None else done.unionByName(fitting)
+        large = sized.where(F.col("n") > POOL_DOCUMENTS)
+        if large.isEmpty():
+            return done
+        halves = large.join(classes.select("id", F.explode("half_keys").alias("half")), "id")
+        shared = halves.groupBy("key", "half").agg(F.count(F.lit(1)).alias("n_half"), F.first("n").alias("n"))
+        dividing = shared.where(F.col("n_half").between(2, F.col("n") - 1)).select("key", "half")
+        whole = large.join(dividing, "key", "left_anti").select("id", "cluster", "key")
+        done = done.unionByName(whole)
+        left = halves.join(dividing, ["key", "half"]).select("id", "cluster", F.xxhash64("key", "half").alias("key"))
 
 
 def _cluster_links(classes: DataFrame) -> DataFrame:
@@ -180,7 +197,7 @@ def _cluster_links(classes: DataFrame) -> DataFrame:
     )
     shared = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = shared.where(F.col("leader") != F.col("last")).select("key", "leader")
-    pairs = keys.join(shared, "key").where(F.col("id") != F.col("leader"))
+    pairs = keys.join(shared.hint("merge"), "key").where(F.col("id") != F.col("leader"))  # shared keys grow with the corpus
     pairs = pairs.groupBy("id", "leader").agg(F.collect_set("key").alias("keys"))
     sketches = classes.select("id", "sketch")
     leaders = classes.select(F.col("id").alias("leader"), F.col("sketch").alias("leader_sketch"))
@@ -189,9 +206,13 @@ def _cluster_links(classes: DataFrame) -> DataFrame:
         _judge, f"id {kind}, leader {kind}, linked boolean, keys array<long>"
     )
     judged = stage(judged.where(F.col("linked") | F.col("keys").isNotNull()), "judged")
-    left = judged.select("id", F.explode("keys").alias("key"))
-    further = _pools(left, sketches).mapInArrow(_link_pools, f"id {kind}, leader {kind}")
-    return judged.where("linked").select("id", "leader").unionByName(further.distinct())
+    links = judged.where("linked").select("id", "leader")
+    clusters = connected_components(links, "id", "leader").withColumnRenamed("node", "id")
+    left = judged.select("id", F.explode("keys").alias("key")).join(clusters, "id", "left")
+    left = left.select("id", F.coalesce("component", "id").alias("cluster"), "key")
+    pools = _split_pools(left, classes).join(sketches, "id").groupBy("key")
+    pools = pools.agg(F.sort_array(F.collect_list(F.struct("id", "cluster", "sketch"))).alias("pool")).select("pool")
+    return links.unionByName(pools.mapInArrow(_link_pools, f"id {kind}, leader {kind}").distinct())
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:

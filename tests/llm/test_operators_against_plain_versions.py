@@ -296,3 +296,55 @@ def test_digest_is_base32(spark):
 
     row = spark.range(1).select(warc.base32_sha1(F.lit("abc"))).first()
     assert row[0] == base64.b32encode(hashlib.sha1(b"abc").digest()).decode()
+
+
+def _alike(rng, n, shared):
+    """Sketches that agree on about ``shared`` of their ranges."""
+    base = rng.integers(1, 255, near_duplicates.SKETCH_BINS)
+    own = rng.integers(1, 255, (n, len(base)))
+    return np.where(rng.random(own.shape) < shared**0.5, base, own).astype(np.uint8)
+
+
+def test_pools_give_a_link_for_each_document_at_most():
+    rng = np.random.default_rng(7)
+    sketches = np.vstack([_alike(rng, 400, 0.55), _alike(rng, 300, 0.9), _alike(rng, 50, 0.1)])
+    sketches = sketches[rng.permutation(len(sketches))]
+    links = near_duplicates.pool_links(sketches, np.arange(len(sketches)))
+    group = list(range(len(sketches)))
+    likeness_ = [near_duplicates._likeness(sketches, s) for s in sketches]
+
+    def component(edges):
+        near = collections.defaultdict(list)
+        for a, b in edges:
+            near[a].append(b)
+            near[b].append(a)
+        found = dict()
+        for root in group:
+            waiting = [root] if root not in found else []
+            while waiting:
+                node = waiting.pop()
+                if node not in found:
+                    found[node] = root
+                    waiting.extend(near[node])
+        return found
+
+    every = [(i, j) for i in group for j in range(i) if likeness_[i][j] >= near_duplicates.CLUSTER_LIKENESS]
+    assert len(every) > 10_000 and len(links) < len(sketches)
+    assert component(links) == component(every)
+    assert near_duplicates.pool_links(sketches, np.zeros(len(sketches), int)) == []
+
+
+def test_large_pools_are_divided_and_near_duplicates_stay_together(spark, monkeypatch):
+    """A few common passages give most documents the same keys; pools of 50 hold them all the same."""
+    monkeypatch.setattr(near_duplicates, "POOL_DOCUMENTS", 50)
+    rng = random.Random(13)
+    passages = [[f"p{p}w{i}" for i in range(60)] for p in range(6)]
+    texts = []
+    for i in range(300):
+        words = rng.choice(passages) + [f"own{i}w{n}" for n in range(60)]
+        edited = list(words)
+        edited[rng.randrange(10, 110)] = "x"
+        texts += [" ".join(words), " ".join(edited)]
+    found = near_duplicates.near_duplicates(_documents(spark, texts))
+    components = {r.doc_id: r.component_id for r in found.collect()}
+    assert [components[i] for i in range(len(texts))] == [i // 2 * 2 for i in range(len(texts))]
