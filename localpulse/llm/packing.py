@@ -13,12 +13,14 @@ import base64
 import json
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from localpulse.sources.staging import stage
 
@@ -27,31 +29,41 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_OF_DOCUMENT = 2
 
 
-def _encoding(path: str):
+def _encoder(path: str) -> Callable[[str], list[int]]:
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, "rb") as ranks:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks)}
-    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as tokenizer:
+    tokenizer_file = f"{os.path.splitext(path)[0]}.json"
+    with open(tokenizer_file, encoding="utf-8") as tokenizer:
         special = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special)
+    fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on about a million blanks in a row; the slower tokenizer reads them
+            return Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, length: int = 1024) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's token ids and an end mark, cut where they exceed ``length``.
 
     ``vocabulary`` is a file of byte-level BPE ranks that every executor can read; the tokenizer's JSON file of the same name
-    lies beside it and lists the special tokens. All pieces but a document's first one
-    are full. ``ids`` holds unsigned 32-bit little-endian numbers. A NULL text is an empty one: it has the end mark only.
-    A special token in a text has its one id.
+    lies beside it and lists the special tokens. All pieces but a document's first one are full. ``ids`` holds unsigned 32-bit
+    little-endian numbers. A NULL text is an empty one: it has the end mark only. A special token in a text has its one id.
+    Rows that repeat an id, and rows without one, are cut like any others. Other columns are ignored.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(vocabulary)
+        encode = _encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoding.encode(text or "", allowed_special="all") + [END_OF_DOCUMENT], "<u4")
+                ids = np.array(encode(text or "") + [END_OF_DOCUMENT], "<u4")
                 ends = range(len(ids) % length or length, len(ids) + 1, length)
                 for piece, end in enumerate(ends):
                     start = max(0, end - length)
@@ -126,35 +138,46 @@ def plan_best_fit(pieces_of_length: dict[int, int], length: int) -> np.ndarray:
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
+def _numberer(length: int):
+    """Numbers the pieces of each size within the task."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(length + 1, np.int64)
+        for batch in batches:
+            sizes = batch.column(2).to_numpy()
+            order = np.argsort(sizes, kind="stable")
+            ordered, within = sizes[order], np.empty(len(sizes), np.int64)
+            within[order] = np.arange(len(sizes)) - np.searchsorted(ordered, ordered) + seen[ordered]
+            seen += np.bincount(sizes, minlength=length + 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(within)], names=["piece", "task", "size", "within"])
+
+    return number
+
+
 def pack(pieces: DataFrame, length: int = 1024) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: as few sequences of ``length`` as best-fit decreasing needs.
 
-    Sequences have no gaps. Rows whose ``length`` is NULL, below 1 or above the sequence length get no place (NULL).
+    Sequences have no gaps. Rows whose ``length`` is NULL, below 1 or above the sequence length get no place (NULL). Columns
+    that have the names of the new ones already are replaced. Repeated rows get places of their own.
     """
-    numbered = stage(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    numbered = numbered.withColumn("_task", F.shiftright("_row", 33))
-    counts = numbered.groupBy("_task", "length").agg(F.count(F.lit(1)).alias("_n"))
-    fitting = counts.where(F.col("length").between(1, length)).groupBy("length").agg(F.sum("_n"))
-    plan = plan_best_fit({size: n for size, n in fitting.collect()}, length)  # one row for each length at most
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    size = F.when(F.col("length").between(1, length), F.col("length").cast("int")).otherwise(F.lit(0))
+    rows = pieces.select(F.struct(*kept).alias("piece"), F.spark_partition_id().alias("task"), size.alias("size"))
+    schema = StructType([*rows.schema.fields, StructField("within", LongType())])
+    numbered = stage(rows.mapInArrow(_numberer(length), schema), "pieces")
+    counts = numbered.where("size > 0").groupBy("task", "size").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each length at most.
+    plan = plan_best_fit({size: n for size, n in counts.groupBy("size").agg(F.sum("n")).collect()}, length)
     keys = plan[:, 0] << 44 | plan[:, 1]
 
     def look_up(sizes: pd.Series, numbers: pd.Series) -> pd.DataFrame:
-        fits = sizes.between(1, length).to_numpy()
-        sizes, numbers = sizes.fillna(0).to_numpy(np.int64), numbers.to_numpy(np.int64)
-        if not len(plan):
-            return pd.DataFrame({"sequence_id": pd.array([None] * len(sizes), "Int64"), "offset": pd.array([None] * len(sizes), "Int64")})
-        row = plan[np.searchsorted(keys, sizes << 44 | numbers, side="right") - 1]
-        places = pd.DataFrame({"sequence_id": row[:, 3] + numbers - row[:, 1], "offset": row[:, 4]}).astype("Int64")
-        places.loc[~fits] = pd.NA
-        return places
-
-    before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_task", "length", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("_task", "length").orderBy("_row")) - 1
-    ranked = numbered.withColumn("_within", within)
-    same = (ranked["_task"] == starts["_task"]) & ranked["length"].eqNullSafe(starts["length"])
-    joined = ranked.join(starts, same).select(*[ranked[c] for c in pieces.columns], (F.col("_start") + F.col("_within")).alias("_number"))
+        numbers = numbers.to_numpy(np.int64)
+        row = plan[np.searchsorted(keys, sizes.to_numpy(np.int64) << 44 | numbers, side="right") - 1]
+        return pd.DataFrame({"sequence_id": row[:, 3] + numbers - row[:, 1], "offset": row[:, 4]})
+
+    before = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("task", "size", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     place = F.pandas_udf(look_up, "sequence_id long, offset long")
-    return joined.withColumn("_place", place(F.col("length").cast("long"), "_number")).select(
-        *pieces.columns, "_place.sequence_id", "_place.offset"
-    )
+    placed = numbered.join(starts, ["task", "size"]).withColumn("place", place("size", F.col("start") + F.col("within")))
+    nowhere = numbered.where("size = 0").select("piece.*", F.lit(None).cast("long").alias("sequence_id"), F.lit(None).cast("long").alias("offset"))
+    return placed.select("piece.*", "place.sequence_id", "place.offset").unionByName(nowhere)
