@@ -141,6 +141,12 @@ def _marked(read: DataFrame, reader, kind: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
-    """The rows of ``documents`` that share no passage with the benchmark; rows without a ``doc_id`` are checked too."""
-    hit = find_benchmark_passages(documents, benchmark, span).where("contaminated").select("doc_id").distinct()
-    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    """The rows of ``documents`` that share no passage with the benchmark.
+
+    Each row is judged by its own text, whatever its ``doc_id``: rows that repeat an id or have none go only if their own text
+    is hit. Rows with a NULL or empty text stay.
+    """
+    digest = F.sha2("text", 256)  # equal texts are hit alike
+    read = find_benchmark_passages(documents.select(digest.alias("doc_id"), "text"), benchmark, span)
+    hit = read.where("contaminated").select(F.col("doc_id").alias("digest")).distinct()
+    return documents.join(hit, F.sha2(documents["text"], 256) == hit["digest"], "left_anti")
