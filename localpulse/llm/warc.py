@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from localpulse.sources.staging import stage
 
-VERSION = "WARC/1.1\r\n"
+VERSION = "1.1"
 BREAK = "\r\n\r\n"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 RECORDS_PER_FILE = 20_000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _version_line(version: str) -> str:
+    return f"WARC/{version}\r\n"
+
+
 def base32_sha1(payload: Column) -> Column:
     """The upper-case base32 form of a SHA-1 digest: four characters for every five hexadecimal digits."""
     digest = F.sha1(payload)
@@ -49,7 +53,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ")
     header = F.concat_ws(
         "\r\n",
-        F.concat(F.lit(VERSION + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
+        F.concat(F.lit(_version_line(VERSION) + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.lit(f"WARC-Date: {date}"),
@@ -66,7 +70,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
 def _chain(pieces: pd.DataFrame) -> pd.DataFrame:
     """Of one file's pieces, those that don't make up a record alone: with the record that they belong to, if any."""
     pieces = pieces.sort_values(["block", "row"], ignore_index=True)
-    mark = len(VERSION)
+    mark = len(_version_line(VERSION))  # all versions are equally long
     ends = (pieces["size"] + mark).cumsum().to_numpy()
     starts = ends - pieces["size"].to_numpy() - 2 * mark  # of the version line before each piece
     following = np.searchsorted(starts, starts + mark + pieces["record_size"].fillna(-1).to_numpy(np.int64))
@@ -74,8 +78,9 @@ def _chain(pieces: pd.DataFrame) -> pd.DataFrame:
     last = len(pieces)
     jump = np.append(np.where(exact, following, last), last)
     reached = np.zeros(last + 1, bool)
-    if last > 1 and starts[1] == 0:
-        reached[1] = True
+    if last < 2 or starts[1] != 0:
+        raise ValueError(f"{pieces['file'][0]} does not start with a record of the given WARC version")
+    reached[1] = True
     while True:  # after each round, everything within twice as many records of the start is reached
         before = reached.sum()
         reached[jump[np.flatnonzero(reached)]] = True
@@ -95,13 +100,15 @@ def _field(name: str) -> Column:
     return F.nullif(F.regexp_extract("header", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, version: str = VERSION) -> DataFrame:
     """``record_type, record_id, url, payload_digest, refers_to, payload`` of every record in the archives under ``path``.
 
     ``payload`` is the binary body after the HTTP header. Reading a file ends at a record whose stated length doesn't lead
     to another record or to the end of the file. One file's record lengths are followed in one task; payloads never are.
+    All archives must be of the ``version``, "1.0" or "1.1"; a file that starts with anything else is an error.
     """
-    text = spark.read.option("lineSep", VERSION).text(path)
+    mark = _version_line(version)
+    text = spark.read.option("lineSep", mark).text(path)
     header = F.substring_index("value", BREAK, 1)
     pieces = text.select(
         F.col("_metadata.file_path").alias("file"),
@@ -127,7 +134,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     joined = F.aggregate(
         F.slice("parts", 2, F.size("parts")),
         F.element_at("parts", 1)["value"],
-        lambda whole, part: F.concat(whole, F.lit(VERSION).cast("binary"), part["value"]),
+        lambda whole, part: F.concat(whole, F.lit(mark).cast("binary"), part["value"]),
     )
     records = plain.unionByName(torn.select("header", joined.alias("value")))
     block = F.substring(F.col("value"), F.octet_length("header") + len(BREAK) + 1, _field("Content-Length").cast("int"))
