@@ -1,7 +1,6 @@
 """Document fingerprints from Lempel-Ziv phrases: texts that compress alike share phrases.
 
-A text is parsed from left to right into the shortest phrases that it hasn't had before (LZ78). Symbols are
-words; long words and those with non-ASCII letters are taken by characters, as many scripts have no blanks between words. The
+A text is parsed from left to right, character by character, into the shortest phrases that it hasn't had before (LZ78). The
 set of its phrases stands for what a compressor would learn from it, and the smallest phrase hashes of 128 ranges sum the
 set up. The share of ranges on which two fingerprints agree estimates the likeness (Jaccard) of the two phrase sets.
 """
@@ -13,59 +12,71 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from localpulse.llm.text import SPACED, distinct, mix, span_hashes, text_bytes, word_bounds
+from localpulse.llm.text import distinct, mix
 
 RANGES = 128
 _RANGE_STARTS = np.arange(RANGES, dtype=np.uint64) << np.uint64(57)
 EMPTY = "0000" * RANGES
-LONGEST_WORD = 16  # bytes
-
-
-def symbols(text: str | None) -> np.ndarray:
-    """Hashes of the text's words, and of the characters of words that are long or not ASCII, in order."""
-    data = text_bytes(text)
-    starts, ends = word_bounds(data, SPACED)
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    foreign = np.append(0, np.cumsum(data >= 128))
-    split = (ends - starts > LONGEST_WORD) | (foreign[ends] > foreign[starts])
-    if split.any():
-        edges = np.zeros(len(data) + 1, np.int8)
-        edges[starts[split]], edges[ends[split]] = 1, -1
-        inside = np.cumsum(edges[:-1], dtype=np.int8) > 0
-        characters = np.flatnonzero(inside & (data & 0xC0 != 0x80))
-        lead = data[characters]
-        sizes = 1 + (lead >= 0xC0).astype(np.int64) + (lead >= 0xE0) + (lead >= 0xF0)
-        starts, ends = np.append(starts[~split], characters), np.append(ends[~split], characters + sizes)
-        order = np.argsort(starts)
-        starts, ends = starts[order], ends[order]
-    return span_hashes(data, starts, ends)
-
-
-def phrases(symbols: list[int]) -> set[int]:
-    """Hashes of the text's phrases, each the shortest one not seen before. The end of a text may repeat a phrase."""
-    seen: set[int] = set()
-    phrase = 0
-    for symbol in symbols:
-        phrase = (phrase >> 1) ^ symbol
-        if phrase not in seen:
-            seen.add(phrase)
-            phrase = 0
-    return seen
+STRETCH = 1 << 16  # characters read at once
+_CODE_BITS = 21  # of a character's number in Unicode
 
+# Phrases are numbered from 1 and kept by their last step: the phrase before it (0 for none), shifted, plus a character.
+Phrases = dict[int, int]
 
-def fingerprint(text: str | None) -> str:
-    """Four hexadecimal digits for each range; all zero for texts without words. A-Z count as lower case."""
-    found = phrases(symbols(text).tolist())
-    if not found:
+
+def _parse(text: str, phrases: Phrases, last: int = 0) -> int:
+    """Adds the text's phrases, the first one going on from the known phrase ``last``; returns the one open at the end.
+
+    A-Z count as lower case.
+    """
+    find = phrases.get
+    for start in range(0, len(text), STRETCH):
+        characters = np.frombuffer(text[start : start + STRETCH].encode("utf-32-le", "surrogatepass"), np.uint32)
+        lower = characters + np.uint32(32) * ((characters >= 65) & (characters <= 90))
+        for character in lower.tolist():
+            step = last + character
+            last = find(step)
+            if last is None:
+                phrases[step] = len(phrases) + 1 << _CODE_BITS
+                last = 0
+    return last
+
+
+def _sum_up(phrases: Phrases) -> str:
+    if not phrases:
         return EMPTY
-    hashes = distinct(mix(np.fromiter(found, np.uint64, len(found))))
+    steps = np.fromiter(phrases, np.uint64, len(phrases))
+    before, characters = (steps >> np.uint64(_CODE_BITS)).astype(np.int64), steps & np.uint64((1 << _CODE_BITS) - 1)
+    hashes = np.zeros(len(steps), np.uint64)
+    rows, at = np.arange(len(steps)), np.arange(len(steps))
+    while len(rows):  # from each phrase's last character to its first
+        hashes[rows] = mix(hashes[rows] + characters[at] + np.uint64(1))
+        going = before[at] > 0
+        rows, at = rows[going], before[at][going] - 1
+    hashes = distinct(hashes)
     first = np.searchsorted(hashes, _RANGE_STARTS)
     filled = first < np.append(first[1:], len(hashes))
     values = hashes[np.minimum(first, len(hashes) - 1)] % np.uint64(65535) + np.uint64(1)
     return np.where(filled, values, 0).astype(">u2").tobytes().hex()
 
 
+def fingerprint(text: str | None) -> str:
+    """Four hexadecimal digits for each range; all zero for NULL and empty texts."""
+    return version_fingerprints(text or "", [""])[0]
+
+
+def version_fingerprints(beginning: str, endings: list[str]) -> list[str]:
+    """The fingerprints of versions of a text that differ in their ``endings`` only; what they share is parsed once."""
+    shared: Phrases = {}
+    last = _parse(beginning, shared)
+    found = []
+    for ending in endings:
+        phrases = dict(shared)
+        _parse(ending, phrases, last)
+        found.append(_sum_up(phrases))
+    return found
+
+
 def likeness(left: pd.Series, right: pd.Series) -> np.ndarray:
     """From 0 to 1 for each pair of fingerprints; 1 for those of equal texts, empty ones included."""
     a, b = (np.frombuffer(bytes.fromhex("".join(s.fillna(EMPTY))), ">u2").reshape(-1, RANGES) for s in (left, right))

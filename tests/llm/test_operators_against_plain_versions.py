@@ -5,20 +5,20 @@ Words are drawn from small vocabularies, so that copies, shared passages and tie
 
 from __future__ import annotations
 
-import base64
 import collections
 import hashlib
-import json
+import os
 import random
 import re
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from localpulse.llm import decontamination, licenses, line_dedup, near_duplicates, packing, quality, sharding, toxicity, warc
-from localpulse.llm.fingerprints import EMPTY, fingerprint, likeness, with_fingerprint
+from localpulse.llm.fingerprints import EMPTY, fingerprint, likeness, version_fingerprints, with_fingerprint
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
 
@@ -147,14 +147,38 @@ def test_licence_names_match_a_word_search(spark):
     assert [n.label for n in got[len(texts)].notices] == ["apache-2.0"] and got[len(texts)].notices[0].match == pytest.approx(1)
 
 
-def test_special_tokens_in_texts_have_one_id(spark, scratch):
-    # A made-up vocabulary of single bytes with one special token.
-    with open(f"{scratch}/bytes.tiktoken", "wb") as ranks:
-        ranks.writelines(base64.b64encode(bytes([b])) + b" %d\n" % b for b in range(256))
-    with open(f"{scratch}/bytes.json", "w") as tokenizer:
-        json.dump({"added_tokens": [{"id": 256, "content": "<|endoftext|>"}]}, tokenizer)
-    row = packing.token_pieces(_documents(spark, ["a<|endoftext|>b"]), f"{scratch}/bytes.tiktoken").first()
-    assert np.frombuffer(row.ids, "<u4").tolist() == [97, 256, 98, packing.END_OF_DOCUMENT] and row.length == 4
+def test_pieces_hold_what_the_tokenizer_gives(spark):
+    """Every script, special tokens and very long runs; needs the folder of public tokenizers that TOKENIZER_DIR names."""
+    tokenizers = pytest.importorskip("tokenizers")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    rng = random.Random(8)
+    scripts = ["abcdefgh .,'", "ABC def 0123", "éßñ øå", "漢字かな。", "приве т", "😀🏽\u200d ", "\t\n\r \u00a0\u3000", "<|endoftext|>"]
+    texts = ["".join(rng.choices(rng.choice(scripts) + rng.choice(scripts), k=rng.randrange(400))) for _ in range(300)]
+    texts += ["a<|endoftext|>b", None, "", "a" + " " * 2_000_000 + "b", "\n" * 1_100_000 + "<|endoftext|>z", "x" * 300_000]
+    reader = tokenizers.Tokenizer.from_file(f"{path}.json")
+    got = collections.defaultdict(dict)
+    for row in packing.token_pieces(_documents(spark, texts), f"{path}.tiktoken").collect():
+        assert row.length == len(row.ids) // 4 <= 1024 and (row.length == 1024 or row.piece == 0)
+        got[row.doc_id][row.start] = np.frombuffer(row.ids, "<u4").tolist()
+    for i, text in enumerate(texts):
+        expected = reader.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
+        assert sum((got[i][start] for start in sorted(got[i])), []) == expected
+
+
+def test_packing_keeps_columns_with_any_name(spark):
+    rows = spark.createDataFrame([(7, 3, 1, 2, 9)] * 3, "length int, size int, task int, piece int, sequence_id int")
+    got = packing.pack(rows, 10).collect()
+    assert [(r.length, r.size, r.task, r.piece, r.sequence_id, r.offset) for r in sorted(got)] == [(7, 3, 1, 2, i, 0) for i in range(3)]
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    rows = [(1, passage, "a", 1), (1, "clean", "a", 1), (None, f"so {passage}", "a", 1), (None, "clean too", "a", 1), (2, None, "a", 1), (3, "", "a", 1)]
+    kept = decontamination.drop_contaminated(spark.createDataFrame(rows, SCHEMA), benchmark)
+    assert {r.text for r in kept.collect()} == {"clean", "clean too", None, ""} and kept.count() == 4
 
 
 def test_packing_is_gapless_and_as_tight_as_plain_best_fit(spark):
@@ -200,6 +224,16 @@ def test_warc_round_trip_with_records_inside_payloads(spark, scratch):
         assert len(row.payload_digest) == 32
 
 
+def test_archives_of_the_older_version(spark, scratch):
+    record = "WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:{}>\r\nContent-Length: {}\r\n\r\nX: y\r\n\r\n{}\r\n\r\n"
+    with open(f"{scratch}/old.warc", "w", newline="") as archive:  # made up, in the older form
+        archive.writelines(record.format(i, 8 + len(text), text) for i, text in enumerate(["one", "WARC/1.0\r\n", ""]))
+    got = warc.read_warc(spark, f"{scratch}/old.warc", "1.0").orderBy("record_id").collect()
+    assert [(r.record_id, bytes(r.payload)) for r in got] == [("<urn:0>", b"one"), ("<urn:1>", b"WARC/1.0\r\n"), ("<urn:2>", b"")]
+    with pytest.raises(PythonException, match="does not start with a record"):
+        warc.read_warc(spark, f"{scratch}/old.warc")
+
+
 def test_shards_stay_within_the_limit_and_split_no_further_than_needed(spark):
     texts = ["x" * (i % 97) for i in range(600)] + ["y" * 5000, None]
     got = sharding.assign_shards(_documents(spark, texts, [(1, "z" * 90, "s", 1)] * 200), limit=2000).collect()
@@ -255,8 +289,9 @@ def test_fingerprints_recognise_edits(spark):
     rows = spark.createDataFrame([(one, one[:2400] + two[:1200]), (None, ""), (one, two)], "text string, other string")
     marked = with_fingerprint(rows, "text", "a")
     got = [r.near for r in with_fingerprint(marked, "other", "b", {"near": ("a", "b")}).collect()]
-    assert 0.3 < got[0] < 0.9 and got[1] == 1.0 and got[2] < 0.2
-    assert fingerprint(one) == fingerprint(one) != fingerprint(two) and fingerprint(None) == fingerprint(" ") == EMPTY
+    # Unrelated texts still share short phrases, such as "w1".
+    assert 0.3 < got[0] < 0.9 and got[1] == 1.0 and got[2] < got[0] - 0.2
+    assert fingerprint(one) == fingerprint(one) != fingerprint(two) and fingerprint(None) == fingerprint("") == EMPTY
 
 
 def test_fingerprints_recognise_edits_of_texts_without_blanks():
@@ -267,6 +302,32 @@ def test_fingerprints_recognise_edits_of_texts_without_blanks():
     assert near > 0.3 and near > far + 0.15
 
 
+def test_fingerprint_likeness_matches_plain_phrase_sets():
+    """Against sets of the phrases themselves; the fingerprints estimate their overlap."""
+
+    def phrases(text):
+        seen, phrase = set(), ""
+        for character in text:
+            phrase += character.lower() if character.isascii() else character
+            if phrase not in seen:
+                seen.add(phrase)
+                phrase = ""
+        return seen
+
+    rng = random.Random(6)
+    errors = []
+    for n in (1, 5, 200, 900, 30_000):
+        for alphabet in ("ab", "abc dE", "wordsé 漢字😀"):
+            one = "".join(rng.choices(alphabet, k=n))
+            two = one[: n - n // 3] + "".join(rng.choices(alphabet, k=n // 3))
+            kept = len(one) - len(one) // 3
+            assert version_fingerprints(one[:kept], [one[kept:], two[kept:]]) == [fingerprint(one), fingerprint(two)]
+            a, b = phrases(one), phrases(two)
+            near = likeness(pd.Series([fingerprint(one)]), pd.Series([fingerprint(two)]))[0]
+            errors.append(abs(near - len(a & b) / len(a | b)))
+    assert max(errors) < 0.2 and np.mean(errors) < 0.05
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_classifiers_on_held_out_texts(spark, kind):
     # Made-up stand-ins: "zork" with various endings marks a bad text, as a misspelt insult or junk would.
