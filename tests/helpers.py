@@ -15,7 +15,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("businesses", "reviewers", "reviews", "checkins", "tips")
+RAW_TABLES = ("businesses", "reviewers", "reviews", "checkins", "tips", "checkin_deliveries", "listing_submissions")
 
 
 def data_dir(name: str) -> str:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
-from localpulse.plans import dashboards, deduplicate, exports, refresh, reports, warehouse
+from localpulse.plans import dashboards, deduplicate, exports, listings, refresh, related, reports, visits, warehouse
 from localpulse.sources import raw
 from localpulse.streaming import facts
 
-MODULES = (dashboards, deduplicate, exports, refresh, reports, warehouse, raw, facts)
+MODULES = (dashboards, deduplicate, exports, listings, refresh, related, reports, visits, warehouse, raw, facts)
 
 
 def _pairs():
