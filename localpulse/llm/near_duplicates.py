@@ -41,6 +41,7 @@ SKETCH_BINS = 128
 CLUSTER_LIKENESS = 0.45  # sketches less alike than this don't join a cluster; true links are at 0.8
 SETTLED_LIKENESS = 0.7  # near-duplicates of a document this like its leader are linked to that leader as well
 POOL_DOCUMENTS = 10_000  # compared in one task; larger pools are divided
+FILTER_WORDS = 1 << 18
 BLOCK_DOCUMENTS = 1500
 BLOCK_SHINGLES = 3_000_000
 
@@ -298,6 +299,25 @@ def _further_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _of_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` isn't in ``wanted``, so that few texts are shuffled for a join.
+
+    A bitmap of ``FILTER_WORDS`` 64-bit words goes to the tasks, however many ids there are. It keeps every wanted row.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
+    set_bits = F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")
+    words = wanted.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(set_bits).toPandas()
+    bitmap = np.zeros(FILTER_WORDS, np.uint64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+
+    @F.pandas_udf("boolean")
+    def listed(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series((bitmap[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) > 0)
+
+    return rows.where(F.col("id").isNotNull()).where(listed(place))
+
+
 def _confirmed_links(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
     """``id, other``: links that join all documents of a cluster that exact comparison of ``texts`` connects."""
     members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).join(sizes, "id")
@@ -305,10 +325,10 @@ def _confirmed_links(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, wo
     kind = dict(texts.dtypes)["id"]
 
     def compared(blocks: DataFrame) -> DataFrame:
-        groups = texts.join(blocks, "id").groupBy("cluster", "low", "high")
+        groups = _of_ids(texts, blocks).join(blocks, "id").groupBy("cluster", "low", "high")
         return stage(groups.applyInPandas(_comparer(words, percent), f"id {kind}, other {kind}"), "confirmed")
 
-    links = compared(_first_blocks(members))
+    links = compared(stage(_first_blocks(members), "blocks"))
     further = stage(_further_blocks(members, links), "blocks")
     return links if further.isEmpty() else links.unionByName(compared(further))
 
