@@ -11,7 +11,7 @@ The steps, none of which needs the pairs within a group:
 2. Documents with equal sets form a class; its smallest id stands for it from here on.
 3. Each table key links its documents to its smallest one, unless their sketches show no likeness. Documents that aren't
    very like it may have near-duplicates that are less like it still, so they stay in the key's pool. A pool whose documents
-   are connected already is done. In the others, documents choose the next smallest one among themselves, and so on until
+   are known to be connected is done. In the others, documents choose the next smallest one among themselves, and so on until
    none is left over; a link is kept only if it connects what wasn't connected. What is connected is a cluster: a set of
    documents among which links are possible.
 4. The whole texts of each cluster's documents are compared exactly. Clusters that are too large for one task are cut
@@ -80,7 +80,7 @@ def _signer(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets, halves, sketches = [], [], [], []
-            for text in batch.column(1).to_pylist():
+            for text in map(pa.Scalar.as_py, batch.column(1)):  # one at a time, to save memory
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
                 filled = len(shingles) > 0
@@ -208,9 +208,12 @@ def _cluster_links(classes: DataFrame) -> DataFrame:
     )
     judged = stage(judged.where(F.col("linked") | F.col("keys").isNotNull()), "judged")
     links = judged.where("linked").select("id", "leader")
-    clusters = connected_components(links, "id", "leader").withColumnRenamed("node", "id")
-    left = judged.select("id", F.explode("keys").alias("key")).join(clusters, "id", "left")
-    left = left.select("id", F.coalesce("component", "id").alias("cluster"), "key")
+    # Documents with the same smallest leader, or leader's leader, are connected; that settles nearly all pools.
+    nearest = links.groupBy("id").agg(F.min("leader").alias("root"))
+    further = nearest.select(F.col("id").alias("root"), F.col("root").alias("top"))
+    nearest = nearest.join(further, "root", "left").select("id", F.coalesce("top", "root").alias("root"))
+    left = judged.select("id", F.explode("keys").alias("key")).join(nearest, "id", "left")
+    left = left.select("id", F.coalesce("root", "id").alias("cluster"), "key")
     pools = _split_pools(left, classes).join(sketches, "id").groupBy("key")
     pools = pools.agg(F.sort_array(F.collect_list(F.struct("id", "cluster", "sketch"))).alias("pool")).select("pool")
     return links.unionByName(pools.mapInArrow(_link_pools, f"id {kind}, leader {kind}").distinct())
