@@ -80,7 +80,7 @@ def _signer(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets, halves, sketches = [], [], [], []
-            for text in map(pa.Scalar.as_py, batch.column(1)):  # one at a time, to save memory
+            for text in (value.as_py() for value in batch.column(1)):  # one at a time, to save memory
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
                 filled = len(shingles) > 0
