@@ -36,3 +36,9 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     """Removes a folder that the calling job made itself, through the file system that holds it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists, asked of the file system that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
