@@ -3,40 +3,38 @@
 Sources are file streams over a folder of arriving export files (Parquet or JSON Lines), read with the declared
 schemas, oldest file first. Each job either processes what has arrived and stops (the default, for scheduled
 runs), or keeps running on a processing-time ``trigger``. The returned DataFrame reads the result as of the call
-(its file listing is fixed when it is created); read the output again, e.g. with ``read_upsert_log``, for a later
-view. Progress lives in a checkpoint folder: a stopped job restarted with the same checkpoint resumes after the last committed
-micro-batch, so no input row is lost or counted twice.
-
-Aggregating jobs keep their running totals in Spark's state store and emit, per micro-batch, only the keys that
-changed (update mode). ``foreachBatch`` writes those rows to the batch's own folder of an upsert log, replacing
-the folder if the batch is replayed after a failure, which makes the write idempotent. The current table is the
-latest row per key across the log (``read_upsert_log``); ``compact_upsert_log`` writes a snapshot after which
-readers only read newer batches.
-
-No watermark is set on purpose: rows arriving years late must still be folded into their day, so state is kept
-for every key (it is as large as the result table itself). The state store provider is a session setting;
-``build_session`` picks the RocksDB store, which keeps state on local disk instead of the executor heap.
+(its file listing is fixed when it is created); call ``read_counts`` again for a later view. Progress lives in a checkpoint
+folder: a stopped job restarted with the same checkpoint resumes after the last committed micro-batch, so no input row is lost
+or counted twice.
+
+Counts and sums need no running state, because they add up. Each micro-batch is counted by itself, and ``foreachBatch`` writes
+its counts as one partition of an ordinary Parquet table, which a batch replayed after a failure replaces. Readers add up the
+partitions. So rows arriving years late count like any others, without a watermark and without state that grows.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from localpulse.functions.columns import explode_delimited
+from localpulse.functions.columns import explode_delimited, visit_id
 from localpulse.plans.warehouse import checkin_items, cleaned_listing, review_fact, warehouse_sql, with_totals
 from localpulse.schemas import CHECKIN_SOURCE, REVIEW_FACT, REVIEW_SOURCE
 from localpulse.session import work_path
 from localpulse.sources.raw import load_business_source, source_path
-from localpulse.sources.staging import delete_folder
 
 # Schema of the tip export as far as the streams read it.
 _TIP_STREAM_SCHEMA = "business_id string"
 
+# Stored counts: the key columns, then what is added up.
+VISIT_COUNTS = (("business_id string", "date_id bigint"), ("nb_visits bigint",))
+TIP_COUNTS = (("business_id string",), ("nb_tips bigint",))
+REVIEW_COUNTS = (("business_id string", "date date"), ("n_reviews bigint", "n_rated bigint", "sum_stars double"))
+BUSINESS_COUNTS = (("business_id string",), ("nb_visits bigint", "nb_tips bigint"))
+
 FILES_PER_BATCH = 100  # of each stream, at most
 
 
@@ -68,21 +66,9 @@ def read_export_stream(
     return reader.format(fmt).load(path)
 
 
-def _write_batch(
-    path: str,
-    keys: Sequence[str] = (),
-    values: Sequence[str] = (),
-    compact_every: int | None = None,
-    after: Callable[[SparkSession], None] | None = None,
-):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
-            compact_upsert_log(batch.sparkSession, path, keys, values, batch_id)
-        if after:
-            after(batch.sparkSession)
-
-    return write
+def _added_up(rows: DataFrame, counts: tuple) -> DataFrame:
+    keys, sums = ([column.split()[0] for column in part] for part in counts)
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
 
 
 def start_stream(writer, trigger: str | None = None, name: str | None = None):
@@ -103,106 +89,51 @@ def start_stream(writer, trigger: str | None = None, name: str | None = None):
     return query
 
 
-def run_upsert_stream(
-    updates: DataFrame,
-    log_path: str,
+def run_counting_stream(
+    rows: DataFrame,
+    counts: tuple,
+    path: str,
     checkpoint: str,
     trigger: str | None = None,
     name: str | None = None,
-    keys: Sequence[str] = (),
-    values: Sequence[str] = (),
-    compact_every: int | None = None,
     after: Callable[[SparkSession], None] | None = None,
 ):
-    """Runs a streaming aggregation in update mode that appends each batch's changed keys to an upsert log.
+    """Adds up the streamed ``rows`` of each micro-batch by the keys of ``counts`` and writes them as the batch's partition.
 
-    With ``keys``, ``values`` and ``compact_every``, every ``compact_every``-th batch also writes a snapshot of
-    the current table, so readers stop re-reading old batches. A replayed batch rewrites the same snapshot.
-    ``after`` is called once each batch stands in the log.
+    ``rows`` has the columns of ``counts``. ``after`` is called once each batch is written.
     """
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(log_path, keys, values, compact_every, after))
-    )
-    return start_stream(writer, trigger, name)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _added_up(batch, counts).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if after:
+            after(batch.sparkSession)
 
-NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no folder, or no file in it yet
+    return start_stream(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger, name)
 
 
-def _snapshots_path(log_path: str) -> str:
-    return log_path.rstrip("/") + "_snapshots"
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no folder, or no file in it yet
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in NOTHING_WRITTEN:
             raise
         return None
 
 
-def _latest_snapshot(spark: SparkSession, log_path: str) -> tuple[DataFrame | None, int | None]:
-    """The newest snapshot of a log and the last batch it covers (one small metadata read)."""
-    snapshots = _read_or_none(spark, _snapshots_path(log_path))
-    if snapshots is None:
-        return None, None
-    upto = snapshots.agg(F.max("upto")).first()[0]
-    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
-
-
-def read_upsert_log(
-    spark: SparkSession,
-    log_path: str,
-    keys: Sequence[str],
-    values: Sequence[str],
-    schema=None,
-    upto: int | None = None,
-) -> DataFrame:
-    """The current table of an upsert log: for each key, the values of its latest batch.
-
-    When the log has been compacted, the newest snapshot stands for every batch it covers and only later batch
-    folders are read (the batch number is a folder partition, so earlier folders are pruned). ``upto`` limits the
-    view to batches up to that number. Before the first batch the log does not exist; it then reads as an empty
-    table of ``schema`` (the streamed rows' schema) when one is given.
-    """
-    log = _read_or_none(spark, log_path)
-    if log is None:
-        if schema is None:
-            raise FileNotFoundError(f"no upsert log at {log_path}")
-        log = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
-    snapshot, covered = _latest_snapshot(spark, log_path)
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= upto)
-    if snapshot is not None and (upto is None or covered <= upto):
-        later = log.where(F.col("batch_id") > covered)
-        log = snapshot.select(*keys, *values, F.lit(covered).alias("batch_id")).unionByName(
-            later.select(*keys, *values, "batch_id")
-        )
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col("v").getField(v).alias(v) for v in values])
-
-
-def compact_upsert_log(
-    spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
-) -> int:
-    """Writes the table of an upsert log as of batch ``upto`` (the newest by default) as a snapshot; returns that batch.
-
-    The covered batch is fixed before anything is read, so batches committed meanwhile by a running stream are
-    left to later reads; batch folders themselves are kept.
-    """
-    if upto is None:
-        upto = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
-    current = read_upsert_log(spark, log_path, keys, values, upto=upto)
-    current.write.mode("overwrite").parquet(f"{_snapshots_path(log_path)}/upto={upto}")
-    return upto
+def read_counts(spark: SparkSession, path: str, counts: tuple) -> DataFrame:
+    """The totals of all micro-batches written to ``path`` so far; before the first one, an empty table."""
+    schema = ", ".join([*counts[0], *counts[1]])
+    written = _read_or_none(spark, path, schema)
+    return _added_up(spark.createDataFrame([], schema) if written is None else written, counts)
 
 
 def _job_folders(spark: SparkSession, job: str, source_dir: str, work: str | None) -> tuple[str, str]:
+    """Where the job keeps its table and its progress."""
     root = (work or work_path(spark, job, source_dir)).rstrip("/")
-    return f"{root}/output", f"{root}/checkpoint"
+    return f"{root}/counts", f"{root}/counts_checkpoint"
 
 
 def stream_visit_fact(
@@ -211,26 +142,20 @@ def stream_visit_fact(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
-    compact_every: int = 100,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keeps the visit fact current from check-in lines arriving as a stream.
 
-    Each line's items are counted per business and day into running totals; late lines add to days already
+    Each line's items are counted per business and day; late lines add to days already
     counted and repeated lines count again. Returns the current visit fact.
     """
     output, checkpoint = _job_folders(spark, "stream_visit_fact", source_dir, work)
     lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, fmt, files_per_batch)
     items = checkin_items(lines.where(F.col("business_id").isNotNull()))
-    counts = items.groupBy("business_id", "date_id").agg(F.count(F.lit(1)).alias("nb_visits"))
-    run_upsert_stream(
-        counts, output, checkpoint, trigger, "stream_visit_fact", ["business_id", "date_id"], ["nb_visits"],
-        compact_every,
-    )
-    current = read_upsert_log(spark, output, ["business_id", "date_id"], ["nb_visits"], counts.schema)
-    return current.select(
-        "business_id", "date_id", F.concat_ws(":", "business_id", F.col("date_id").cast("string")).alias("visit_id"),
-        "nb_visits",
+    visits = items.select("business_id", "date_id", F.lit(1).alias("nb_visits"))
+    run_counting_stream(visits, VISIT_COUNTS, output, checkpoint, trigger, "stream_visit_fact")
+    return read_counts(spark, output, VISIT_COUNTS).select(
+        "business_id", "date_id", visit_id("business_id", "date_id").alias("visit_id"), "nb_visits"
     )
 
 
@@ -243,19 +168,14 @@ def stream_tip_counts(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
-    compact_every: int = 100,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keeps tip counts per business current from tips arriving as a stream; repeats count."""
     output, checkpoint = _job_folders(spark, "stream_tip_counts", source_dir, work)
     tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, fmt, files_per_batch)
-    counts = tips.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("nb_tips")
-    )
-    run_upsert_stream(
-        counts, output, checkpoint, trigger, "stream_tip_counts", ["business_id"], ["nb_tips"], compact_every
-    )
-    return read_upsert_log(spark, output, ["business_id"], ["nb_tips"], counts.schema)
+    named = tips.where(F.col("business_id").isNotNull()).withColumn("nb_tips", F.lit(1))
+    run_counting_stream(named, TIP_COUNTS, output, checkpoint, trigger, "stream_tip_counts")
+    return read_counts(spark, output, TIP_COUNTS)
 
 
 STREAM_TIP_COUNTS_SQL = (
@@ -276,7 +196,8 @@ def stream_review_fact(
     The Parquet file sink commits each micro-batch in its metadata log together with the checkpoint, so a
     replayed batch is never appended twice; readers of the output folder see committed files only.
     """
-    output, checkpoint = _job_folders(spark, "stream_review_fact", source_dir, work)
+    root = (work or work_path(spark, "stream_review_fact", source_dir)).rstrip("/")
+    output, checkpoint = f"{root}/output", f"{root}/checkpoint"
     reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt, files_per_batch)
     writer = (
         review_fact(reviews)
@@ -299,21 +220,19 @@ def stream_daily_review_stats(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
-    compact_every: int = 100,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per business and day, review count and mean rating, kept current from a review stream with late rows."""
     output, checkpoint = _job_folders(spark, "stream_daily_review_stats", source_dir, work)
     reviews = read_export_stream(spark, source_dir, "reviews", REVIEW_SOURCE, fmt, files_per_batch)
     named = reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
-    stats = named.groupBy("business_id", "date").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")
-    )
-    run_upsert_stream(
-        stats, output, checkpoint, trigger, "stream_daily_review_stats", ["business_id", "date"],
-        ["n_reviews", "mean_stars"], compact_every,
+    rows = named.select(
+        "business_id", "date", F.lit(1).alias("n_reviews"), F.col("stars").isNotNull().cast("int").alias("n_rated"),
+        F.col("stars").alias("sum_stars"),
     )
-    return read_upsert_log(spark, output, ["business_id", "date"], ["n_reviews", "mean_stars"], stats.schema)
+    run_counting_stream(rows, REVIEW_COUNTS, output, checkpoint, trigger, "stream_daily_review_stats")
+    mean = F.try_divide("sum_stars", "n_rated").alias("mean_stars")
+    return read_counts(spark, output, REVIEW_COUNTS).select("business_id", "date", "n_reviews", mean)
 
 
 def stream_business_totals(
@@ -322,29 +241,21 @@ def stream_business_totals(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
-    compact_every: int = 100,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keeps each business's all-time visits and tips current from the check-in and tip streams together.
 
-    Both streams are mapped to ``business_id, nb_visits, nb_tips`` contributions and unioned, so one stateful
-    aggregation keeps both totals per business; a business seen in only one stream has 0 for the other.
+    Both streams are mapped to ``business_id, nb_visits, nb_tips`` contributions and unioned, so one
+    table has both totals of a business; a business seen in only one stream has 0 for the other.
     """
     return _run_business_totals(
         spark, source_dir, _job_folders(spark, "stream_business_totals", source_dir, work), {"checkins": fmt, "tips": fmt},
-        trigger, "stream_business_totals", compact_every, files_per_batch,
+        trigger, "stream_business_totals", files_per_batch,
     )
 
 
-_TOTALS_SCHEMA = "business_id string, nb_visits long, nb_tips long"
-
-
-def _business_totals(spark: SparkSession, log_path: str) -> DataFrame:
-    return read_upsert_log(spark, log_path, ["business_id"], ["nb_visits", "nb_tips"], _TOTALS_SCHEMA)
-
-
 def _run_business_totals(
-    spark, source_dir, folders, formats, trigger, name, compact_every, files_per_batch, after=None
+    spark, source_dir, folders, formats, trigger, name, files_per_batch, after=None
 ) -> DataFrame:
     output, checkpoint = folders
     lines = read_export_stream(spark, source_dir, "checkins", CHECKIN_SOURCE, formats["checkins"], files_per_batch)
@@ -352,16 +263,11 @@ def _run_business_totals(
     tips = read_export_stream(spark, source_dir, "tips", _TIP_STREAM_SCHEMA, formats["tips"], files_per_batch).where(
         F.col("business_id").isNotNull()
     )
-    contributions = visits.select("business_id", F.lit(1).alias("v"), F.lit(0).alias("t")).unionByName(
-        tips.select("business_id", F.lit(0).alias("v"), F.lit(1).alias("t"))
-    )
-    totals = contributions.groupBy("business_id").agg(
-        F.sum("v").cast("long").alias("nb_visits"), F.sum("t").cast("long").alias("nb_tips")
+    rows = visits.select("business_id", F.lit(1).alias("nb_visits"), F.lit(0).alias("nb_tips")).unionByName(
+        tips.select("business_id", F.lit(0).alias("nb_visits"), F.lit(1).alias("nb_tips"))
     )
-    run_upsert_stream(
-        totals, output, checkpoint, trigger, name, ["business_id"], ["nb_visits", "nb_tips"], compact_every, after
-    )
-    return _business_totals(spark, output)
+    run_counting_stream(rows, BUSINESS_COUNTS, output, checkpoint, trigger, name, after)
+    return read_counts(spark, output, BUSINESS_COUNTS)
 
 
 STREAM_BUSINESS_TOTALS_SQL = warehouse_sql(
@@ -373,31 +279,9 @@ FULL OUTER JOIN (SELECT business_id, count(*) AS n FROM tips WHERE business_id I
 )
 
 
-class _StoredVersions:
-    """A table that is replaced while others read it: every version has a folder, and readers take the newest whole one.
-
-    Versions that this object wrote are removed once three newer ones stand; those of earlier runs are left alone.
-    """
-
-    def __init__(self, path: str):
-        self._path = path
-        self.written: list[str] = []
-
-    def write(self, table: DataFrame) -> None:
-        path = f"{self._path}/{time.time_ns():020d}"
-        table.write.parquet(path)
-        self.written.append(path)
-        while len(self.written) > 3:
-            delete_folder(table.sparkSession, self.written.pop(0))
-
-
 def read_business_dimension(spark: SparkSession, work: str) -> DataFrame:
-    """The newest business dimension that ``stream_business_dimension`` stored under its ``work`` folder."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{work.rstrip('/')}/business/*/_SUCCESS")
-    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    if not found:
-        raise FileNotFoundError(f"no business dimension under {work}")
-    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+    """The business dimension that ``stream_business_dimension`` stored last under its ``work`` folder."""
+    return spark.read.parquet(f"{work.rstrip('/')}/business")
 
 
 def stream_business_dimension(
@@ -406,7 +290,6 @@ def stream_business_dimension(
     work: str | None = None,
     fmt: str = "parquet",
     trigger: str | None = None,
-    compact_every: int = 100,
     files_per_batch: int = FILES_PER_BATCH,
     tip_fmt: str | None = None,
 ) -> DataFrame:
@@ -415,21 +298,24 @@ def stream_business_dimension(
     After every micro-batch the totals so far are joined to the listing export as it stands then, and the stored dimension
     is replaced; so it is in a run that finds nothing new. Totals of businesses that aren't listed are kept until they are.
     ``fmt`` is the format of the listing and the check-ins, and of the tips unless ``tip_fmt`` names theirs. Dashboards read
-    the stored table with ``read_business_dimension``.
+    the stored table with ``read_business_dimension``; one that reads during an update has to try again.
     """
     root = (work or work_path(spark, "stream_business_dimension", source_dir)).rstrip("/")
     folders = _job_folders(spark, "stream_business_dimension", source_dir, root)
-    stored = _StoredVersions(f"{root}/business")
+    updates = 0
 
     def store(session: SparkSession) -> None:
+        nonlocal updates
         listing = cleaned_listing(load_business_source(session, source_dir, fmt))
-        stored.write(with_totals(listing, [_business_totals(session, folders[0])]))
+        totals = read_counts(session, folders[0], BUSINESS_COUNTS)
+        with_totals(listing, [totals]).write.mode("overwrite").parquet(f"{root}/business")
+        updates += 1
 
     _run_business_totals(
         spark, source_dir, folders, {"checkins": fmt, "tips": tip_fmt or fmt}, trigger, "stream_business_dimension",
-        compact_every, files_per_batch, store,
+        files_per_batch, store,
     )
-    if not stored.written:
+    if not updates:
         store(spark)
     return read_business_dimension(spark, root)
 
@@ -443,11 +329,10 @@ FROM reviews WHERE business_id IS NOT NULL AND "date" IS NOT NULL GROUP BY busin
 """
 
 __all__ = [
-    "compact_upsert_log",
     "read_business_dimension",
+    "read_counts",
     "read_export_stream",
-    "read_upsert_log",
-    "run_upsert_stream",
+    "run_counting_stream",
     "start_stream",
     "stream_business_dimension",
     "stream_business_totals",

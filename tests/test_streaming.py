@@ -8,7 +8,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, data_dir, plan_text, spark_rows
+from helpers import assert_same_rows, data_dir, spark_rows
 from localpulse.plans.warehouse import build_business_dimension, review_fact, visit_fact
 from localpulse.sources import raw
 from localpulse.streaming import facts
@@ -104,26 +104,30 @@ def test_running_stream_keeps_its_output_current(spark, scratch):
         tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
         expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
         assert first < tips.count()
-        later = facts.read_upsert_log(spark, f"{work}/output", ["business_id"], ["nb_tips"])
+        later = facts.read_counts(spark, f"{work}/counts", facts.TIP_COUNTS)
         assert_same_rows(spark_rows(later), spark_rows(expected))
     finally:
         query.stop()
 
 
-def test_upsert_log_compaction(spark, scratch):
+def test_a_batch_that_is_replayed_counts_once(spark, scratch):
+    """The last batch's counts were written, but its commit was lost with the job."""
     odd = data_dir("odd")
     files = _split_export(spark, odd, "tips", f"{scratch}/staged", 4)
     source, work = f"{scratch}/source", f"{scratch}/work"
-    _arrive(files[:2], source, "tips")
+    _arrive(files[:3], source, "tips")
     facts.stream_tip_counts(spark, source, work=work, files_per_batch=1)
-    covered = facts.compact_upsert_log(spark, f"{work}/output", ["business_id"], ["nb_tips"])
-    assert covered == 1
-    _arrive(files[2:], source, "tips")
+    batches = sorted(glob.glob(f"{work}/counts/batch_id=*"))
+    assert len(batches) == 3
+    os.remove(f"{work}/counts_checkpoint/commits/2")
+    os.remove(f"{work}/counts_checkpoint/commits/.2.crc")
+    before = os.listdir(batches[-1])
+    _arrive(files[3:], source, "tips")
     current = facts.stream_tip_counts(spark, source, work=work, files_per_batch=1)
+    assert os.listdir(batches[-1]) != before
     tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
     expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
     assert_same_rows(spark_rows(current), spark_rows(expected))
-    assert "batch_id" in plan_text(current) and "PartitionFilters" in plan_text(current)
 
 
 def test_visit_stream_from_json_lines(spark, scratch):
@@ -141,18 +145,6 @@ def test_streams_before_any_file_arrives(spark, scratch):
     assert facts.stream_tip_counts(spark, source, work=f"{scratch}/tips").count() == 0
 
 
-def test_periodic_compaction_inside_the_stream(spark, scratch):
-    odd = data_dir("odd")
-    files = _split_export(spark, odd, "tips", f"{scratch}/staged", 5)
-    source, work = f"{scratch}/source", f"{scratch}/work"
-    _arrive(files, source, "tips")
-    current = facts.stream_tip_counts(spark, source, work=work, compact_every=2, files_per_batch=1)
-    assert os.path.isdir(f"{work}/output_snapshots/upto=4")
-    tips = raw.load_tip_source(spark, odd).where(F.col("business_id").isNotNull())
-    expected = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("nb_tips"))
-    assert_same_rows(spark_rows(current), spark_rows(expected))
-
-
 def test_business_dimension_stream_takes_up_new_listings(spark, scratch):
     odd = data_dir("odd")
     checkin_files = _split_export(spark, odd, "checkins", f"{scratch}/staged_checkins", 3)
