@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
-from localpulse.plans import dashboards, deduplicate, exports, listings, refresh, related, reports, visits, warehouse
+from localpulse.plans import activity, dashboards, deduplicate, exports, listings, refresh, related, reports, visits, warehouse
 from localpulse.sources import raw
 from localpulse.streaming import facts
 
-MODULES = (dashboards, deduplicate, exports, listings, refresh, related, reports, visits, warehouse, raw, facts)
+MODULES = (activity, dashboards, deduplicate, exports, listings, refresh, related, reports, visits, warehouse, raw, facts)
 
 
 def _pairs():
@@ -37,7 +37,7 @@ def test_matches_reference_sql(spark, module, name, dataset, scratch):
     fn = getattr(module, name)
     kwargs = {}
     if name in {"build_warehouse", "validate_warehouse_keys", "export_category_audit", "export_warehouse_typed",
-                "publish_warehouse"}:
+                "publish_warehouse", "build_monthly_activity"}:
         kwargs["target"] = scratch + "/out"
     if name.startswith("stream_"):
         kwargs["work"] = scratch + "/work"
