@@ -36,7 +36,7 @@ from localpulse.operators.relational import (
     top_ranked,
 )
 from localpulse.operators.star import review_star, visit_star, year_filter
-from localpulse.plans.warehouse import Source, Warehouse, open_warehouse, warehouse_sql
+from localpulse.plans.warehouse import Source, open_warehouse, scoped_tables, warehouse_sql
 from localpulse.schemas import BUSINESS_DIMENSION_COLUMNS, OPEN_DAY_COLUMNS
 
 DEFAULT_CITY = "cleveland"
@@ -99,23 +99,23 @@ def n_reviews() -> Column:
 
 @dataclass(frozen=True)
 class Scope:
-    """The businesses of one dashboard scope and the warehouse they come from."""
+    """The businesses of one dashboard scope, and the facts that hold their visits and reviews."""
 
-    warehouse: Warehouse
     business: DataFrame
+    visit: DataFrame
+    review: DataFrame
 
     def visits(self, year: int | None = None) -> DataFrame:
         """V: visit facts of the scope's businesses, with year and month; one year when given."""
-        return year_filter(visit_star(self.warehouse.visit, self.business), year)
+        return year_filter(visit_star(self.visit, self.business), year)
 
     def reviews(self, year: int | None = None) -> DataFrame:
         """R: review facts of the scope's businesses, with year and month; one year when given."""
-        return year_filter(review_star(self.warehouse.review, self.business), year)
+        return year_filter(review_star(self.review, self.business), year)
 
 
 def _scope(spark: SparkSession, source: Source, keep: Callable[[DataFrame], DataFrame]) -> Scope:
-    wh = open_warehouse(spark, source).only(keep)
-    return Scope(wh, wh.business)
+    return Scope(*scoped_tables(spark, source, keep))
 
 
 def city_scope(spark: SparkSession, source: Source, city: str = DEFAULT_CITY) -> Scope:

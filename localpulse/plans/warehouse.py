@@ -16,7 +16,7 @@ same in every run, whatever the partitioning.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,20 +236,6 @@ class Warehouse:
         root = root.rstrip("/")
         return cls(**{name: spark.read.parquet(f"{root}/{name}") for name in TABLE_NAMES})
 
-    def only(self, keep: Callable[[DataFrame], DataFrame]) -> Warehouse:
-        """The warehouse with only the businesses that ``keep`` selects; its facts may still name others.
-
-        From raw exports, the check-ins and tips of other businesses are dropped before they are unpacked and counted.
-        """
-        kept = keep(self.business)
-        if self.exports is None:
-            return replace(self, business=kept)
-        ids = kept.select("business_id")  # needs the listing alone, so the joins behind ``kept`` fall away
-        checkins = self.exports.checkins.join(ids, "business_id", "left_semi")
-        tips = self.exports.tips.join(ids, "business_id", "left_semi")
-        business = business_dimension(self.exports.businesses, checkin_visit_totals(checkins), tips, self.rules)
-        return replace(self, business=keep(business), visit=visit_fact(checkins))
-
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
@@ -263,6 +249,28 @@ def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
     return Warehouse.from_sources(spark, str(source))
 
 
+def scoped_tables(
+    spark: SparkSession, source: Source, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The business dimension of the listings that ``keep`` selects, and the visit and review facts; these may name others.
+
+    ``keep`` filters by the listing's own columns. From raw exports nothing else is planned, and the check-ins and tips of
+    other businesses are dropped before they are unpacked and counted.
+    """
+    rules = CATEGORY_RULES
+    if isinstance(source, Warehouse):
+        if source.exports is None:
+            return keep(source.business), source.visit, source.review
+        source, rules = source.exports, source.rules
+    exports = open_exports(spark, source)
+    listing = keep(cleaned_listing(exports.businesses, rules))
+    ids = listing.select("business_id")
+    checkins = exports.checkins.join(ids, "business_id", "left_semi")
+    tips = exports.tips.join(ids, "business_id", "left_semi")
+    business = with_totals(listing, [checkin_visit_totals(checkins), business_tip_counts(tips)])
+    return business, visit_fact(checkins), review_fact(exports.reviews)
+
+
 def open_exports(spark: SparkSession, source) -> raw.RawExports:
     """``RawExports`` as given, or read from the Parquet exports of a folder."""
     return source if isinstance(source, raw.RawExports) else raw.RawExports.read(spark, str(source))
