@@ -114,6 +114,18 @@ def test_an_interrupted_export_is_applied_again(spark, scratch, monkeypatch):
     assert _visits(stored) == [("a", 20200101, 1), ("b", 20200102, 1)]
 
 
+def test_lines_that_swap_their_visits_rewrite_nothing(spark, scratch):
+    day = "2020-01-0{} 10:00:00".format
+    stored = incremental.StoredVisits(spark, scratch)
+    rows = [("l1", None, "a", day(1)), ("l2", None, "b", day(1)), ("l3", None, "b", day(2))]
+    assert stored.apply("1", spark.createDataFrame(rows, incremental.DELIVERY_SCHEMA)) == 2
+    swapped = spark.sql(
+        f"""select line_id, timestamp_ntz'2021-01-01 00:00:00' exported_at, business_id, date
+        from values ('l1', 'b', '{day(1)}'), ('l2', 'a', '{day(1)}') as t(line_id, business_id, date)"""
+    )
+    assert stored.apply("2", swapped) == 0 and _visits(stored) == [("a", 20200101, 1), ("b", 20200101, 1), ("b", 20200102, 1)]
+
+
 def test_all_exports_give_the_fact_of_the_lines_that_count(spark, scratch):
     got = incremental.refresh_changed_days(spark, data_dir("odd"), work=scratch)
     assert_same_rows(spark_rows(got), duckdb_rows(incremental.REFRESH_CHANGED_DAYS_SQL, data_dir("odd")))
