@@ -305,20 +305,15 @@ def _further_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
 def _of_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``rows`` without most of those whose ``id`` isn't in ``wanted``, so that few texts are shuffled for a join.
 
-    A bitmap of ``FILTER_WORDS`` 64-bit words goes to the tasks, however many ids there are. It keeps every wanted row.
+    A bitmap of ``FILTER_WORDS`` 64-bit words at most goes to the tasks, however many ids there are. It keeps every wanted row.
+    Spark joins it to the rows itself, so that no texts wait in memory for a Python worker.
     """
     place = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
     set_bits = F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")
-    words = wanted.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(set_bits).toPandas()
-    bitmap = np.zeros(FILTER_WORDS, np.uint64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-
-    @F.pandas_udf("boolean")
-    def listed(places: pd.Series) -> pd.Series:
-        at = places.to_numpy(np.int64)
-        return pd.Series((bitmap[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) > 0)
-
-    return rows.where(F.col("id").isNotNull()).where(listed(place))
+    words = wanted.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(set_bits)
+    placed = rows.where(F.col("id").isNotNull()).withColumn("place", place).withColumn("word", F.expr("place div 64"))
+    listed = F.expr("(shiftrightunsigned(bits, int(place % 64)) & 1L) = 1L")
+    return placed.join(F.broadcast(words), "word").where(listed).select(*rows.columns)
 
 
 def _confirmed_links(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:

@@ -17,6 +17,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from helpers import plan_text
 from localpulse.llm import decontamination, licenses, line_dedup, near_duplicates, packing, quality, sharding, toxicity, warc
 from localpulse.llm.fingerprints import EMPTY, fingerprint, likeness, version_fingerprints, with_fingerprint
 
@@ -409,3 +410,12 @@ def test_large_pools_are_divided_and_near_duplicates_stay_together(spark, monkey
     found = near_duplicates.near_duplicates(_documents(spark, texts))
     components = {r.doc_id: r.component_id for r in found.collect()}
     assert [components[i] for i in range(len(texts))] == [i // 2 * 2 for i in range(len(texts))]
+
+
+def test_texts_are_picked_by_id_without_python_workers(spark):
+    rows = spark.range(3000).selectExpr("cast(id as string) id", "concat('text ', id) text").union(spark.sql("select null, 'alone'"))
+    wanted = spark.range(0, 3000, 50).selectExpr("cast(id as string) id")
+    picked = near_duplicates._of_ids(rows, wanted)
+    assert "Python" not in plan_text(picked)
+    found = [r.id for r in picked.collect()]
+    assert len(found) == len(set(found)) < 100 and {str(i) for i in range(0, 3000, 50)} <= set(found)
