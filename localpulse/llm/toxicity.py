@@ -27,6 +27,7 @@ BUCKET_BITS = 18
 DIMENSIONS = 8
 SAMPLE_DOCUMENTS = 1500  # of each class, at most
 SAMPLE_WORDS = 60_000  # of clean documents in the fit, at most
+STRETCH_WORDS = 10_000  # whose n-grams are summed at once, to save memory
 _SEED = 7
 
 
@@ -119,26 +120,35 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
     rng = np.random.default_rng(_SEED)
     sample = sample.sample(frac=1, random_state=_SEED)
     labels = sample["label"].to_numpy()
-    bags = [set(alphanumeric_words(t)) for t in sample["text"]]
-    held = np.arange(len(bags)) % 3 == 0
+    held = np.arange(len(sample)) % 3 == 0
     if not ((labels == 1) & ~held).any() or not ((labels == 0) & ~held).any():
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, -50.0)
     numbers: dict[bytes, int] = {}
-    coded = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in bag), np.int64, len(bag)) for bag in bags]
+    coded = []
+    for text in sample["text"]:  # one at a time, to save memory
+        bag = set(alphanumeric_words(text))
+        coded.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in bag), np.int32, len(bag)))
     starts, ends, grams = _subwords(b" " + b" ".join(numbers) + b"    ")
-    parts = [(np.searchsorted(starts, np.flatnonzero(v) + 1, side="right") - 1, b[v]) for b, v in grams]
-    owners = np.concatenate([p[0] for p in parts]).astype(np.int32)
+    del numbers
+    owners = np.concatenate([(np.searchsorted(starts, np.flatnonzero(v) + 1, side="right") - 1).astype(np.int32) for _, v in grams])
     order = np.argsort(owners, kind="stable")
-    owners, buckets = owners[order], np.concatenate([p[1] for p in parts])[order]
-    del grams, parts, order
+    owners, buckets = owners[order], np.concatenate([b[v] for b, v in grams])[order]
+    del grams, order
     offsets = np.searchsorted(owners, np.arange(len(starts) + 1))
     lengths = np.maximum(np.diff(offsets), 1)
 
+    bounds = [*range(0, max(1, len(starts)), STRETCH_WORDS), len(starts)]
+    stretches = [(low, high, slice(offsets[low], offsets[high])) for low, high in zip(bounds[:-1], bounds[1:])]
+
     def by_word(per_bucket: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, per_bucket[buckets], len(starts)) / lengths
+        sums = [np.bincount(owners[at] - low, per_bucket[buckets[at]], high - low) for low, high, at in stretches]
+        return np.concatenate(sums) / lengths
+
+    def by_bucket(per_word: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(buckets[at], per_word[owners[at]], 1 << BUCKET_BITS) for _, _, at in stretches)
 
     seen = {k: np.bincount(np.concatenate([c for c, y, h in zip(coded, labels, held) if y == k and not h]), minlength=len(starts)) for k in (0, 1)}
-    share = {k: np.bincount(buckets, seen[k][owners], 1 << BUCKET_BITS) / sum((labels == k) & ~held) for k in (0, 1)}
+    share = {k: by_bucket(seen[k]) / sum((labels == k) & ~held) for k in (0, 1)}
     margin = by_word(np.log((share[1] + 1e-3) / (share[0] + 1e-3)))
     filled = np.diff(offsets) > 0
     plain = np.flatnonzero(filled & (seen[0] > 0))

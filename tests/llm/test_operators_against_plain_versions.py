@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -353,6 +354,21 @@ def test_classifiers_on_held_out_texts(spark, kind):
     assert score(documents, blank, "score").where("score >= 0.7").count() == 0
 
 
+def test_fitting_toxicity_does_not_hold_the_words_of_all_texts():
+    # Made-up words; "vile" stands for an insult.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(5000)]
+    texts = [" ".join(rng.sample(words, 400)) + " vile" * (i % 2) for i in range(1500)]
+    sample = pd.DataFrame({"text": texts, "label": [i % 2 for i in range(len(texts))]})
+    tracemalloc.start()
+    try:
+        toxicity.fit(sample)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * sum(map(len, texts))
+
+
 def test_digest_is_base32(spark):
     import base64
 
